@@ -8,11 +8,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from duebook.plans import monthly
+from duebook.plans import audits, cash, monthly, performance, risk
 
 Query = Callable[..., DataFrame]
 
-_MODULES = (monthly,)
+_MODULES = (monthly, performance, audits, risk, cash)
 
 
 def _entry_points(module: ModuleType) -> dict[str, Query]:

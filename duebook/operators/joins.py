@@ -1,0 +1,15 @@
+"""Joining on keys in which null is a value like any other."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join in which null keys match; the keys come from `left`."""
+    renamed = {key: f"_right_{key}" for key in on}
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

@@ -92,7 +92,6 @@ def of_incentive_leases(
     rollup: DataFrame, contract_base: DataFrame, period: ReportPeriod
 ) -> DataFrame:
     """The part of a rollup that belongs to leases opened before the report month."""
-    # Spark would push a semi join below the aggregation, back onto the skewed ledger rows.
     return rollup.join(incentive_leases(contract_base, period).distinct(), "contract_number")
 
 
