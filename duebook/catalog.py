@@ -8,11 +8,13 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from duebook.jobs import histories, loading, publishing, revisions
 from duebook.plans import audits, cash, monthly, performance, risk
+from duebook.streaming import accounts, collections, intake
 
 Query = Callable[..., DataFrame]
 
-_MODULES = (monthly, performance, audits, risk, cash)
+_MODULES = (monthly, publishing, revisions, loading, histories, performance, audits, risk, cash, intake, collections, accounts)
 
 
 def _entry_points(module: ModuleType) -> dict[str, Query]:

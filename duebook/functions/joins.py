@@ -1,13 +1,19 @@
-"""Joining on keys in which null is a value like any other."""
+"""Putting tables together: many of one layout, or by keys in which null is a value."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all `parts`, whose columns are matched by name. Repeated rows stay."""
+    return reduce(lambda so_far, part: so_far.unionByName(part), parts)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match; the keys come from `left`."""
     renamed = {key: f"_right_{key}" for key in on}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import hour_number, previous_month_end
 from duebook.functions.money import money, total, whole_multiples
-from duebook.functions.terms import is_repayment, payment_day
+from duebook.functions.terms import is_booked_late, is_repayment, payment_day
 from duebook.operators import payments
 from duebook.operators.arrears import account_months
 from duebook.operators.register import with_registered
@@ -100,3 +100,27 @@ def daily_trend(transactions: DataFrame, contract_base: DataFrame) -> DataFrame:
     return all_days.withColumns(
         {name: money(F.sum("amount").over(span)) for name, span in spans.items()}
     )
+
+
+def agent_days(transactions: DataFrame, contract_base: DataFrame) -> DataFrame:
+    """Repayments per collecting agent and day paid, and how many of them were booked late."""
+    return (
+        transactions.where(is_repayment() & F.col("payment_date").isNotNull())
+        .groupBy("contract_number", payment_day().alias("payment_day"))
+        .agg(
+            F.count("*").alias("payments"),
+            total("amount").alias("amount"),
+            F.count_if(is_booked_late()).alias("booked_late"),
+        )
+        .transform(with_registered, contract_base, "current_agent_id")
+        .transform(combine_agent_days)
+    )
+
+
+def combine_agent_days(days: DataFrame) -> DataFrame:
+    """Add up partial figures of the same agent and day."""
+    return days.groupBy("current_agent_id", "payment_day").agg(
+        F.sum("payments").alias("payments"),
+        total("amount").alias("amount"),
+        F.sum("booked_late").alias("booked_late"),
+    )

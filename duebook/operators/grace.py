@@ -28,10 +28,8 @@ def strictly_carried_periods() -> Column:
 
 def with_checks(base: DataFrame, defaulters_check: DataFrame) -> DataFrame:
     """Repeat each base row for every grace check of its contract, or keep it once without any."""
-    checks = defaulters_check.select(
-        "contract_number",
-        F.col("paidperiod").alias("checked_periods"),
-        F.col("payment_date").alias("checked_date"),
+    checks = defaulters_check.withColumnsRenamed(
+        {"paidperiod": "checked_periods", "payment_date": "checked_date"}
     )
     return base.join(checks, "contract_number", "left")
 

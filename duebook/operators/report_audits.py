@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook import labels
+from duebook.functions.joins import union_all
 from duebook.functions.money import money, or_zero, ratio, total
 from duebook.functions.terms import is_lease
 from duebook.operators import grace, payments, register
@@ -115,7 +114,7 @@ def fan_out(
         rows.select("contract_number", F.lit(cause).alias("cause")) for cause, rows in causes.items()
     )
     counts = (
-        reduce(DataFrame.unionByName, tagged)
+        union_all(tagged)
         .groupBy("contract_number")
         .agg(*(F.count_if(F.col("cause") == cause).alias(cause) for cause in causes))
     )

@@ -11,18 +11,33 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is not a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _resolve(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside `folder`, sorted; none if there is no such folder."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values for which `folder` has a subfolder called `<column>=<value>`."""
+    prefix = f"{column}="
+    names = names_in(spark, folder)
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

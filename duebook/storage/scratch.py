@@ -20,9 +20,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.join(_shared_root(spark), f"duebook-{uuid4().hex}")
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job keeps its tables: `output_dir`, or a new scratch folder for a trial run."""
-    return scratch_folder(spark) if output_dir is None else output_dir
+def output_folder(spark: SparkSession, output_dir: str | None, *names: str) -> str:
+    """A job's own folder below `output_dir`, or below a new scratch folder for a trial run."""
+    return files.join(scratch_folder(spark) if output_dir is None else output_dir, *names)
 
 
 def materialise(rows: DataFrame) -> DataFrame:

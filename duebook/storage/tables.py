@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duebook.storage import files
 
@@ -14,27 +15,55 @@ from duebook.storage import files
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at `path` with its columns in the order of `schema`, however it is partitioned."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets the optimiser see that, and drop the joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at `path` with `rows`."""
     (
         rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that `rows` fall into, once all are written, and touch no other."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows` and return it as stored."""
     write_table(rows, path, partition_by)
-    return _read_like(rows, path)
+    return read_table(rows.sparkSession, path, rows.schema)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` ran to its end. A half-written table never counts."""
+    """Whether a `write_table` to `path` ran to its end. A half-written table never counts."""
     return files.is_file(spark, files.join(path, SUCCESS_MARKER))
 
 
+def store_once(rows: DataFrame, path: str) -> DataFrame:
+    """Like `store`, but a table that an earlier run has completed is kept as it is."""
+    if not is_complete(rows.sparkSession, path):
+        write_table(rows, path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
 def report_dates(rows: DataFrame) -> list[date]:
     """The distinct report dates of `rows` in order; the calendar bounds their number."""
     return sorted(row.report_date for row in rows.select("report_date").distinct().collect())
@@ -47,29 +76,12 @@ def store_months(rows: DataFrame, path: str, months: Collection[date]) -> DataFr
     """
     spark = rows.sparkSession
     in_months = F.col("report_date").isin(*months)
-    folders = {f"report_date={month}" for month in months}
-    old_files = {
-        folder: _data_files(spark, folder)
-        for folder in files.matching(spark, files.join(path, "report_date=*"))
-        if folder.rpartition("/")[2] in folders
-    }
-    (
-        rows.where(in_months)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )
-    # A dynamic overwrite passes over a month that has no rows any more.
-    for folder, before in old_files.items():
-        if _data_files(spark, folder) == before:
-            write_table(spark.createDataFrame([], rows.drop("report_date").schema), folder)
-    return _read_like(rows, path).where(in_months)
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    return files.matching(spark, files.join(folder, "*.parquet"))
-
-
-def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    held = set(files.partition_values(spark, path, "report_date")) & set(map(str, months))
+    folders = [files.join(path, f"report_date={month}") for month in held]
+    old_files = {folder: files.names_in(spark, folder) for folder in folders}
+    write_partitions(rows.where(in_months), path, ["report_date"])
+    # That write passes over a month that has no rows any more, so it is emptied here.
+    for folder, names in old_files.items():
+        if files.names_in(spark, folder) == names:
+            write_table(no_rows(spark, rows.drop("report_date").schema), folder)
+    return read_table(spark, path, rows.schema).where(in_months)

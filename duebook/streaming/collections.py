@@ -1,0 +1,117 @@
+"""Streams that follow the money: per contract, per agent, through grace and from spell to spell."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from duebook.operators import cash_flow, cures, payments, summaries
+from duebook.period import DEFAULT_PERIOD, ReportPeriod
+from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS
+from duebook.storage import files
+from duebook.storage.batches import BATCH, AppendTable, KeyedTable
+from duebook.storage.scratch import output_folder
+from duebook.storage.tables import store_once
+from duebook.streaming.runner import CATCH_UP, Pace, run_stream
+
+
+def stream_payment_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: ReportPeriod = DEFAULT_PERIOD,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep the report month's payment rollup current. The state is one small row per contract."""
+    folder = output_folder(spark, output_dir, "live_rollup", str(period.month_end))
+    feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
+    contract_base = CONTRACT_BASE.read(spark, data_dir)
+    running = payments.roll_up(feed, period)
+    rollup = KeyedTable(
+        spark, files.join(folder, "rollup"), running.schema, ["contract_number", "created_date"]
+    )
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        rollup.upsert(payments.of_incentive_leases(changed, contract_base, period), batch_id)
+
+    run_stream(running, publish, folder, pace)
+    return rollup.read()
+
+
+def stream_agent_daily_collections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each agent's collections per day current; a late payment corrects the day it was paid."""
+    folder = output_folder(spark, output_dir, "live_agent_days")
+    feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
+    contract_base = CONTRACT_BASE.read(spark, data_dir)
+    days = KeyedTable(
+        spark,
+        files.join(folder, "days"),
+        cash_flow.agent_days(feed, contract_base).schema,
+        ["current_agent_id", "payment_day"],
+    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = cash_flow.agent_days(batch, contract_base)
+        days.merge(fresh, batch_id, cash_flow.combine_agent_days)
+
+    run_stream(feed, add, folder, pace)
+    return days.read()
+
+
+def stream_grace_cures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: ReportPeriod = DEFAULT_PERIOD,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Track what contracts in arrears pay during the grace window, and when each has caught up.
+
+    The arrears are fixed when the stream first starts. Their payments are kept, because one that
+    arrives late can bring the moment of catching up forward.
+    """
+    folder = output_folder(spark, output_dir, "live_cures", f"{period.month_end}_{period.grace_end}")
+    feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
+    arrears = cures.arrears_owed(ACTIVITY_LOG.read(spark, data_dir), period)
+    debts = store_once(arrears, files.join(folder, "debts"))
+    in_grace = payments.paid_in_grace_window(payments.receipts(feed), period).select(
+        "contract_number", "payment_date", "amount"
+    )
+    received = AppendTable(spark, files.join(folder, "payments"), in_grace.schema)
+    schema = cures.progress(received.read(), debts).schema
+    progress = KeyedTable(spark, files.join(folder, "cures"), schema, ["contract_number"])
+
+    def track(batch: DataFrame, batch_id: int) -> None:
+        received.append(batch, batch_id)
+        so_far = received.read()
+        paying = debts.join(so_far.where(F.col(BATCH) == batch_id), "contract_number", "left_semi")
+        progress.upsert(cures.progress(so_far, paying), batch_id)
+
+    run_stream(in_grace, track, folder, pace)
+    return progress.read()
+
+
+def stream_payment_spells(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: ReportPeriod = DEFAULT_PERIOD,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep each contract's unbroken spells of paying, and tell which had lapsed by the grace end.
+
+    A late payment may extend a stored spell or join two.
+    """
+    folder = output_folder(spark, output_dir, "live_spells")
+    feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
+    schema = summaries.daily_spells(feed).schema
+    spells = KeyedTable(spark, files.join(folder, "spells"), schema, ["contract_number"])
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        spells.merge(summaries.daily_spells(batch), batch_id, summaries.combine_spells)
+
+    run_stream(feed, extend, folder, pace)
+    silence = F.datediff(F.lit(period.grace_end), "last_day")
+    return spells.read().withColumn("lapsed", silence > summaries.LONGEST_SILENCE_DAYS)
