@@ -9,12 +9,16 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from duebook.jobs import histories, loading, publishing, revisions
-from duebook.plans import audits, cash, monthly, performance, risk
-from duebook.streaming import accounts, collections, intake
+from duebook.plans import audits, cash, monthly, performance, predictions, risk
+from duebook.streaming import accounts, intake, repayments
 
 Query = Callable[..., DataFrame]
 
-_MODULES = (monthly, publishing, revisions, loading, histories, performance, audits, risk, cash, intake, collections, accounts)
+_MODULES = (
+    *(monthly, performance, audits, risk, cash, predictions),
+    *(publishing, revisions, loading, histories),
+    *(intake, repayments, accounts),
+)
 
 
 def _entry_points(module: ModuleType) -> dict[str, Query]:

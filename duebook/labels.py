@@ -7,6 +7,7 @@ ACTIVE = "Active"
 LOST = "Lost"
 REPAYMENT_CLASSES = ("Repayment", "Check")
 REFUND = "Refund"
+VOUCHER = "Voucher"
 
 # payment_status: whether every period that has begun is paid.
 UP_TO_DATE = "Yes"

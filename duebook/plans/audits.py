@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import ledger_audits, report_audits
-from duebook.operators.base_table import base_table
+from duebook.operators import attribution, gaming, ledger_audits, report_audits
+from duebook.operators.base_table import base_history, base_table
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.plans.monthly import ageing_spool
 from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS, DEFAULTERS_CHECK, Book
@@ -85,3 +85,16 @@ def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund traced to the repayment it reverses, which still counts towards incentives."""
     return ledger_audits.match_refunds(DAILY_TRANSACTIONS.read(spark, data_dir))
+
+
+def agent_gaming_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents scored on token payments, month-end rushes and refunds after the close."""
+    book = Book.read(spark, data_dir)
+    refunds = ledger_audits.match_refunds(book.daily_transactions)
+    return gaming.with_scores(gaming.pattern_months(base_history(book), refunds))
+
+
+def unmatched_payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayments on no contract, an unknown one or a pooled account, each with its likely owner."""
+    book = Book.read(spark, data_dir)
+    return attribution.attribute(book.daily_transactions, book.activity_log, book.contract_base)

@@ -6,6 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings worth having on any cluster. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A pooled account is worth splitting even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep a row of state per contract, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording where each column expression was written doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -14,10 +29,6 @@ def build_session(
     builder = (
         SparkSession.builder.appName("duebook")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # A pooled account is worth splitting even where that costs one more shuffle.
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config(map=dict(settings or {}))
+        .config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     )
     return (builder.master(master) if master else builder).getOrCreate()
