@@ -1,11 +1,14 @@
-"""Exact money arithmetic. Amounts stay decimal; only ratios are floating point."""
+"""Exact money arithmetic. Only ratios are floating point."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+_CENT = Decimal("0.01")
 
 
 def money(amount: Column) -> Column:
@@ -18,9 +21,24 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def cents(amount: Column | str) -> Column:
+    """`amount` in whole cents: as exact as a decimal, and much faster to add up and divide."""
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("long")
+
+
+def from_cents(whole_cents: Column) -> Column:
+    """Whole cents as money."""
+    return money(whole_cents * _CENT)
+
+
+def known_total(amount: Column | str) -> Column:
+    """Aggregate: the sum of `amount` as money, null when no amount is known."""
+    return from_cents(F.sum(cents(amount)))
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of `amount` as money, zero when no amount is known."""
-    return money(or_zero(F.sum(amount)))
+    return or_zero(known_total(amount))
 
 
 def whole_multiples(amount: Column, price: Column) -> Column:

@@ -97,7 +97,7 @@ def ageing_spool_staged(
     Each stage reads the one before from storage, and a stopped run goes on after the last finished
     one. Finished stages are final: to start afresh on corrected inputs, use a new `output_dir`.
     """
-    folder = output_folder(spark, output_dir, "staged", f"{period.month_end}_{period.grace_end}")
+    folder = output_folder(spark, output_dir, "staged", period.folder_name)
     book, checks = Book.read(spark, data_dir), DEFAULTERS_CHECK.read(spark, data_dir)
 
     def stage(name: str, rows: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def ageing_grace_upsert(
     provisional = grace.ageing_report(
         base_table(book, period), checks.limit(0), book.activity_log, period
     ).withColumns({"provisional_status": F.col("final_collection_status"), "updates": F.lit(0)})
-    path = output_folder(spark, output_dir, "live_ageing", f"{period.month_end}_{period.grace_end}")
+    path = output_folder(spark, output_dir, "live_ageing", period.folder_name)
     report = KeyedTable(spark, path, provisional.schema, key=["contract_number"])
     report.upsert(provisional, _PROVISIONAL)
 

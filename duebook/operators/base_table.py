@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from duebook.operators import contract_months
-from duebook.operators.monthly_rules import assess
+from duebook.operators import contract_months, monthly_rules
 from duebook.period import ReportPeriod
 from duebook.sources import Book
 
@@ -60,10 +59,20 @@ BASE_COLUMNS = (
 
 def base_table(book: Book, period: ReportPeriod) -> DataFrame:
     """The distinct assessed records of one month: one per contract unless its sources conflict."""
-    return assess(contract_months.for_month(book, period)).selectExpr(*BASE_COLUMNS).distinct()
+    return _assess(contract_months.for_month(book, period), BASE_COLUMNS)
 
 
 def base_history(book: Book, months: Collection[date] | None = None) -> DataFrame:
     """The base tables of many months, by default all, each under its `report_date`."""
-    records = assess(contract_months.for_history(book, months))
-    return records.selectExpr("report_date", *BASE_COLUMNS).distinct()
+    return _assess(contract_months.for_history(book, months), ("report_date", *BASE_COLUMNS))
+
+
+def _assess(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of `columns` under the monthly rules.
+
+    The amounts follow from the other published columns, so repeats can be removed before they are
+    worked out. That also keeps each half of the rules small enough for the JVM to compile.
+    """
+    classified = monthly_rules.classify(records)
+    published = classified.selectExpr(*(name for name in classified.columns if name in columns))
+    return monthly_rules.value(published.distinct()).selectExpr(*columns)

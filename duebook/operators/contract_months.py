@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duebook import labels
 from duebook.functions.dates import month_number, previous_month_end
-from duebook.functions.money import money
+from duebook.functions.money import known_total
 from duebook.functions.terms import payment_day
 from duebook.operators import payments, register, snapshots
 from duebook.period import ReportPeriod, end_of_month_before
@@ -92,7 +92,7 @@ def _booking_spans(transactions: DataFrame) -> DataFrame:
         .agg(
             F.min(payment_day()).alias("first_day"),
             F.max(payment_day()).alias("last_day"),
-            money(F.sum("amount")).alias("amount"),
+            known_total("amount").alias("amount"),
             F.count("*").alias("payments"),
         )
         # One shuffle by contract serves both the windows and the joins that follow.

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import hour_number, periods_begun
 from duebook.functions.money import money, total
 from duebook.functions.terms import is_paid_off
-from duebook.operators.running import with_preceding
 from duebook.operators.snapshots import reported_on
 from duebook.period import ReportPeriod
 
@@ -27,18 +26,31 @@ def arrears_owed(activity_log: DataFrame, period: ReportPeriod) -> DataFrame:
 
 
 def progress(receipts: DataFrame, debts: DataFrame) -> DataFrame:
-    """Per debt with receipts, what was `paid` and the moment it was `cured_at`, if it was."""
-    moment, amount = F.col("payment_date"), F.col("amount")
-    running = with_preceding(
-        receipts.groupBy("contract_number", moment)
+    """Per debt with receipts, what was `paid` and the moment it was `cured_at`, if it was.
+
+    Hourly totals tell in which hour a debt is covered, and only that hour's payments are put in
+    order. So no task ever sorts all the payments of a pooled account.
+    """
+    hour = ["contract_number", "hour"]
+    amount, owed, before = F.col("amount"), F.col("owed"), F.col("paid_before")
+    timed = receipts.withColumn("hour", hour_number(F.col("payment_date")))
+    by_hour = Window.partitionBy("contract_number").orderBy("hour")
+    decisive_hours = (
+        timed.groupBy(*hour)
         .agg(total(amount).alias("amount"))
-        .join(debts, "contract_number"),
-        per=["contract_number"],
-        order=[moment],
-        block=hour_number(moment),
-        sums={"paid_before": amount},
+        .join(debts, "contract_number")
+        .withColumn("paid_before", F.sum(amount).over(by_hour) - amount)
+        .withColumn("paid", money(F.sum(amount).over(Window.partitionBy("contract_number"))))
+        # A debt that is never covered keeps its last hour.
+        .where((before < owed) & (before + amount >= F.least(owed, "paid")))
+        .drop("amount")
     )
-    covered = F.col("paid_before") + amount >= F.col("owed")
-    return running.groupBy("contract_number", "owed").agg(
-        total(amount).alias("paid"), F.min(F.when(covered, moment)).alias("cured_at")
+    in_hour = F.sum(amount).over(Window.partitionBy(*hour).orderBy("payment_date"))
+    return (
+        timed.groupBy(*hour, "payment_date")
+        .agg(total(amount).alias("amount"))
+        .join(decisive_hours, hour)
+        .withColumn("covered_at", F.when(before + in_hour >= owed, F.col("payment_date")))
+        .groupBy("contract_number", "owed", "paid")
+        .agg(F.min("covered_at").alias("cured_at"))
     )

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from duebook import labels
 from duebook.functions.dates import add_periods, month_number
-from duebook.functions.money import money, or_zero, ratio, total, whole_multiples
-from duebook.functions.terms import grade_delay, is_lease
+from duebook.functions.money import cents, from_cents, or_zero, ratio, total, whole_multiples
+from duebook.functions.terms import grade_delay, is_lease, payment_day
 from duebook.operators import arrears, payments
 from duebook.operators.register import with_registered
 from duebook.operators.snapshots import reported_on
-from duebook.period import PERIOD_DAYS, ReportPeriod
+from duebook.period import ReportPeriod
+from duebook.storage.scratch import materialise
 
 # The down payment covers period 1, so instalments are numbered from here.
 FIRST_INSTALMENT = 2
@@ -37,6 +38,7 @@ def lease_terms(activity_log: DataFrame) -> DataFrame:
             & (F.col("ltoperiod") >= FIRST_INSTALMENT)
             & (F.col("amount_due") > 0)
         )
+        .withColumn("cents_due", cents("amount_due"))
     )
 
 
@@ -45,13 +47,13 @@ def _due_date() -> Column:
 
 
 def _due_through(instalment_no: Column) -> Column:
-    """The cash that settles every instalment up to and including this one."""
-    return money((instalment_no - 1) * F.col("amount_due"))
+    """The cents that settle every instalment up to and including this one."""
+    return (instalment_no - 1) * F.col("cents_due")
 
 
 def _settled_by(cash: Column) -> Column:
-    """The last period that `cash` pays in full; 1 if it settles no instalment."""
-    periods = whole_multiples(cash, F.col("amount_due")) + 1
+    """The last period that so many cents pay in full; 1 if they settle no instalment."""
+    periods = whole_multiples(cash, F.col("cents_due")) + 1
     return F.least(periods, "ltoperiod").cast("int")
 
 
@@ -63,16 +65,23 @@ def _instalments(leases: DataFrame, first: Column, last: Column) -> DataFrame:
     )
 
 
+def _daily_cash(transactions: DataFrame) -> DataFrame:
+    """The cents received per contract and day; a pooled account shrinks to one row a day."""
+    return (
+        payments.receipts(transactions)
+        .groupBy("contract_number", payment_day().alias("payment_day"))
+        .agg(F.sum(cents("amount")).alias("cash"))
+    )
+
+
 def _running_cash(transactions: DataFrame) -> DataFrame:
-    """Per contract and day with receipts, all cash received before that day and by its end."""
+    """Per contract and day with receipts, all cents received before that day and by its end."""
     by_day = Window.partitionBy("contract_number").orderBy("payment_day")
-    so_far = F.sum("amount").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return payments.daily_totals(payments.receipts(transactions)).select(
-        "contract_number",
-        "payment_day",
-        money(so_far).alias("cash_through"),
-        money(so_far - F.col("amount")).alias("cash_before"),
-        F.lead("payment_day").over(by_day).alias("next_payment_day"),
+    so_far = F.sum("cash").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        _daily_cash(transactions)
+        .withColumns({"cash_through": so_far, "next_payment_day": F.lead("payment_day").over(by_day)})
+        .withColumn("cash_before", F.col("cash_through") - F.col("cash"))
     )
 
 
@@ -83,7 +92,7 @@ def schedule(terms: DataFrame) -> DataFrame:
         "instalment_no",
         "due_date",
         "amount_due",
-        _due_through(F.col("instalment_no")).alias("cumulative_due"),
+        from_cents(_due_through(F.col("instalment_no"))).alias("cumulative_due"),
     )
 
 
@@ -127,7 +136,7 @@ def _cash_pieces(terms: DataFrame, transactions: DataFrame) -> DataFrame:
         .join(terms, "contract_number", "left")
         .withColumn("slot", F.explode_outer(slots))
         .withColumn("instalment_no", F.when(slot <= F.col("ltoperiod"), slot))
-        .withColumns({"allocated": money(upper - lower), "due_date": _due_date()})
+        .withColumns({"allocated": from_cents(upper - lower), "due_date": _due_date()})
         .where(upper > lower)
     )
 
@@ -177,17 +186,16 @@ def first_instalment_defaults(
     terms: DataFrame, transactions: DataFrame, contract_base: DataFrame, period: ReportPeriod
 ) -> DataFrame:
     """Per agent, the share of leases whose first instalment stayed unpaid for a whole period."""
-    first_only = terms.withColumn("ltoperiod", F.lit(FIRST_INSTALMENT))
-    days_late = F.col("days_late")
-    agents = (
-        settlement(first_only, transactions, period)
-        .where(add_periods("due_date", 1) <= period.month_end)
+    deadline = add_periods("started_on", FIRST_INSTALMENT)
+    paid_in_time = or_zero(F.sum(F.when(F.col("payment_day") <= deadline, F.col("cash"))))
+    agents = materialise(
+        terms.where(deadline <= period.month_end)
         .transform(with_registered, contract_base, "current_agent_id")
+        .join(_daily_cash(transactions), "contract_number", "left")
+        .groupBy("contract_number", "current_agent_id", "cents_due")
+        .agg((paid_in_time < F.col("cents_due")).alias("defaulted"))
         .groupBy("current_agent_id")
-        .agg(
-            F.count("*").alias("contracts"),
-            F.count_if(days_late.isNull() | (days_late > PERIOD_DAYS)).alias("defaulted"),
-        )
+        .agg(F.count("*").alias("contracts"), F.count_if("defaulted").alias("defaulted"))
     )
     overall_rate = agents.select(ratio(F.sum("defaulted"), F.sum("contracts"))).scalar()
     rate = ratio(F.col("defaulted"), F.col("contracts"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook import labels
@@ -15,6 +15,7 @@ from duebook.operators import payments
 from duebook.operators.arrears import account_months
 from duebook.operators.running import with_preceding
 from duebook.period import ReportPeriod
+from duebook.storage.scratch import materialise
 
 # The same amount paid again this soon is taken for an accident.
 DOUBLE_PAYMENT_GAP = timedelta(seconds=600)
@@ -124,15 +125,22 @@ def double_payments(transactions: DataFrame) -> DataFrame:
 
 
 def match_refunds(transactions: DataFrame) -> DataFrame:
-    """Every refund with the time of the latest recent repayment of the same contract and size."""
-    refunds = transactions.where(F.col("payment_classification") == labels.REFUND).select(
-        "contract_number", "payment_date", "amount", F.abs("amount").alias("size")
+    """Every refund with the time of the latest recent repayment of the same contract and size.
+
+    Refunds and their candidates are few and are stored, so that the ledger is read only twice.
+    """
+    refunds = materialise(
+        transactions.where(F.col("payment_classification") == labels.REFUND).select(
+            "contract_number", "payment_date", "amount", F.abs("amount").alias("size")
+        )
     )
     event = ["contract_number", "size", "payment_date"]
     moment, is_refund = F.col("payment_date"), F.col("is_refund")
-    asked = refunds.select(*event).dropna().distinct()
-    timeline = asked.withColumn("is_refund", F.lit(True)).unionByName(
-        _repayments_near(asked, transactions).withColumn("is_refund", F.lit(False))
+    asked = refunds.select(*event).dropna()
+    timeline = materialise(
+        asked.withColumn("is_refund", F.lit(True))
+        .unionByName(_repayments_near(asked, transactions).withColumn("is_refund", F.lit(False)))
+        .distinct()
     )
     matches = (
         with_preceding(
@@ -155,19 +163,17 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
 
 
 def _repayments_near(refunds: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The few distinct repayments of the right contract, size and month to be refunded."""
-    months_in_reach = F.sequence(
-        month_number(F.date_sub("day", REFUND_REACH.days)), month_number("day")
-    )
-    wanted = (
-        refunds.select("contract_number", "size", payment_day().alias("day"))
-        .distinct()
-        .select("contract_number", "size", F.explode(months_in_reach).alias("month"))
-    )
+    """The repayments of the right contract, size and week to be among the refunded."""
+
+    def week(days_before: int) -> Column:
+        return F.floor((F.unix_date(payment_day()) - days_before) / 7)
+
+    weeks_in_reach = F.explode(F.sequence(week(REFUND_REACH.days), week(0)))
+    wanted = refunds.select("contract_number", "size", weeks_in_reach.alias("week")).distinct()
     return (
         payments.receipts(transactions)
-        .withColumns({"size": F.col("amount"), "month": month_number("payment_date")})
-        .join(wanted, wanted.columns, "left_semi")
+        .withColumns({"size": F.col("amount"), "week": week(0)})
+        # Stored, so that Spark can split this join where one account pays one amount very often.
+        .join(materialise(wanted), wanted.columns, "left_semi")
         .select(*refunds.columns)
-        .distinct()
     )

@@ -58,16 +58,15 @@ def _links(holdings: DataFrame) -> DataFrame:
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Map each `child` to the `parent` that stands for its connected component.
+    """Map each node, as `child`, to the `parent` that stands for its connected component.
 
-    `edges` has the columns `low` and `high`, with `low < high`. Unlisted nodes stand for themselves.
+    `edges` has the columns `low` and `high`, with `low < high`.
     """
     merges = []
     edges = materialise(edges)
     while not merges or not edges.isEmpty():
-        merge = materialise(
-            edges.groupBy(F.col("high").alias("child")).agg(F.min("low").alias("parent"))
-        )
+        ends = edges.select(F.explode(F.array("low", "high")).alias("child"), "low")
+        merge = materialise(ends.groupBy("child").agg(F.min("low").alias("parent")))
         merges.append(merge)
         edges = materialise(
             _relabel(_relabel(edges, "low", merge), "high", merge)
@@ -76,13 +75,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
             .distinct()
         )
     # Later merges are smaller, so composing from the last one keeps every step cheap.
-    return reduce(_after, reversed(merges))
-
-
-def _after(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The mapping that applies `earlier` and then `later`."""
-    unmoved_before = later.join(earlier, "child", "left_anti")
-    return materialise(_relabel(earlier, "parent", later).unionByName(unmoved_before))
+    return reduce(lambda later, earlier: _relabel(earlier, "parent", later), reversed(merges))
 
 
 def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:

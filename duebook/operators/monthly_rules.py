@@ -1,12 +1,14 @@
 """The monthly rules: what a contract owed, what it paid, and how its month is graded.
 
-Each step adds columns to a contract-month record and takes its dates from the record's own
+Each rule gives new columns for a contract-month record and takes its dates from the record's own
 `report_date`, so the same rules serve one month and a whole history. Unknown values are never
 replaced by zero: a condition on one does not hold, and an amount made from one stays unknown.
 """
 
 from __future__ import annotations
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from duebook.functions.terms import grade_delay
 # Stands in collection_interval for a contract that was on time and so has no delay to measure.
 NO_DELAY_MARKER = -99
 
+Columns = dict[str, Column]
+
 
 class _Position:
     """Periods paid against periods due, at the opening and at the close of the month."""
@@ -62,8 +66,8 @@ def payment_delay() -> Column:
     return F.datediff("payment_date", "exp_payment_date")
 
 
-def with_expected_periods(records: DataFrame) -> DataFrame:
-    """Add the periods due at both month ends and how far ahead or behind the contract is.
+def _expected_periods() -> Columns:
+    """The periods due at both month ends, and how far ahead or behind the contract is.
 
     No more can be due than the lease has periods. The distance from the schedule is measured
     against the uncapped count, so an unfinished lease keeps falling behind after its term.
@@ -74,22 +78,19 @@ def with_expected_periods(records: DataFrame) -> DataFrame:
         return F.when(periods > term, term).otherwise(periods)
 
     due = within_term(begun)
-    due_before = within_term(periods_begun("entry_date", previous_month_end("report_date")))
     finished = paid >= term
     up_to_date = (paid == term) | (paid >= due)
-    return records.withColumns(
-        {
-            "expected_paidperiod": due,
-            "prev_exp_pp": due_before,
-            "advanced_status": F.when(finished & (begun > term), 0).otherwise(paid - begun),
-            "owed_period": F.when(finished, 0).otherwise(begun - paid),
-            "payment_status": F.when(up_to_date, labels.UP_TO_DATE).otherwise(labels.BEHIND),
-        }
-    )
+    return {
+        "expected_paidperiod": due,
+        "prev_exp_pp": within_term(periods_begun("entry_date", previous_month_end("report_date"))),
+        "advanced_status": F.when(finished & (begun > term), 0).otherwise(paid - begun),
+        "owed_period": F.when(finished, 0).otherwise(begun - paid),
+        "payment_status": F.when(up_to_date, labels.UP_TO_DATE).otherwise(labels.BEHIND),
+    }
 
 
-def with_due_dates(records: DataFrame) -> DataFrame:
-    """Add the current and next due date, and the payment date that the month is judged by.
+def _due_dates() -> Columns:
+    """The current and the next due date, and the payment date that the month is judged by.
 
     A forgiven contract's cycle runs from its revised anniversary. Any other contract that has paid
     its whole term has no cycle left and is held to its planned exit date.
@@ -99,14 +100,11 @@ def with_due_dates(records: DataFrame) -> DataFrame:
     cycle_start = add_periods(anchor, periods_elapsed(anchor, "report_date"))
     cycle_over = ~forgiven & _Position().term_complete
     next_due = F.when(cycle_over, exit_date).otherwise(add_periods(cycle_start, 1))
-    return records.withColumns(
-        {
-            "exp_payment_date": F.when(cycle_over, exit_date).otherwise(cycle_start),
-            "next_exp_payment_date": next_due,
-            "payment_date": F.coalesce("min_payment_date", "last_payment_date"),
-            "next_payment_date": F.coalesce(next_due, "next_status_update"),
-        }
-    )
+    return {
+        "exp_payment_date": F.when(cycle_over, exit_date).otherwise(cycle_start),
+        "next_exp_payment_date": next_due,
+        "payment_date": F.coalesce("min_payment_date", "last_payment_date"),
+    }
 
 
 def _payment_status_rules() -> list[tuple[str, Column]]:
@@ -134,17 +132,19 @@ def _payment_status_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def with_payment_status(records: DataFrame) -> DataFrame:
-    """Add `current_payment_status` and `rule_no`, the number of the first rule that holds."""
+def _payment_status() -> Columns:
+    """The number and the status of the first rule that holds, and when to expect money next."""
     statuses, conditions = zip(*_payment_status_rules())
     rule_no = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(conditions, 1)))
-    return records.withColumn("rule_no", rule_no).withColumn(
-        "current_payment_status", F.element_at(F.lit(list(statuses)), F.col("rule_no"))
-    )
+    return {
+        "rule_no": rule_no,
+        "current_payment_status": F.element_at(F.lit(list(statuses)), rule_no),
+        "next_payment_date": F.coalesce("next_exp_payment_date", "next_status_update"),
+    }
 
 
-def with_advances(records: DataFrame) -> DataFrame:
-    """Add what is paid ahead of schedule, in total and newly in this month."""
+def _advances() -> Columns:
+    """What is paid ahead of schedule, in total and newly in this month."""
     position, price = _Position(), F.col("monthly_payment")
     gained, lead = position.paid - position.paid_before, position.paid - position.due
     extended_lead = position.opened_ahead & (gained > 0)
@@ -154,17 +154,15 @@ def with_advances(records: DataFrame) -> DataFrame:
         .when((gained == 0) | position.behind, 0)
         .otherwise(lead)
     )
-    return records.withColumns(
-        {
-            "total_advance": money(F.when(lead > 0, F.col("advanced_status") * price).otherwise(0)),
-            "cur_advance_count": new_periods,
-            "current_for_advance": money(new_periods * price),
-        }
-    )
+    return {
+        "total_advance": money(F.when(lead > 0, F.col("advanced_status") * price).otherwise(0)),
+        "cur_advance_count": new_periods,
+        "current_for_advance": money(new_periods * price),
+    }
 
 
-def with_collection_split(records: DataFrame) -> DataFrame:
-    """Split the collections into this month's instalment, one prepaid earlier, and arrears."""
+def _collection_split() -> Columns:
+    """The collections as this month's instalment, one prepaid earlier, and arrears."""
     position, price, payments = _Position(), F.col("monthly_payment"), F.col("payment_count")
     up_to_date = F.col("payment_status") == labels.UP_TO_DATE
     first_of_two_prepaid = position.due_twice & position.opened_ahead & up_to_date
@@ -177,17 +175,15 @@ def with_collection_split(records: DataFrame) -> DataFrame:
         .when(position.due_twice & ~up_to_date & (payments > 0), payments * price)
         .when(position.opened_behind & position.behind, F.col("total_charged_amount"))
     )
-    return records.withColumns(
-        {
-            "curr_month_collection": money(current.otherwise(0)),
-            "prev_collection_curr_month": money(prepaid.otherwise(0)),
-            "overdue_payment": money(recovered.otherwise(0)),
-        }
-    )
+    return {
+        "curr_month_collection": money(current.otherwise(0)),
+        "prev_collection_curr_month": money(prepaid.otherwise(0)),
+        "overdue_payment": money(recovered.otherwise(0)),
+    }
 
 
-def with_incentive(records: DataFrame) -> DataFrame:
-    """Add the part of the collections on which the collecting partner earns an incentive.
+def _incentive() -> Columns:
+    """The part of the collections on which the collecting partner earns an incentive.
 
     A single payment counts as one instalment whatever its size. Several payments count for no more
     than their cash when that falls short of the instalments credited.
@@ -199,11 +195,11 @@ def with_incentive(records: DataFrame) -> DataFrame:
         .when((payments > 1) & (cash < credited), cash)
         .otherwise(credited + F.col("prev_collection_curr_month"))
     )
-    return records.withColumn("total_incentive_collection", money(incentive))
+    return {"total_incentive_collection": money(incentive)}
 
 
-def with_collection_status(records: DataFrame) -> DataFrame:
-    """Grade the month by days of delay. A month that fits no grade keeps its payment status."""
+def _collection_status() -> Columns:
+    """The month graded by days of delay. One that fits no grade keeps its payment status."""
     status, lead, delay = F.col("current_payment_status"), F.col("advanced_status"), payment_delay()
     on_time, delayed = status == labels.ONTIME_REPAYMENT, status == labels.DELAYED_REPAYMENT
     interval = (
@@ -215,19 +211,30 @@ def with_collection_status(records: DataFrame) -> DataFrame:
         .when(delayed & (delay < 0), labels.LATE_PAID)
         .when(status == labels.DEFAULTER, labels.UNPAID)
     )
-    return records.withColumns(
-        {"collection_interval": interval, "monthly_collection_status": F.coalesce(grade, status)}
-    )
+    return {"collection_interval": interval, "monthly_collection_status": F.coalesce(grade, status)}
 
 
-def assess(records: DataFrame) -> DataFrame:
-    """Apply all monthly rules. Spark computes only the columns that the caller goes on to use."""
-    return (
-        records.transform(with_expected_periods)
-        .transform(with_due_dates)
-        .transform(with_payment_status)
-        .transform(with_advances)
-        .transform(with_collection_split)
-        .transform(with_incentive)
-        .transform(with_collection_status)
-    )
+# The rules in layers, each using only columns of the layers before. They depend on no session or
+# month and take thousands of calls to the JVM to build, so that is done once.
+@cache
+def _classifying_layers() -> tuple[Columns, ...]:
+    return _expected_periods() | _due_dates(), _payment_status()
+
+
+@cache
+def _valuing_layers() -> tuple[Columns, ...]:
+    return _advances() | _collection_split() | _collection_status(), _incentive()
+
+
+def _apply(layers: tuple[Columns, ...], records: DataFrame) -> DataFrame:
+    return reduce(lambda so_far, layer: so_far.withColumns(layer), layers, records)
+
+
+def classify(records: DataFrame) -> DataFrame:
+    """Add what was due and when, and whether the contract was on time, delayed or in default."""
+    return _apply(_classifying_layers(), records)
+
+
+def value(classified: DataFrame) -> DataFrame:
+    """Add what the month's collections are worth, and its grade."""
+    return _apply(_valuing_layers(), classified)

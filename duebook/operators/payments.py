@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import money, total
+from duebook.functions.money import known_total, total
 from duebook.functions.terms import is_repayment, payment_day
 from duebook.operators.register import incentive_leases
 from duebook.period import ReportPeriod
@@ -82,7 +82,7 @@ def roll_up(transactions: DataFrame, period: ReportPeriod) -> DataFrame:
             F.max(F.when(booked <= period.previous_month_end, day)).alias("previous_payment_date"),
             F.max(F.when(booked <= period.month_end, day)).alias("last_payment_date"),
             F.min(F.when(in_month, day)).alias("min_payment_date"),
-            money(F.sum(F.when(in_month, F.col("amount")))).alias("total_charged_amount"),
+            known_total(F.when(in_month, F.col("amount"))).alias("total_charged_amount"),
             F.count_if(in_month).alias("payment_count"),
         )
     )

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_number
 from duebook.functions.money import or_zero, ratio, total
-from duebook.functions.terms import is_paid_off
+from duebook.functions.terms import is_paid_off, payment_day
 from duebook.operators import arrears, payments
 from duebook.operators.register import with_registered
 from duebook.operators.snapshots import reported_on
-from duebook.period import MINOR_DELAY_DAYS, ReportPeriod
+from duebook.period import MINOR_DELAY_DAYS, ReportPeriod, is_month_end
+from duebook.storage.tables import report_dates
 
 # Balances are reported as at risk beyond each of these days overdue.
 RISK_DAYS = (5, 30, 90)
@@ -104,24 +105,31 @@ def client_exposure(activity_log: DataFrame, period: ReportPeriod) -> DataFrame:
 def collections_by_bucket(activity_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each month's repayments by the bucket that their contract was last reported in.
 
-    Snapshots and daily totals share one timeline per contract, so no range join is needed.
+    Snapshots and totals of payments share one timeline per contract, so no range join is needed.
     """
     # A snapshot describes the end of its day and so applies from the next.
     buckets = arrears.account_months(activity_log).select(
-        "contract_number", F.date_add("report_date", 1).alias("payment_day"), "bucket"
+        "contract_number", F.date_add("report_date", 1).alias("since"), "bucket"
     )
+    # A month is totalled whole, unless a snapshot taken before its end tells its days apart.
+    cut_months = [day.replace(day=1) for day in report_dates(activity_log) if not is_month_end(day)]
+    month = F.trunc(payment_day(), "month")
+    since = F.when(month.isin(cut_months), payment_day()).otherwise(month)
     so_far = (
         Window.partitionBy("contract_number")
-        .orderBy("payment_day", F.col("bucket").isNull())
+        .orderBy("since", F.col("bucket").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     latest_bucket = F.last("bucket", ignorenulls=True).over(so_far)
     return (
-        payments.daily_totals(payments.repayments(transactions))
+        payments.repayments(transactions)
+        .where(F.col("payment_date").isNotNull())
+        .groupBy("contract_number", since.alias("since"))
+        .agg(F.count("*").alias("payments"), total("amount").alias("amount"))
         .unionByName(buckets, allowMissingColumns=True)
         .withColumn("bucket", F.coalesce(latest_bucket, F.lit("no_snapshot")))
         .where(F.col("payments").isNotNull())
-        .groupBy(F.last_day("payment_day").alias("payment_month"), "bucket")
+        .groupBy(F.last_day("since").alias("payment_month"), "bucket")
         .agg(
             F.sum("payments").alias("payments"),
             F.count_distinct("contract_number").alias("contracts"),
@@ -142,8 +150,9 @@ def forgiveness_outcomes(
         F.min("new_anniversary_date").alias("anniversary"),
         F.count_distinct("new_anniversary_date").cast("int").alias("revisions"),
     )
-    paid = payments.daily_totals(
-        payments.repayments(transactions).join(revisions, "contract_number", "left_semi")
+    # Spark moves this join before the totals only if the list is short enough to be broadcast.
+    paid = payments.daily_totals(payments.repayments(transactions)).join(
+        revisions, "contract_number", "left_semi"
     )
     buckets = arrears.account_months(reported_on(activity_log, period.month_end))
     day, amount = F.datediff("payment_day", "anniversary"), F.col("amount")

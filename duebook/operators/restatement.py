@@ -31,15 +31,11 @@ def affected_contracts(transactions: DataFrame, period: ReportPeriod) -> DataFra
 
 def restated_book(book: Book, contracts: DataFrame) -> Book:
     """The book of `contracts` alone, with late bookings moved to the month they were paid in."""
-
-    def of_contracts(rows: DataFrame) -> DataFrame:
-        return rows.join(contracts, "contract_number", "left_semi")
-
     booked = F.when(is_booked_late(), F.last_day(payment_day())).otherwise(F.col("report_date"))
     return replace(
         book,
-        contract_base=of_contracts(book.contract_base),
-        daily_transactions=of_contracts(book.daily_transactions).withColumn("report_date", booked),
+        contract_base=book.contract_base.join(contracts, "contract_number", "left_semi"),
+        daily_transactions=book.daily_transactions.withColumn("report_date", booked),
     )
 
 

@@ -66,7 +66,9 @@ def with_preceding(
     local = {name: fold(value).over(earlier_in_block) for name, (fold, value) in measures.items()}
     carry = F.col("_carry")
     return (
-        blocked.withColumns(local)
+        # Rows that are partitioned by group already would otherwise stay together.
+        blocked.repartition(*per, "_block")
+        .withColumns(local)
         .join(carries, [*per, "_block"], "left")
         .select(
             *rows.columns,

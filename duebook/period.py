@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -18,6 +19,11 @@ def end_of_month_before(day: date) -> date:
     return day.replace(day=1) - timedelta(days=1)
 
 
+def is_month_end(day: date) -> bool:
+    """Whether `day` is the last of its calendar month."""
+    return day.day == monthrange(day.year, day.month)[1]
+
+
 @dataclass(frozen=True)
 class ReportPeriod:
     """A report month and its grace window. No job reads the clock, so any run can be repeated."""
@@ -26,7 +32,7 @@ class ReportPeriod:
     grace_days: int = GRACE_DAYS
 
     def __post_init__(self) -> None:
-        if self.grace_start.day != 1:
+        if not is_month_end(self.month_end):
             raise ValueError(f"{self.month_end} is not the last day of a month")
         if self.grace_days < 1:
             raise ValueError(f"the grace window needs at least one day, not {self.grace_days}")
@@ -48,6 +54,11 @@ class ReportPeriod:
     def grace_end(self) -> date:
         return self.month_end + timedelta(days=self.grace_days)
 
+    @property
+    def folder_name(self) -> str:
+        """A name that keeps the stored work of different periods apart."""
+        return f"{self.month_end}_{self.grace_end}"
+
 
 # What a query reports on when its caller names no date. The command line always asks for one.
 DEFAULT_RUN_DATE = date(2025, 4, 9)

@@ -196,7 +196,8 @@ def _assessed(
 ) -> DataFrame:
     """The distinct values that the monthly rules give each contract in `columns`."""
     records = contract_months.for_month(Book.read(spark, data_dir), period)
-    return monthly_rules.assess(records).select("contract_number", *columns).distinct()
+    assessed = monthly_rules.value(monthly_rules.classify(records))
+    return assessed.select("contract_number", *columns).distinct()
 
 
 def _repayment_log(spark: SparkSession, data_dir: str, period: ReportPeriod) -> DataFrame:

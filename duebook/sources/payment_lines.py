@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.sources.tables import DAILY_TRANSACTIONS
@@ -29,27 +29,32 @@ def parse(lines: DataFrame) -> DataFrame:
     The reason is `field_count` or the name of the first invalid field, and a rejected line has no
     values. No text can make this fail. Works on a table and on a stream.
     """
-    texts = {
-        name: F.nullif(F.get("fields", position), F.lit(""))
-        for position, name in enumerate(LEDGER_COLUMNS)
-    }
-    values, faults = dict(texts), [F.when(F.size("fields") != len(texts), "field_count")]
-    for name, form in _FORMS.items():
-        well_formed = F.when(texts[name].rlike(rf"\A{form}\z"), texts[name])
-        values[name] = well_formed.try_cast(DAILY_TRANSACTIONS.columns[name])
-        expected = F.lit(True) if name in _REQUIRED else texts[name].isNotNull()
+    fields = F.split("raw_line", ",")
+    texts = {name: F.get(fields, position) for position, name in enumerate(LEDGER_COLUMNS)}
+    reading = F.struct(
+        *(_value(name, text).alias(name) for name, text in texts.items()), fields.alias("fields")
+    )
+    faults = [F.when(F.size("fields") != len(LEDGER_COLUMNS), "field_count")]
+    for position, name in enumerate(LEDGER_COLUMNS):
+        expected = F.lit(True) if name in _REQUIRED else F.get("fields", position) != ""
         faults.append(F.when(expected & F.col(name).isNull(), name))
     is_sound = F.col("reject_reason").isNull()
     return (
         lines.where(F.col("line_no") > 1)
-        .withColumn("fields", F.split("raw_line", ","))
-        .withColumns(values)
+        # Were these plain columns, Spark would repeat all the parsing in every filter on them.
+        .select("*", F.inline(F.array(reading)))
         .withColumn("reject_reason", F.coalesce(*faults))
-        .withColumns({name: F.when(is_sound, F.col(name)) for name in values})
+        .withColumns({name: F.when(is_sound, F.col(name)) for name in LEDGER_COLUMNS})
         .drop("fields")
     )
 
 
+def _value(name: str, text: Column) -> Column:
+    """The field's text in its declared type; null if it is empty or not valid."""
+    well_formed = text.rlike(rf"\A{_FORMS[name]}\z") if name in _FORMS else text != ""
+    return F.when(well_formed, text).try_cast(DAILY_TRANSACTIONS.columns[name])
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The payments on the sound lines, with the line and the file that each came from."""
     sound = parsed.where(F.col("reject_reason").isNull())

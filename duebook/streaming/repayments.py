@@ -72,7 +72,7 @@ def stream_grace_cures(
     The arrears are fixed when the stream first starts. Their payments are kept, because one that
     arrives late can bring the moment of catching up forward.
     """
-    folder = output_folder(spark, output_dir, "live_cures", f"{period.month_end}_{period.grace_end}")
+    folder = output_folder(spark, output_dir, "live_cures", period.folder_name)
     feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
     arrears = cures.arrears_owed(ACTIVITY_LOG.read(spark, data_dir), period)
     debts = store_once(arrears, files.join(folder, "debts"))

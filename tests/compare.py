@@ -7,7 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from duebook.sources import PAYMENT_FILES, REPORT_SOURCES
 from duebook.statements import statement
@@ -20,6 +20,19 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuple(row) for row in rows.collect())
 
 
+def by_contract(rows: DataFrame) -> dict[int, Row]:
+    """The rows by their contract number, which must not repeat."""
+    collected = rows.collect()
+    found = {row.contract_number: row for row in collected}
+    assert len(found) == len(collected)
+    return found
+
+
+def stored_files(folder: Path) -> set[Path]:
+    """The data files below a folder. Every write names its files afresh."""
+    return set(folder.rglob("part-*"))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table in the data folder."""
     connection = duckdb.connect()
@@ -31,6 +44,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(name: str, data_dir: str) -> list[Row]:
+    """The rows of the SQL statement called `name`."""
+    with connect(data_dir) as connection:
+        result = connection.sql(statement(name))
+        return [Row(**dict(zip(result.columns, values))) for values in result.fetchall()]
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL statement called `name`."""
     with connect(data_dir) as connection:
