@@ -43,6 +43,8 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
         option("--months", **day, nargs="+", help="the month ends to replace; by default all")
     if "through" in takes:
         option("--through", **day, help="the last date to apply; by default all")
+    if "model_dir" in takes:
+        option("--model-dir", help="a saved model to use; by default a new one is trained")
     if "pace" in takes:
         option("--files-per-batch", type=int, help="the most input files in one batch")
         option("--poll-seconds", type=int, help="keep running, and look for new files this often")
@@ -53,7 +55,8 @@ def _arguments(query: Query, options: argparse.Namespace) -> dict[str, Any]:
     takes = inspect.signature(query).parameters
     arguments = {name: value for name, value in vars(options).items() if name in takes}
     if "period" in takes:
-        arguments["period"] = ReportPeriod(end_of_month_before(options.run_date), options.grace_days)
+        month_end = end_of_month_before(options.run_date)
+        arguments["period"] = ReportPeriod(month_end, options.grace_days)
     if "pace" in takes:
         arguments["pace"] = Pace(options.files_per_batch, options.poll_seconds)
     return arguments

@@ -13,6 +13,11 @@ def previous_month_end(day: Column | str) -> Column:
     return F.last_day(F.add_months(day, -1))
 
 
+def next_month_end(day: Column | str) -> Column:
+    """The last day of the month after `day`."""
+    return F.last_day(F.add_months(day, 1))
+
+
 def month_number(day: Column | str) -> Column:
     """A number that goes up by one with every calendar month."""
     return F.year(day) * 12 + F.month(day)

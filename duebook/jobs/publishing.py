@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import total
-from duebook.operators import grace
+from duebook.operators import cures, grace
 from duebook.operators.base_table import base_history, base_table
 from duebook.operators.snapshots import reported_on
-from duebook.period import DEFAULT_PERIOD, DEFAULT_RUN_DATE, ReportPeriod
+from duebook.period import DEFAULT_PERIOD, DEFAULT_RUN_DATE, GRACE_DAYS, ReportPeriod
 from duebook.plans.monthly import ageing_spool
 from duebook.sources import ACTIVITY_LOG, DEFAULTERS_CHECK, Book, SourceError, spreadsheet
 from duebook.sources.tables import require_report_schemas
@@ -73,14 +73,35 @@ def incentive_base_backfill(
     output_dir: str | None = None,
     months: Collection[date] | None = None,
 ) -> DataFrame:
-    """Rebuild the base table of every past month in the table `incentive_base_history`.
+    """Rebuild the base table of every past month in the table `base_history`.
 
     Given `months`, only those month ends are rebuilt and all others stay as they are.
     """
     history = base_history(Book.read(spark, data_dir), months)
+    return _store_history(history, output_folder(spark, output_dir, "base_history"), months)
+
+
+def ageing_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Collection[date] | None = None,
+) -> DataFrame:
+    """Rebuild the ageing report of every past month, or of `months`, in `ageing_history`.
+
+    Grace checks are captured for the latest month only, so here they are all worked out from the
+    ledger. A month's rows can therefore differ from those that were published when it closed.
+    """
+    book = Book.read(spark, data_dir)
+    checks = cures.ledger_checks(book.activity_log, book.daily_transactions, GRACE_DAYS)
+    base = base_history(book, months)
+    history = grace.ageing_history(base, checks, book.activity_log, GRACE_DAYS)
+    return _store_history(history, output_folder(spark, output_dir, "ageing_history"), months)
+
+
+def _store_history(history: DataFrame, path: str, months: Collection[date] | None) -> DataFrame:
     # Every task holds all months, so without this each would write a small file for every one.
     by_month = history.hint("rebalance", "report_date")
-    path = output_folder(spark, output_dir, "incentive_base_history")
     if months is None:
         return store(by_month, path, ["report_date"])
     return store_months(by_month, path, months)
@@ -108,7 +129,7 @@ def ageing_spool_staged(
         "grace", grace.credit_grace_payments(base, checks, grace.strictly_carried_periods)
     )
     # Parquet cannot be updated in place, so the log gets its status as a second version.
-    log = stage("repayment_log/ungraded", grace.with_final_interval(carried, period))
+    log = stage("repayment_log/ungraded", grace.with_final_interval(carried, period.grace_end))
     log = stage("repayment_log/graded", grace.with_final_status(log))
     listed = grace.with_account_status(log, book.activity_log, period)
     return stage("ageing", grace.with_ownership(listed))

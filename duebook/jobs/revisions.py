@@ -72,7 +72,7 @@ def _regraded(provisional: DataFrame, checks: DataFrame, period: ReportPeriod) -
     known = dated.join(updates, "contract_number").where(F.col("captured_on") <= F.col("day"))
     return (
         grace.credit_grace_payments(provisional.drop("updates"), known)
-        .transform(grace.with_final_interval, period)
+        .transform(grace.with_final_interval, period.grace_end)
         .transform(grace.with_final_status)
         .transform(grace.with_ownership)
     )
@@ -93,9 +93,9 @@ def late_payment_restatement(
     book = Book.read(spark, data_dir)
     as_booked = store(base_table(book, period), files.join(folder, "as_booked"))
     affected = materialise(restatement.affected_contracts(book.daily_transactions, period))
-    merged = as_booked.join(affected, "contract_number", "left_anti").unionByName(
-        base_table(restatement.restated_book(book, affected), period)
-    )
+    corrected = restatement.restated_book(restatement.narrowed_book(book, affected))
+    unaffected = as_booked.join(affected, "contract_number", "left_anti")
+    merged = unaffected.unionByName(base_table(corrected, period))
     restated = store(merged, files.join(folder, "restated"))
     return restatement.changes(
         *(base.join(affected, "contract_number", "left_semi") for base in (as_booked, restated))

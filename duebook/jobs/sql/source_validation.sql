@@ -41,7 +41,7 @@ failures (table_name, check_name, failed) AS (
     FROM activity_log
     WHERE (status <> 'PAIDOFF' AND regexp_full_match(status, ' *[Pp][Aa][Ii][Dd][Oo][Ff][Ff] *'))
        OR (new_active_status NOT IN ('Active', 'Lost')
-           AND regexp_full_match(new_active_status, ' *([Aa][Cc][Tt][Ii][Vv][Ee]|[Ll][Oo][Ss][Tt]) *'))
+           AND regexp_full_match(new_active_status, ' *((?i:active)|[Ll][Oo][Ss][Tt]) *'))
        OR (tenure <> 'Outright plan' AND regexp_full_match(tenure, '(?i) *outright plan *'))
     UNION ALL
     SELECT 'contract_base', 'label_spelling', count(*)

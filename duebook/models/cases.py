@@ -1,11 +1,12 @@
-"""What each model predicts: which account months are its cases, and their `actual` outcome."""
+"""What each model predicts: its cases, their `actual` outcome and the day that is `decided_on`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import at_month_end
+from duebook.functions.dates import at_month_end, next_month_end
+from duebook.functions.terms import payment_day
 from duebook.models.features import account_history, in_periods, with_features
 from duebook.operators import arrears, payments
 from duebook.period import GRACE_DAYS
@@ -20,6 +21,7 @@ def falling_behind(activity_log: DataFrame, transactions: DataFrame) -> DataFram
     return (
         with_features(account_history(activity_log, transactions))
         .withColumn("actual", fell_behind.cast("int"))
+        .withColumn("decided_on", next_month_end("report_date"))
         .where(F.col("bucket").isin(*_GOOD_STANDING))
     )
 
@@ -37,7 +39,7 @@ def paying_in_grace(
     )
     paid = (
         payments.receipts(transactions)
-        .select("contract_number", F.col("payment_date").cast("date").alias("payment_day"))
+        .select("contract_number", payment_day().alias("payment_day"))
         .join(grace_windows, "payment_day")
         .select("contract_number", "report_date", F.lit(1).alias("actual"))
         .distinct()
@@ -47,18 +49,19 @@ def paying_in_grace(
         .where(arrears.is_open() & (F.col("days_overdue") > 0))
         .join(paid, ["contract_number", "report_date"], "left")
         .fillna(0, ["actual"])
+        .withColumn("decided_on", F.date_add("report_date", grace_days))
     )
 
 
 def paying_next_month(activity_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Open accounts with a price: the instalments' worth of cash booked in the following month."""
     cash = payments.monthly_totals(transactions).select(
-        "contract_number", F.col("report_date").alias("next_date"), F.col("amount").alias("cash")
+        "contract_number", F.col("report_date").alias("decided_on"), F.col("amount").alias("cash")
     )
     return (
         with_features(account_history(activity_log, transactions))
         .where(arrears.is_open() & (F.col("monthly_payment") > 0))
-        .withColumn("next_date", F.last_day(F.add_months("report_date", 1)))
-        .join(cash, ["contract_number", "next_date"], "left")
+        .withColumn("decided_on", next_month_end("report_date"))
+        .join(cash, ["contract_number", "decided_on"], "left")
         .withColumn("actual", in_periods(F.col("cash")))
     )

@@ -20,7 +20,7 @@ MOST_PERIODS = 3.0
 
 
 def account_history(activity_log: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each account's month ends with the `payments` booked in them and the `periods_paid` by those."""
+    """Each account's month ends, with the month's `payments` and their worth in `periods_paid`."""
     return (
         arrears.account_months(activity_log)
         .join(payments.monthly_totals(transactions), ["contract_number", "report_date"], "left")

@@ -1,55 +1,54 @@
-"""Training, saving and applying the regression models.
-
-All are generalised linear models. With a few dozen features, Spark fits one by summing a small
-matrix over the cases: in one pass for an amount, and in a handful for a chance.
-"""
+"""Training, saving and applying the models: logistic for a chance, linear for an amount."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.storage.scratch import materialise
 
-# The two kinds of outcome, by the name of their distribution in Spark ML.
-CHANCE = "binomial"
-AMOUNT = "gaussian"
+Method = Callable[[], Estimator]
+
+# A light ridge penalty keeps a fit defined where features repeat or separate the outcomes.
+_SETTINGS = {"featuresCol": "vector", "labelCol": "actual", "regParam": 1e-3}
+CHANCE: Method = partial(LogisticRegression, **_SETTINGS, family="binomial", tol=1e-3)
+AMOUNT: Method = partial(LinearRegression, **_SETTINGS, solver="normal")
 
-# A light ridge penalty keeps the fit defined where features repeat or separate the outcomes.
-_PENALTY = 1e-3
-_TOLERANCE = 1e-3
 # Sums of doubles depend on their order in the last digits; rounding makes a rerun agree.
 _DECIMALS = 6
 
 
-def train(cases: DataFrame, family: str) -> PipelineModel:
+def train(cases: DataFrame, method: Method) -> PipelineModel:
     """Fit a model of `actual` to the `features` of the cases whose outcome is known."""
     names = cases.schema["features"].dataType.names
     known = cases.dropna(subset=["actual"]).select(F.col("actual").cast("double"), "features.*")
     # One blank case of each outcome, as in Laplace's rule, gives even a new book a finite model.
     prior = cases.sparkSession.range(2, numPartitions=1).selectExpr("id", *["0D"] * len(names))
-    regression = GeneralizedLinearRegression(
-        family=family, featuresCol="vector", labelCol="actual", regParam=_PENALTY, tol=_TOLERANCE
-    )
-    stages = [VectorAssembler(inputCols=names, outputCol="vector"), regression]
-    return Pipeline(stages=stages).fit(known.union(prior))
+    assembler = VectorAssembler(inputCols=names, outputCol="vector")
+    return Pipeline(stages=[assembler, method()]).fit(known.union(prior))
 
 
 def score(cases: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the model's `prediction` to every case."""
+    """Add the `prediction` for every case: the outcome expected, or the chance that it is 1."""
     scored = model.transform(cases.select(F.struct("*").alias("case"), "features.*"))
-    return scored.select("case.*", F.round("prediction", _DECIMALS).alias("prediction"))
+    is_chance = "probability" in scored.columns
+    expected = vector_to_array("probability")[1] if is_chance else F.col("prediction")
+    return scored.select("case.*", F.round(expected, _DECIMALS).alias("prediction"))
 
 
-def backtest(cases: DataFrame, family: str, tested_on: date, model_path: str) -> DataFrame:
-    """Learn from the cases before `tested_on`, save the model and score the cases of that date."""
+def train_and_score(cases: DataFrame, method: Method, as_of: date, model_dir: str) -> DataFrame:
+    """Learn from the cases decided by `as_of`, save the model and score the cases of that date."""
     reported = F.col("report_date")
-    stored = materialise(cases.where(reported <= tested_on))
-    model = train(stored.where(reported < tested_on), family)
-    model.write().overwrite().save(model_path)
-    return score(stored.where(reported == tested_on), model)
+    stored = materialise(cases.where(reported <= as_of))
+    model = train(stored.where(F.col("decided_on") <= as_of), method)
+    model.write().overwrite().save(model_dir)
+    return score(stored.where(reported == as_of), model)

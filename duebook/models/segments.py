@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators import arrears
@@ -49,19 +49,22 @@ def find_centres(contracts: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     """
     distinct = contracts.groupBy(*SHARES).agg(F.count("*").alias("contracts"))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(distinct)
+    k_means = KMeans(k=segments, weightCol="contracts", seed=seed, maxIter=100, tol=1e-3)
     # The first centres are drawn by position, so a fixed order makes the result repeatable.
     with cached(points.repartition(segments, *SHARES).sortWithinPartitions(*SHARES)) as ordered:
         if ordered.isEmpty():
             return []
-        model = KMeans(k=segments, weightCol="contracts", seed=seed, maxIter=100, tol=1e-3).fit(ordered)
+        model = k_means.fit(ordered)
     return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
 
 def with_segment(contracts: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add `segment`, the number of the centre that each contract's shares lie nearest to."""
-    distances = F.array(
-        *(sum((F.col(name) - mean) ** 2 for name, mean in zip(SHARES, centre)) for centre in centres)
-    ).cast("array<double>")
+
+    def distance(centre: Centre) -> Column:
+        return sum((F.col(name) - mean) ** 2 for name, mean in zip(SHARES, centre))
+
+    distances = F.array(*map(distance, centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return contracts.withColumn("segment", nearest.cast("int"))
 

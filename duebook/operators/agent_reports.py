@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook import labels
 from duebook.functions.dates import at_month_end
-from duebook.functions.money import money, ratio, total
+from duebook.functions.money import money, or_zero, ratio, total
 from duebook.operators.running import with_preceding
 from duebook.storage.scratch import materialise
 
@@ -38,6 +38,28 @@ def incentive_statement(base: DataFrame) -> DataFrame:
     )
 
 
+def payout(base: DataFrame) -> DataFrame:
+    """Per agent, the incentive that is safe to pay and the most that is held back.
+
+    A contract is payable, once, if all its rows agree on the agent and the amount. Otherwise it is
+    held for every agent it is listed under, at the highest amount listed for that agent.
+    """
+    incentive, agreed = or_zero("total_incentive_collection"), F.col("agreed")
+    sole_agent = F.count("*").over(Window.partitionBy("contract_number")) == 1
+    return (
+        base.groupBy("contract_number", "current_agent_id")
+        .agg(F.min(incentive).alias("lowest"), F.max(incentive).alias("highest"))
+        .withColumn("agreed", sole_agent & (F.col("lowest") == F.col("highest")))
+        .groupBy("current_agent_id")
+        .agg(
+            F.count_if(agreed).alias("payable_contracts"),
+            total(F.when(agreed, F.col("highest"))).alias("payable"),
+            F.count_if(~agreed).alias("held_contracts"),
+            total(F.when(~agreed, F.col("highest"))).alias("held"),
+        )
+    )
+
+
 def territory_rollup(ageing: DataFrame) -> DataFrame:
     """Collections and unpaid contracts per agent, district and manager, and in total.
 

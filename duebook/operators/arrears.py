@@ -39,8 +39,8 @@ def account_months(activity_log: DataFrame) -> DataFrame:
     """
     days_overdue = _not_below_zero(-F.col("days_deficit"))
     periods_left = _not_below_zero(F.col("ltoperiod") - F.col("paidperiod"))
-    paid_off = F.col("paid_off")
-    bucket = F.when(paid_off, PAID_OFF).when(F.col("lost"), LOST).when(days_overdue.isNull(), UNKNOWN)
+    paid_off, lost = F.col("paid_off"), F.col("lost")
+    bucket = F.when(paid_off, PAID_OFF).when(lost, LOST).when(days_overdue.isNull(), UNKNOWN)
     for name, most_days in _MOST_DAYS.items():
         bucket = bucket.when(days_overdue <= most_days, name)
     outstanding = F.when(paid_off, 0).otherwise(periods_left * F.col("monthly_payment"))

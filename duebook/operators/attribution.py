@@ -144,7 +144,7 @@ def _stray_numbers(
 
 
 def _nearest_slips(unknown: DataFrame, contract_base: DataFrame) -> DataFrame:
-    """The contracts of the same start date that an unknown number is the smallest slip away from."""
+    """For each unknown number, the contracts of its start date that are the smallest slip away."""
     key, meant = ["contract_number", "created_date"], F.col("meant")
     known = contract_base.select(F.col("contract_number").alias("meant"), "created_date")
     smallest_first = Window.partitionBy(*key).orderBy(F.abs(meant - F.col("contract_number")))

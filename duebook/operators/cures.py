@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import hour_number, periods_begun
-from duebook.functions.money import money, total
-from duebook.functions.terms import is_paid_off
+from duebook.functions.dates import hour_number, periods_begun, previous_month_end
+from duebook.functions.money import cents, money, total, whole_multiples
+from duebook.functions.terms import is_paid_off, payment_day
+from duebook.operators import payments
+from duebook.operators.arrears import account_months
 from duebook.operators.snapshots import reported_on
-from duebook.period import ReportPeriod
+from duebook.period import GRACE_DAYS, ReportPeriod
 
 
 def arrears_owed(activity_log: DataFrame, period: ReportPeriod) -> DataFrame:
@@ -54,3 +56,42 @@ def progress(receipts: DataFrame, debts: DataFrame) -> DataFrame:
         .groupBy("contract_number", "owed", "paid")
         .agg(F.min("covered_at").alias("cured_at"))
     )
+
+
+def ledger_checks(
+    activity_log: DataFrame, transactions: DataFrame, grace_days: int = GRACE_DAYS
+) -> DataFrame:
+    """For every month end, the grace checks that follow from the ledger: one per paying contract.
+
+    The window's cash buys further periods, together with any part of an instalment that had been
+    paid but not yet credited at the month end.
+    """
+    in_grace = F.dayofmonth(payment_day()) <= grace_days
+    earlier = Window.partitionBy("contract_number").orderBy("report_date")
+    windows = (
+        payments.receipts(transactions)
+        .groupBy("contract_number", previous_month_end(payment_day()).alias("report_date"))
+        .agg(
+            F.sum(cents("amount")).alias("cash"),
+            F.sum(F.when(in_grace, cents("amount"))).alias("grace_cash"),
+            F.max(F.when(in_grace, payment_day())).alias("payment_date"),
+        )
+        .withColumn("cash_before", F.sum("cash").over(earlier) - F.col("cash"))
+        .where(F.col("grace_cash").isNotNull())
+    )
+    paid, price = F.col("paidperiod"), cents("monthly_payment")
+    # The down payment covers the first period.
+    uncredited = F.col("cash_before") - (paid - 1) * price
+    part_paid = F.least(F.greatest(uncredited, F.lit(0)), price - 1)
+    periods = paid + whole_multiples(part_paid + F.col("grace_cash"), price)
+    return (
+        account_months(activity_log)
+        .where((price > 0) & (paid <= F.col("ltoperiod")))
+        .join(windows, ["contract_number", "report_date"])
+        .select(
+            "report_date",
+            "contract_number",
+            F.least(periods, "ltoperiod").cast("int").alias("paidperiod"),
+            "payment_date",
+        )
+    )

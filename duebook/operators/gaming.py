@@ -20,12 +20,15 @@ from duebook.period import MINOR_DELAY_DAYS
 from duebook.storage.scratch import materialise
 
 PATTERNS = ("token", "month_end", "refunded")
+_MONTH_COUNTS = ("paying_months", *(f"{pattern}_months" for pattern in PATTERNS))
 # A single payment below this percentage of an instalment is a token.
 TOKEN_PERCENT = 50
 LAST_DAYS = 3
-# An agent this many standard errors above the others is flagged, given enough contracts to tell.
-FLAG_SCORE = 2.0
-FEWEST_CONTRACTS = 5
+# An agent is flagged for a pattern that scores this much and shows on this many contracts.
+FLAG_SCORE = 3.0
+FEWEST_CONTRACTS = 3
+# Half of all standard normal values lie within this distance of zero.
+_NORMAL_MEDIAN = 0.6745
 
 
 def pattern_months(history: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -53,45 +56,68 @@ def pattern_months(history: DataFrame, refunds: DataFrame) -> DataFrame:
             F.max(F.when(at_month_end, True)).alias("month_end"),
         )
         .join(reversals, ["contract_number", "report_date"], "left")
-        .groupBy("current_agent_id")
+        .groupBy("current_agent_id", "contract_number")
         .agg(
-            F.count_distinct("contract_number").alias("contracts"),
             F.count("*").alias("paying_months"),
             *(F.count(pattern).alias(f"{pattern}_months") for pattern in PATTERNS),
             total("token").alias("token_overcredit"),
             total("refunded").alias("refunded_amount"),
         )
+        .groupBy("current_agent_id")
+        .agg(
+            F.count("*").alias("contracts"),
+            *(
+                F.count_if(F.col(f"{pattern}_months") > 0).alias(f"{pattern}_contracts")
+                for pattern in PATTERNS
+            ),
+            *(F.sum(months).alias(months) for months in _MONTH_COUNTS),
+            *(total(amount).alias(amount) for amount in ("token_overcredit", "refunded_amount")),
+        )
     )
 
 
 def with_scores(agents: DataFrame) -> DataFrame:
-    """Add a score for each pattern, whether the agent is `flagged`, and for which `reasons`."""
+    """Add a score for each pattern, whether the agent is `flagged`, and for which `reasons`.
+
+    Customers repeat their own habits, so honest agents differ by more than chance would have it.
+    Scores are therefore scaled down by the spread among the middle half of all agents.
+    """
     agents = materialise(agents)
-    counts = ["contracts", "paying_months", *(f"{pattern}_months" for pattern in PATTERNS)]
-    book = agents.select(F.struct(*(F.sum(count).alias(count) for count in counts))).scalar()
-    enough = F.col("contracts") >= FEWEST_CONTRACTS
-    reasons = F.concat_ws(
-        ", ", *(F.when(enough & (F.col(f"{name}_score") >= FLAG_SCORE), name) for name in PATTERNS)
+    scores = [f"{pattern}_score" for pattern in PATTERNS]
+    totals = {months: F.sum(months) for months in _MONTH_COUNTS}
+    unscaled = _with_overall(agents, totals).withColumns(
+        {score: _excess(f"{pattern}_months") for pattern, score in zip(PATTERNS, scores)}
     )
+    spreads = {
+        score: F.greatest(F.percentile_approx(F.abs(score), 0.5) / _NORMAL_MEDIAN, F.lit(1.0))
+        for score in scores
+    }
+    stands_out = {
+        pattern: (F.col(score) >= FLAG_SCORE) & (F.col(f"{pattern}_contracts") >= FEWEST_CONTRACTS)
+        for pattern, score in zip(PATTERNS, scores)
+    }
+    reasons = F.concat_ws(", ", *(F.when(holds, pattern) for pattern, holds in stands_out.items()))
     return (
-        agents.withColumn("book", book)
-        .withColumns({f"{pattern}_score": _score(f"{pattern}_months") for pattern in PATTERNS})
+        _with_overall(unscaled, spreads)
+        .withColumns({name: F.round(F.col(name) / F.col("overall")[name], 2) for name in scores})
         .withColumns({"flagged": reasons != "", "reasons": F.nullif(reasons, F.lit(""))})
-        .drop("book")
+        .drop("overall")
     )
 
 
-def _score(months: str) -> Column:
-    """By how many standard errors the agent's share of such `months` exceeds everyone else's.
+def _with_overall(agents: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+    """Set `overall` to a struct of these aggregates over all agents."""
+    figures = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return agents.withColumn("overall", agents.select(figures).scalar())
 
-    Shares are compared on the arcsine scale, where the error does not depend on how rare a pattern
-    is. Contracts count as the sample, not months, since one customer repeats their own habits.
-    """
 
-    def of_others(count: str) -> Column:
-        return F.col("book")[count] - F.col(count)
+def _excess(months: str) -> Column:
+    """By how many standard errors the agent's share of such `months` exceeds everyone else's.
 
-    own = F.asin(F.sqrt(ratio(F.col(months), F.col("paying_months"))))
-    usual = F.asin(F.sqrt(ratio(of_others(months), of_others("paying_months"))))
-    sample = ratio(F.col("contracts"), F.col("book")["contracts"]) * of_others("contracts")
-    return F.round(F.zeroifnull(2 * (own - usual) * F.sqrt(sample)), 3)
+    Shares are compared on the arcsine scale, where the error is the same however rare a pattern is.
+    """
+    sample, overall = F.col("paying_months"), F.col("overall")
+    others = overall["paying_months"] - sample
+    own = F.asin(F.sqrt(ratio(F.col(months), sample)))
+    usual = F.asin(F.sqrt(ratio(overall[months] - F.col(months), others)))
+    return F.zeroifnull(2 * (own - usual) * F.sqrt(ratio(sample, sample + others) * others))

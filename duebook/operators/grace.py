@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from duebook.operators.monthly_rules import payment_delay
 from duebook.operators.snapshots import reported_on
 from duebook.period import MINOR_DELAY_DAYS, ReportPeriod
 
+_CONTRACT = ("contract_number",)
+
 
 def carried_periods() -> Column:
     """Periods paid by the end of grace. The month-end count stands unless a check beats it."""
@@ -26,12 +30,10 @@ def strictly_carried_periods() -> Column:
     return F.when(paid > checked, paid).otherwise(checked)
 
 
-def with_checks(base: DataFrame, defaulters_check: DataFrame) -> DataFrame:
+def with_checks(base: DataFrame, checks: DataFrame, on: Sequence[str] = _CONTRACT) -> DataFrame:
     """Repeat each base row for every grace check of its contract, or keep it once without any."""
-    checks = defaulters_check.withColumnsRenamed(
-        {"paidperiod": "checked_periods", "payment_date": "checked_date"}
-    )
-    return base.join(checks, "contract_number", "left")
+    found = {"paidperiod": "checked_periods", "payment_date": "checked_date"}
+    return base.join(checks.withColumnsRenamed(found), list(on), "left")
 
 
 def with_carry(checked: DataFrame, rule: Callable[[], Column] = carried_periods) -> DataFrame:
@@ -40,11 +42,13 @@ def with_carry(checked: DataFrame, rule: Callable[[], Column] = carried_periods)
 
 
 def credit_grace_payments(
-    base: DataFrame, defaulters_check: DataFrame, rule: Callable[[], Column] = carried_periods
+    base: DataFrame,
+    checks: DataFrame,
+    rule: Callable[[], Column] = carried_periods,
+    on: Sequence[str] = _CONTRACT,
 ) -> DataFrame:
     """Credit the payments captured in the grace window to the report month."""
-    carried = with_carry(with_checks(base, defaulters_check), rule)
-    return carried.drop("checked_periods", "checked_date")
+    return with_carry(with_checks(base, checks, on), rule).drop("checked_periods", "checked_date")
 
 
 def _awaits_grace() -> Column:
@@ -52,6 +56,7 @@ def _awaits_grace() -> Column:
     return F.col("monthly_collection_status").isin(labels.UNPAID, labels.REVISED_ANNIVERSARY)
 
 
+@cache
 def _status_decided_at_close() -> Column:
     """The final status of a month that needs no grace payment; null for any other.
 
@@ -67,15 +72,15 @@ def provisional_status() -> Column:
     return F.coalesce(_status_decided_at_close(), F.lit(labels.LATE_UNPAID))
 
 
-def with_final_interval(carried: DataFrame, period: ReportPeriod) -> DataFrame:
+def with_final_interval(carried: DataFrame, grace_end: date | Column) -> DataFrame:
     """Add the days late: up to the grace payment if it bought a period, else to the grace end."""
     paid_in_grace = F.when(F.col("paidperiod_ii") > F.col("paidperiod"), F.col("payment_date_ii"))
-    days_late = F.datediff(F.coalesce(paid_in_grace, F.lit(period.grace_end)), "exp_payment_date")
+    days_late = F.datediff(F.coalesce(paid_in_grace, F.lit(grace_end)), "exp_payment_date")
     interval = F.when(_awaits_grace(), days_late).otherwise(F.col("collection_interval"))
     return carried.withColumns(
         {
             "final_collection_interval": interval,
-            "report_reference_date": F.lit(period.grace_end.isoformat()),
+            "report_reference_date": F.lit(grace_end).cast("string"),
         }
     )
 
@@ -98,7 +103,9 @@ def with_final_status(log: DataFrame) -> DataFrame:
     )
 
 
-def with_account_status(rows: DataFrame, activity_log: DataFrame, period: ReportPeriod) -> DataFrame:
+def with_account_status(
+    rows: DataFrame, activity_log: DataFrame, period: ReportPeriod
+) -> DataFrame:
     """Repeat each row for every month-end snapshot of its contract, with that one's `status`."""
     statuses = reported_on(activity_log, period.month_end).select("contract_number", "status")
     return rows.join(statuses, "contract_number")
@@ -116,8 +123,22 @@ def ageing_report(
     """The base table with its seven grace and ownership columns. Repeated rows are kept."""
     return (
         credit_grace_payments(base, defaulters_check)
-        .transform(with_final_interval, period)
+        .transform(with_final_interval, period.grace_end)
         .transform(with_final_status)
         .transform(with_account_status, activity_log, period)
         .transform(with_ownership)
     )
+
+
+def ageing_history(
+    history: DataFrame, checks: DataFrame, activity_log: DataFrame, grace_days: int
+) -> DataFrame:
+    """The ageing report of many months, from base rows and checks that carry their report date."""
+    month = ["report_date", "contract_number"]
+    return (
+        credit_grace_payments(history, checks, on=month)
+        .transform(with_final_interval, F.date_add("report_date", grace_days))
+        .transform(with_final_status)
+        .join(activity_log.select(*month, "status"), month)
+        .transform(with_ownership)
+    )

@@ -78,9 +78,10 @@ def _running_cash(transactions: DataFrame) -> DataFrame:
     """Per contract and day with receipts, all cents received before that day and by its end."""
     by_day = Window.partitionBy("contract_number").orderBy("payment_day")
     so_far = F.sum("cash").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_day = F.lead("payment_day").over(by_day)
     return (
         _daily_cash(transactions)
-        .withColumns({"cash_through": so_far, "next_payment_day": F.lead("payment_day").over(by_day)})
+        .withColumns({"cash_through": so_far, "next_payment_day": next_day})
         .withColumn("cash_before", F.col("cash_through") - F.col("cash"))
     )
 

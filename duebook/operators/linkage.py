@@ -41,7 +41,7 @@ def linked_groups(activity_log: DataFrame) -> DataFrame:
 
 
 def _links(holdings: DataFrame) -> DataFrame:
-    """Edges that connect all holders of a client number or unit: one per holder, never all pairs."""
+    """Edges that connect the holders of each client number or unit: one per holder, not pairs."""
     node, shared = F.col("node"), F.col("shared")
     client = F.concat(F.lit("client:"), F.col("client_number").cast("string"))
     unit = F.concat(F.lit("unit:"), F.nullif("system_id", F.lit("")))

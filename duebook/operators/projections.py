@@ -57,7 +57,7 @@ def project_buckets(
 
 
 def _a_month_later(mix: Column, moves: Column) -> Column:
-    """Apply the moves once to a map of contracts per bucket. A bucket without moves keeps its own."""
+    """Apply the moves once to a map of contracts per bucket; one without moves keeps its own."""
 
     def contracts_in(bucket: Column, held: Column) -> Column:
         arriving = F.aggregate(

@@ -66,12 +66,13 @@ def carry_rule_differences(
 
     def graded(carried: DataFrame) -> DataFrame:
         return (
-            carried.transform(grace.with_final_interval, period)
+            carried.transform(grace.with_final_interval, period.grace_end)
             .transform(grace.with_final_status)
             .transform(grace.with_ownership)
         )
 
-    rows = grace.with_account_status(grace.with_checks(base, defaulters_check), activity_log, period)
+    checked = grace.with_checks(base, defaulters_check)
+    rows = grace.with_account_status(checked, activity_log, period)
     strict = graded(grace.with_carry(rows, grace.strictly_carried_periods)).withColumnsRenamed(
         {
             "paidperiod_ii": "staged_periods",
@@ -111,7 +112,8 @@ def fan_out(
         "grace_rows": defaulters_check,
     }
     tagged = (
-        rows.select("contract_number", F.lit(cause).alias("cause")) for cause, rows in causes.items()
+        rows.select("contract_number", F.lit(cause).alias("cause"))
+        for cause, rows in causes.items()
     )
     counts = (
         union_all(tagged)

@@ -1,4 +1,4 @@
-"""The base table as it would be had every payment been booked in the month it was paid in."""
+"""Corrected books to assess a month on again: late bookings moved, refunded payments taken out."""
 
 from __future__ import annotations
 
@@ -29,14 +29,29 @@ def affected_contracts(transactions: DataFrame, period: ReportPeriod) -> DataFra
     return late.select("contract_number").distinct()
 
 
-def restated_book(book: Book, contracts: DataFrame) -> Book:
-    """The book of `contracts` alone, with late bookings moved to the month they were paid in."""
+def narrowed_book(book: Book, contracts: DataFrame) -> Book:
+    """The book in which only `contracts` are registered, so that no others are assessed."""
+    entries = book.contract_base.join(contracts, "contract_number", "left_semi")
+    return replace(book, contract_base=entries)
+
+
+def restated_book(book: Book) -> Book:
+    """The book with every late booking moved to the month it was paid in."""
     booked = F.when(is_booked_late(), F.last_day(payment_day())).otherwise(F.col("report_date"))
-    return replace(
-        book,
-        contract_base=book.contract_base.join(contracts, "contract_number", "left_semi"),
-        daily_transactions=book.daily_transactions.withColumn("report_date", booked),
+    ledger = book.daily_transactions.withColumn("report_date", booked)
+    return replace(book, daily_transactions=ledger)
+
+
+def refunded_book(book: Book, refunds: DataFrame, period: ReportPeriod) -> Book:
+    """The book without those repayments of the report month that `refunds` were matched to."""
+    reversed_payments = refunds.select(
+        "contract_number",
+        F.col("matched_at").alias("payment_date"),
+        F.abs("amount").alias("amount"),
     )
+    ledger, in_month = book.daily_transactions, F.col("report_date") == period.month_end
+    kept = ledger.where(in_month).join(reversed_payments, reversed_payments.columns, "left_anti")
+    return replace(book, daily_transactions=ledger.where(~in_month).unionByName(kept))
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:

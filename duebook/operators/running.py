@@ -51,17 +51,12 @@ def with_preceding(
     earlier_in_block = preceding.partitionBy(*per, "_block").orderBy(*order)
 
     blocked = rows.withColumn("_block", block)
+    carried = (fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in measures.items())
     carries = (
         blocked.where(F.col("_block").isNotNull())
         .groupBy(*per, "_block")
         .agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
-        .select(
-            *per,
-            "_block",
-            F.struct(
-                *(fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in measures.items())
-            ).alias("_carry"),
-        )
+        .select(*per, "_block", F.struct(*carried).alias("_carry"))
     )
     local = {name: fold(value).over(earlier_in_block) for name, (fold, value) in measures.items()}
     carry = F.col("_carry")

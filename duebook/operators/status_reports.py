@@ -51,7 +51,7 @@ def reprieves_by_day(
     in_window = F.col("payment_date").between(period.grace_start, period.grace_end)
     graded = (
         grace.credit_grace_payments(base, defaulters_check.where(in_window))
-        .transform(grace.with_final_interval, period)
+        .transform(grace.with_final_interval, period.grace_end)
         .transform(grace.with_final_status)
     )
     cleared_on = F.when(grace.provisional_status() != labels.LATE_UNPAID, period.month_end).when(

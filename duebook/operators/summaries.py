@@ -73,7 +73,7 @@ def monthly_status_versions(activity_log: DataFrame) -> DataFrame:
 
 
 def combine_status_versions(versions: DataFrame) -> DataFrame:
-    """Join each contract's successive versions of equal state, and end each where the next starts."""
+    """Join a contract's successive versions of equal state, and end each where the next starts."""
     state = ("status", "new_active_status")
     by_date = Window.partitionBy("contract_number").orderBy("valid_from")
     return (

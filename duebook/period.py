@@ -34,8 +34,8 @@ class ReportPeriod:
     def __post_init__(self) -> None:
         if not is_month_end(self.month_end):
             raise ValueError(f"{self.month_end} is not the last day of a month")
-        if self.grace_days < 1:
-            raise ValueError(f"the grace window needs at least one day, not {self.grace_days}")
+        if self.grace_days < 1 or end_of_month_before(self.grace_end) != self.month_end:
+            raise ValueError(f"{self.grace_days} days of grace do not end in the following month")
 
     @classmethod
     def for_run_date(cls, run_date: date) -> ReportPeriod:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duebook.operators import attribution, gaming, ledger_audits, report_audits
+from duebook.functions.money import money
+from duebook.operators import attribution, gaming, ledger_audits, report_audits, restatement
 from duebook.operators.base_table import base_history, base_table
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.plans.monthly import ageing_spool
 from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS, DEFAULTERS_CHECK, Book
+from duebook.storage.scratch import materialise
 
 
 def report_exclusions(
@@ -87,6 +90,19 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_audits.match_refunds(DAILY_TRANSACTIONS.read(spark, data_dir))
 
 
+def incentive_clawback(
+    spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """What changes when the month's refunded repayments are taken out: incentive to claim back."""
+    book = Book.read(spark, data_dir)
+    refunds = materialise(ledger_audits.match_refunds(book.daily_transactions).dropna())
+    as_booked = restatement.narrowed_book(book, refunds.select("contract_number").distinct())
+    corrected = restatement.refunded_book(as_booked, refunds, period)
+    changes = restatement.changes(base_table(as_booked, period), base_table(corrected, period))
+    clawback = money(F.col("incentive_before") - F.col("incentive_after"))
+    return changes.withColumn("clawback", clawback)
+
+
 def agent_gaming_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents scored on token payments, month-end rushes and refunds after the close."""
     book = Book.read(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import cash_flow, instalments, sketches
+from duebook.operators import cash_flow, cures, instalments, sketches
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS
 
@@ -73,6 +73,13 @@ def grace_window_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ledger_grace_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grace checks for every month, worked out from the ledger instead of captured at the time."""
+    return cures.ledger_checks(
+        ACTIVITY_LOG.read(spark, data_dir), DAILY_TRANSACTIONS.read(spark, data_dir)
+    )
+
+
 def daily_collection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily collections per state without gaps, ready to chart."""
     return cash_flow.daily_trend(

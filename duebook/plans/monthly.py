@@ -203,4 +203,4 @@ def _assessed(
 def _repayment_log(spark: SparkSession, data_dir: str, period: ReportPeriod) -> DataFrame:
     base = base_table(Book.read(spark, data_dir), period)
     carried = grace.credit_grace_payments(base, DEFAULTERS_CHECK.read(spark, data_dir))
-    return grace.with_final_interval(carried, period)
+    return grace.with_final_interval(carried, period.grace_end)

@@ -18,6 +18,13 @@ def agent_incentive_statement(
     return agent_reports.incentive_statement(base_table(Book.read(spark, data_dir), period))
 
 
+def agent_incentive_payout(
+    spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """What each agent can be paid on with no contract counted twice, and what is in dispute."""
+    return agent_reports.payout(base_table(Book.read(spark, data_dir), period))
+
+
 def territory_collection_rollup(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:

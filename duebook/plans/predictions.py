@@ -1,20 +1,21 @@
-"""Models of how contracts will pay, each tested on a month that it has not learned from.
-
-Every run saves what it has learned below `output_dir`, in `models/<name>`.
-"""
+"""Models of how contracts will pay. Each is saved below `output_dir`, in `models/<name>`."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.money import money
 from duebook.models import cases, features, regression, segments
+from duebook.operators.register import with_registered
+from duebook.operators.snapshots import reported_on
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
-from duebook.sources import ACTIVITY_LOG, DAILY_TRANSACTIONS
-from duebook.storage.scratch import materialise, output_folder
+from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS
+from duebook.storage.scratch import materialise, output_folder, scratch_folder
 from duebook.storage.tables import write_table
 
-_CASE = ("contract_number", "report_date", "features", "actual")
+_CASE = ("contract_number", "report_date", "features", "actual", "decided_on")
 
 
 def delinquency_risk_model(
@@ -24,15 +25,42 @@ def delinquency_risk_model(
     period: ReportPeriod = DEFAULT_PERIOD,
 ) -> DataFrame:
     """The chance that a contract in good standing a month ago is now late, beside the outcome."""
-    scored = regression.backtest(
+    scored = regression.train_and_score(
         cases.falling_behind(*_sources(spark, data_dir)).select(*_CASE),
         regression.CHANCE,
-        tested_on=period.previous_month_end,
-        model_path=output_folder(spark, output_dir, "models", "delinquency_risk"),
+        as_of=period.previous_month_end,
+        model_dir=output_folder(spark, output_dir, "models", "delinquency_risk"),
     )
     return scored.select("contract_number", "actual", F.col("prediction").alias("probability"))
 
 
+def delinquency_watchlist(
+    spark: SparkSession,
+    data_dir: str,
+    period: ReportPeriod = DEFAULT_PERIOD,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Contracts now in good standing, with their agent and their chance of being late in a month.
+
+    The model is the one that `delinquency_risk_model` saved in `model_dir`, or else a new one.
+    """
+    accounts = cases.falling_behind(*_sources(spark, data_dir)).select(*_CASE, "outstanding")
+    if model_dir is None:
+        scored = regression.train_and_score(
+            accounts, regression.CHANCE, as_of=period.month_end, model_dir=scratch_folder(spark)
+        )
+    else:
+        model = PipelineModel.load(model_dir)
+        scored = regression.score(reported_on(accounts, period.month_end), model)
+    return with_registered(scored, CONTRACT_BASE.read(spark, data_dir), "current_agent_id").select(
+        "contract_number",
+        "current_agent_id",
+        F.col("prediction").alias("probability"),
+        "outstanding",
+        money(F.col("prediction") * F.col("outstanding")).alias("balance_at_risk"),
+    )
+
+
 def grace_payment_model(
     spark: SparkSession,
     data_dir: str,
@@ -40,11 +68,11 @@ def grace_payment_model(
     period: ReportPeriod = DEFAULT_PERIOD,
 ) -> DataFrame:
     """The chance that an overdue contract pays within grace, so that agents chase the others."""
-    scored = regression.backtest(
+    scored = regression.train_and_score(
         cases.paying_in_grace(*_sources(spark, data_dir), period.grace_days).select(*_CASE),
         regression.CHANCE,
-        tested_on=period.month_end,
-        model_path=output_folder(spark, output_dir, "models", "grace_payment"),
+        as_of=period.month_end,
+        model_dir=output_folder(spark, output_dir, "models", "grace_payment"),
     )
     return scored.select("contract_number", "actual", F.col("prediction").alias("probability"))
 
@@ -56,11 +84,11 @@ def collection_forecast_model(
     period: ReportPeriod = DEFAULT_PERIOD,
 ) -> DataFrame:
     """The instalments' worth that each open contract was expected to pay in the month, and did."""
-    scored = regression.backtest(
+    scored = regression.train_and_score(
         cases.paying_next_month(*_sources(spark, data_dir)).select(*_CASE, "monthly_payment"),
         regression.AMOUNT,
-        tested_on=period.previous_month_end,
-        model_path=output_folder(spark, output_dir, "models", "collection_forecast"),
+        as_of=period.previous_month_end,
+        model_dir=output_folder(spark, output_dir, "models", "collection_forecast"),
     )
     return scored.select(
         "contract_number",

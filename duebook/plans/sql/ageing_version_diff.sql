@@ -5,7 +5,8 @@ SELECT
     staged.final_collection_status AS staged_final_status,
     count(*) AS row_count,
     count(DISTINCT usual.contract_number) AS contracts,
-    count(*) FILTER (usual.paidperiod_ii IS DISTINCT FROM staged.paidperiod_ii) AS period_differences
+    count(*) FILTER (usual.paidperiod_ii IS DISTINCT FROM staged.paidperiod_ii)
+        AS period_differences
 FROM grace_outcomes AS usual
 JOIN grace_outcomes AS staged USING (pair_no)
 JOIN activity_log AS snapshot ON snapshot.contract_number = usual.contract_number

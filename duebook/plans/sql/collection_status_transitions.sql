@@ -2,8 +2,9 @@
 WITH statuses AS (
     SELECT
         contract_number, report_date,
-        if(count(DISTINCT monthly_collection_status) = 1, min(monthly_collection_status), 'Conflicting')
-            AS status
+        CASE count(DISTINCT monthly_collection_status)
+            WHEN 1 THEN min(monthly_collection_status) ELSE 'Conflicting'
+        END AS status
     FROM incentive_base_backfill
     GROUP BY contract_number, report_date
 ),

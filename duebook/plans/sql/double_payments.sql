@@ -3,7 +3,8 @@ WITH bookings AS (
     SELECT
         contract_number, payment_date, amount,
         count(*) AS copies,
-        lag(payment_date) OVER (PARTITION BY contract_number, amount ORDER BY payment_date) AS earlier
+        lag(payment_date) OVER (PARTITION BY contract_number, amount ORDER BY payment_date)
+            AS earlier
     FROM receipts
     GROUP BY contract_number, payment_date, amount
 )

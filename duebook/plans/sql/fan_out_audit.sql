@@ -12,7 +12,8 @@ WITH repeated AS (
 SELECT
     repeated_contract AS contract_number,
     report_rows,
-    (SELECT count(*) FROM incentive_base_table WHERE contract_number = repeated_contract) AS base_rows,
+    (SELECT count(*) FROM incentive_base_table WHERE contract_number = repeated_contract)
+        AS base_rows,
     (
         SELECT count(*) FROM activity_log
         WHERE contract_number = repeated_contract AND report_date = DATE '2025-03-31'
@@ -23,7 +24,8 @@ SELECT
     ) AS previous_snapshots,
     (SELECT count(*) FROM contract_directory WHERE contract_number = repeated_contract)
         AS directory_rows,
-    (SELECT count(*) FROM payment_rollup WHERE contract_number = repeated_contract) AS payment_groups,
+    (SELECT count(*) FROM payment_rollup WHERE contract_number = repeated_contract)
+        AS payment_groups,
     (SELECT count(*) FROM forgiven_contracts WHERE contractnumber = repeated_contract)
         AS forgiven_rows,
     (SELECT count(*) FROM defaulters_check WHERE contract_number = repeated_contract) AS grace_rows,

@@ -16,7 +16,8 @@ SELECT
         WHEN contract_number NOT IN (
             SELECT contract_number FROM closing WHERE new_active_status <> 'Lost'
         ) THEN 'lost'
-        WHEN contract_number NOT IN (SELECT contract_number FROM opening) THEN 'no_previous_snapshot'
+        WHEN contract_number NOT IN (SELECT contract_number FROM opening)
+            THEN 'no_previous_snapshot'
         WHEN contract_number NOT IN (
             SELECT contract_number FROM opening WHERE new_active_status = 'Active'
         ) THEN 'not_active_before'

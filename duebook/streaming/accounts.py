@@ -14,7 +14,7 @@ from duebook.storage.batches import BATCH, AppendTable, KeyedTable
 from duebook.storage.scratch import output_folder
 from duebook.storage.tables import report_dates
 from duebook.streaming.dedup import append_unseen
-from duebook.streaming.runner import CATCH_UP, Pace, run_stream
+from duebook.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
 
 # An account's state. Of two snapshots the greater one, column by column in this order, is newer.
 _STATE = (
@@ -39,7 +39,7 @@ def stream_latest_snapshot(
         .select("contract_number", "state.*")
     )
     accounts = KeyedTable(spark, files.join(folder, "accounts"), latest.schema, ["contract_number"])
-    run_stream(latest, accounts.upsert, folder, pace)
+    run_aggregation(latest, accounts.upsert, folder, pace)
     return accounts.read()
 
 

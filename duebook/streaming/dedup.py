@@ -19,13 +19,12 @@ from duebook.storage.tables import report_dates
 def append_unseen(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
     """Append the distinct `rows` that no earlier batch has brought to a table stored by month."""
     columns = rows.columns
-    # Copies meet in one task, and a task holds few months, so that it writes few files.
     fresh = rows.distinct()
     if batch_id == 0:
         table.append(fresh, batch_id)
         return
     with cached(fresh):
         earlier = reported_on(table.read(), *report_dates(fresh)).where(F.col(BATCH) < batch_id)
-        # Finding the copies first lets Spark send a small batch to the table, not shuffle the table.
+        # Finding the copies first lets Spark broadcast a small batch and leave the table in place.
         seen = join_null_safe(earlier.select(*columns), fresh, columns, "left_semi")
         table.append(join_null_safe(fresh, seen, columns, "left_anti"), batch_id)

@@ -12,7 +12,7 @@ from duebook.storage import files
 from duebook.storage.batches import BATCH, AppendTable, KeyedTable
 from duebook.storage.scratch import output_folder
 from duebook.storage.tables import store_once
-from duebook.streaming.runner import CATCH_UP, Pace, run_stream
+from duebook.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
 
 
 def stream_payment_rollup(
@@ -34,14 +34,14 @@ def stream_payment_rollup(
     def publish(changed: DataFrame, batch_id: int) -> None:
         rollup.upsert(payments.of_incentive_leases(changed, contract_base, period), batch_id)
 
-    run_stream(running, publish, folder, pace)
+    run_aggregation(running, publish, folder, pace)
     return rollup.read()
 
 
 def stream_agent_daily_collections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each agent's collections per day current; a late payment corrects the day it was paid."""
+    """Keep each agent's collections per day current; a late payment corrects its own day."""
     folder = output_folder(spark, output_dir, "live_agent_days")
     feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
     contract_base = CONTRACT_BASE.read(spark, data_dir)

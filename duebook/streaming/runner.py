@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from duebook.storage import files
+from duebook.storage.tables import store
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,8 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(
-    rows: DataFrame, on_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace
-) -> None:
-    """Pass the new or changed `rows` to `on_batch`, from where the checkpoint in `folder` ends."""
+def run_stream(rows: DataFrame, on_batch: BatchHandler, folder: str, pace: Pace) -> None:
+    """Pass the new `rows` to `on_batch`, from where the checkpoint in `folder` ends."""
     query = (
         rows.writeStream.outputMode("update")
         .foreachBatch(on_batch)
@@ -48,3 +49,16 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_aggregation(rows: DataFrame, on_batch: BatchHandler, folder: str, pace: Pace) -> None:
+    """Like `run_stream`, for the changed groups of an aggregation that Spark keeps in state.
+
+    State is saved only as a batch is read to its end. So every batch is first written out, in case
+    `on_batch` passes over a replay or stops reading when a join has nothing left to match.
+    """
+
+    def read_in_full(changed: DataFrame, batch_id: int) -> None:
+        on_batch(store(changed, files.join(folder, "latest_batch")), batch_id)
+
+    run_stream(rows, read_in_full, folder, pace)

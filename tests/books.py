@@ -16,7 +16,8 @@ from duebook.sources import PAYMENT_FILES, REPORT_SOURCES
 
 Row = dict[str, Any]
 
-JANUARY, FEBRUARY, MARCH, APRIL = (end_of_month_before(date(2025, month, 1)) for month in (2, 3, 4, 5))
+JANUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 28)
+MARCH, APRIL = date(2025, 3, 31), date(2025, 4, 30)
 
 _TABLES = {table.name: table for table in (*REPORT_SOURCES, PAYMENT_FILES)}
 # For each column type, its Arrow type and how a value is read from text.
@@ -103,7 +104,7 @@ def write_book(folder: Path | str, **tables: Iterable[Row]) -> str:
         path = Path(table.path(str(folder)))
         if name in tables or not path.exists():
             rows = list(tables.get(name, ()))
-            columns = {column: _column(rows, column, kind) for column, kind in table.columns.items()}
+            columns = {field: _column(rows, field, kind) for field, kind in table.columns.items()}
             path.mkdir(parents=True, exist_ok=True)
             pq.write_table(pa.table(columns), path / f"{len(list(path.iterdir()))}.parquet")
     return str(folder)
@@ -117,4 +118,5 @@ def _column(rows: list[Row], name: str, kind: str) -> pa.Array:
 
 def read_book(data_dir: str) -> dict[str, list[Row]]:
     """The rows of every table in a small data folder."""
-    return {name: pq.read_table(table.path(data_dir)).to_pylist() for name, table in _TABLES.items()}
+    paths = {name: table.path(data_dir) for name, table in _TABLES.items()}
+    return {name: pq.read_table(path).to_pylist() for name, path in paths.items()}

@@ -15,6 +15,9 @@ from tests.odd_book import odd_book
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tables are so small that the JVM's optimising compiler would never pay for itself.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -23,8 +26,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tables are so small that the optimising compiler would never pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",

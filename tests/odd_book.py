@@ -10,13 +10,14 @@ from datetime import date, datetime, time, timedelta
 from random import Random
 
 from duebook.sources import DAILY_TRANSACTIONS
-from tests.books import FEBRUARY, JANUARY, MARCH, Row, check, export, forgiveness, month_end
+from tests.books import MARCH, Row, check, export, forgiveness, month_end
 
-_REPORT_DATES = (date(2024, 10, 31), date(2024, 11, 30), date(2024, 12, 31), JANUARY, FEBRUARY, MARCH)
+_REPORT_DATES = tuple(month_end(MARCH - timedelta(31 * back)) for back in range(5, -1, -1))
 _STRAY_REPORT_DATES = (date(2025, 1, 15), date(2025, 2, 25), date(2025, 3, 14), date(2025, 4, 30))
 _TENURES = (*["12 months plan"] * 12, "Outright plan", "outright plan ")
 _STATUSES = (*["ENABLED"] * 6, "LOCKED", "LOCKED", "PAIDOFF", "REPOSSESSED", "paidoff")
 _ACTIVITIES = (*["Active"] * 14, "Inactive", "Lost", " lost")
+_PERIODS_AHEAD = (-2, -1, -1, 0, 0, 1)
 _DEFICITS = (-91, -90, -61, -60, -31, -30, -6, -5, -1, 0, 0, 1, 12, 12, 25, 40)
 _CLASSES = (*["Repayment"] * 8, "Check", "Check", "Refund", "Voucher", "check ", "ChecK")
 _AMOUNTS = ("100", "100", "100", "50", "33.33", "0.01", "0", "-100", "250", "10000")
@@ -85,7 +86,7 @@ def _snapshots(dice: Random, number: int, start: date) -> list[Row]:
             "upfront_days": 30,
             "tenure": dice.choice(_TENURES),
             "ltoperiod": term,
-            "paidperiod": min(term, (day - start).days // 30 + 1) + dice.choice((-2, -1, -1, 0, 0, 1)),
+            "paidperiod": min(term, (day - start).days // 30 + 1) + dice.choice(_PERIODS_AHEAD),
             "status": dice.choice(_STATUSES),
             "new_active_status": dice.choice(_ACTIVITIES),
             "total_days_activated": 60,
@@ -118,7 +119,8 @@ def _payments(dice: Random, number: int, start: date) -> list[Row]:
     rows = []
     # The first contract is a pooled account with about a third of the ledger.
     for _ in range(700 if number == 1 else dice.choice((0, 1, 3, 6, 12))):
-        day = dice.choice((start + timedelta(dice.randrange(200)), MARCH + timedelta(dice.randint(-35, 7))))
+        any_day = start + timedelta(dice.randrange(200))
+        day = dice.choice((any_day, MARCH + timedelta(dice.randint(-35, 7))))
         moment, amount = datetime.combine(day, dice.choice(_TIMES)), dice.choice(_AMOUNTS)
         for gap in (timedelta(0), *dice.choices(_GAPS, k=dice.choice((0, 0, 0, 2)))):
             booked = day + gap + timedelta(dice.choice((*[0] * 8, -20, 20, 70)))
