@@ -77,8 +77,9 @@ def incentive_base_backfill(
 
     Given `months`, only those month ends are rebuilt and all others stay as they are.
     """
-    history = base_history(Book.read(spark, data_dir), months)
-    return _store_history(history, output_folder(spark, output_dir, "base_history"), months)
+    book = Book.read(spark, data_dir)
+    path = output_folder(spark, output_dir, "base_history")
+    return _store_history(base_history(book, months), path, book, months)
 
 
 def ageing_backfill(
@@ -96,15 +97,16 @@ def ageing_backfill(
     checks = cures.ledger_checks(book.activity_log, book.daily_transactions, GRACE_DAYS)
     base = base_history(book, months)
     history = grace.ageing_history(base, checks, book.activity_log, GRACE_DAYS)
-    return _store_history(history, output_folder(spark, output_dir, "ageing_history"), months)
+    return _store_history(history, output_folder(spark, output_dir, "ageing_history"), book, months)
 
 
-def _store_history(history: DataFrame, path: str, months: Collection[date] | None) -> DataFrame:
-    # Every task holds all months, so without this each would write a small file for every one.
-    by_month = history.hint("rebalance", "report_date")
+def _store_history(
+    history: DataFrame, path: str, book: Book, months: Collection[date] | None
+) -> DataFrame:
     if months is None:
-        return store(by_month, path, ["report_date"])
-    return store_months(by_month, path, months)
+        months = report_dates(book.activity_log)
+    # Every task holds all months, so without the hint each would write a small file for every one.
+    return store_months(history.hint("rebalance", "report_date"), path, months)
 
 
 def ageing_spool_staged(

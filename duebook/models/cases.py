@@ -41,13 +41,15 @@ def paying_in_grace(
         payments.receipts(transactions)
         .select("contract_number", payment_day().alias("payment_day"))
         .join(grace_windows, "payment_day")
-        .select("contract_number", "report_date", F.lit(1).alias("actual"))
+        .select("contract_number", "report_date")
         .distinct()
+        .withColumn("actual", F.lit(1))
     )
     return (
-        with_features(account_history(activity_log, transactions))
-        .where(arrears.is_open() & (F.col("days_overdue") > 0))
+        account_history(activity_log, transactions)
         .join(paid, ["contract_number", "report_date"], "left")
+        .transform(with_features)
+        .where(arrears.is_open() & (F.col("days_overdue") > 0))
         .fillna(0, ["actual"])
         .withColumn("decided_on", F.date_add("report_date", grace_days))
     )
@@ -55,13 +57,12 @@ def paying_in_grace(
 
 def paying_next_month(activity_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Open accounts with a price: the instalments' worth of cash booked in the following month."""
-    cash = payments.monthly_totals(transactions).select(
-        "contract_number", F.col("report_date").alias("decided_on"), F.col("amount").alias("cash")
-    )
+    next_cash = at_month_end("amount", 1, per="contract_number")
     return (
-        with_features(account_history(activity_log, transactions))
-        .where(arrears.is_open() & (F.col("monthly_payment") > 0))
+        account_history(activity_log, transactions, months_without_snapshot=True)
+        .withColumn("actual", in_periods(next_cash))
         .withColumn("decided_on", next_month_end("report_date"))
-        .join(cash, ["contract_number", "decided_on"], "left")
-        .withColumn("actual", in_periods(F.col("cash")))
+        .where(F.col("bucket").isNotNull())
+        .transform(with_features)
+        .where(arrears.is_open() & (F.col("monthly_payment") > 0))
     )

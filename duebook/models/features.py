@@ -19,11 +19,14 @@ from duebook.period import GRACE_DAYS, MINOR_DELAY_DAYS, PERIOD_DAYS
 MOST_PERIODS = 3.0
 
 
-def account_history(activity_log: DataFrame, transactions: DataFrame) -> DataFrame:
+def account_history(
+    activity_log: DataFrame, transactions: DataFrame, *, months_without_snapshot: bool = False
+) -> DataFrame:
     """Each account's month ends, with the month's `payments` and their worth in `periods_paid`."""
+    how = "full" if months_without_snapshot else "left"
     return (
         arrears.account_months(activity_log)
-        .join(payments.monthly_totals(transactions), ["contract_number", "report_date"], "left")
+        .join(payments.monthly_totals(transactions), ["contract_number", "report_date"], how)
         .withColumns({"payments": or_zero("payments"), "amount": or_zero("amount")})
         .withColumn("periods_paid", in_periods(F.col("amount")))
     )

@@ -150,7 +150,7 @@ def _nearest_slips(unknown: DataFrame, contract_base: DataFrame) -> DataFrame:
     smallest_first = Window.partitionBy(*key).orderBy(F.abs(meant - F.col("contract_number")))
     return (
         unknown.select(*key, F.explode(slips(F.col("contract_number"))).alias("meant"))
-        .join(known, known.columns, "left_semi")
+        .join(known.distinct(), known.columns)
         .withColumn("nearness", F.rank().over(smallest_first))
         .where(F.col("nearness") == 1)
         .groupBy(*key)

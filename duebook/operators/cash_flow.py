@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import hour_number, previous_month_end
-from duebook.functions.money import money, total, whole_multiples
+from duebook.functions.money import cents, from_cents, money, or_zero, total, whole_multiples
 from duebook.functions.terms import is_booked_late, is_repayment, payment_day
 from duebook.operators import payments
 from duebook.operators.arrears import account_months
@@ -26,23 +26,30 @@ def statements(transactions: DataFrame, small_account_rows: int = SMALL_GROUP_RO
     contract, moment = F.col("contract_number"), F.col("payment_date")
     dated = transactions.where(contract.isNotNull() & moment.isNotNull())
     is_large = contract.isin(heavy_keys(dated, "contract_number", small_account_rows))
-    entries = dated.groupBy(contract, moment).agg(
-        F.count("*").alias("transactions"), total("amount").alias("amount")
+    # Accounts known to be small need no totals before the shuffle, so a single one does for them.
+    small = dated.where(~is_large).repartition(contract)
+    return _entries(small, None).unionByName(_entries(dated.where(is_large), hour_number(moment)))
+
+
+def _entries(transactions: DataFrame, block: Column | None) -> DataFrame:
+    contract, moment = F.col("contract_number"), F.col("payment_date")
+    entries = transactions.groupBy(contract, moment).agg(
+        F.count("*").alias("transactions"), or_zero(F.sum(cents("amount"))).alias("cents")
     )
     return with_preceding(
         entries,
         per=["contract_number"],
         order=[moment],
-        block=F.when(is_large, hour_number(moment)),
-        sums={"entries_before": F.lit(1), "total_before": F.col("amount")},
+        block=block,
+        sums={"entries_before": F.lit(1), "cents_before": F.col("cents")},
         maxima={"previous_day": payment_day()},
     ).select(
         contract,
         moment,
         (F.col("entries_before") + 1).alias("entry_no"),
         "transactions",
-        "amount",
-        money(F.col("total_before") + F.col("amount")).alias("running_total"),
+        from_cents(F.col("cents")).alias("amount"),
+        from_cents(F.col("cents_before") + F.col("cents")).alias("running_total"),
         F.datediff(payment_day(), "previous_day").alias("days_since_previous"),
     )
 

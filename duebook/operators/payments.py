@@ -61,9 +61,10 @@ def eligible_payments(
 ) -> DataFrame:
     """Every repayment of a lease that was opened before the report month.
 
-    Neither side of the join is aggregated, which lets adaptive execution split a pooled account.
+    The leases are told apart by more than the join key, so both sides are shuffled just for this
+    join. Only then can adaptive execution split a pooled account.
     """
-    leases = incentive_leases(contract_base, period)
+    leases = incentive_leases(contract_base, period).distinct()
     return repayments(transactions).join(leases, "contract_number", "left_semi")
 
 
@@ -92,7 +93,8 @@ def of_incentive_leases(
     rollup: DataFrame, contract_base: DataFrame, period: ReportPeriod
 ) -> DataFrame:
     """The part of a rollup that belongs to leases opened before the report month."""
-    return rollup.join(incentive_leases(contract_base, period).distinct(), "contract_number")
+    leases = incentive_leases(contract_base, period).select("contract_number").distinct()
+    return rollup.join(leases, "contract_number")
 
 
 def payment_rollup(

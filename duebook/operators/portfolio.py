@@ -145,10 +145,11 @@ def forgiveness_outcomes(
     period: ReportPeriod,
 ) -> DataFrame:
     """What each forgiven contract paid before and after its first fresh start, and its bucket."""
-    revisions = forgiven_contracts.withColumnRenamed("contractnumber", "contract_number").dropna()
+    listed = forgiven_contracts.withColumnRenamed("contractnumber", "contract_number")
+    revisions = listed.dropna().distinct()
     fresh_starts = revisions.groupBy("contract_number").agg(
         F.min("new_anniversary_date").alias("anniversary"),
-        F.count_distinct("new_anniversary_date").cast("int").alias("revisions"),
+        F.count("*").cast("int").alias("revisions"),
     )
     # Spark moves this join before the totals only if the list is short enough to be broadcast.
     paid = payments.daily_totals(payments.repayments(transactions)).join(

@@ -42,9 +42,9 @@ def lease_openings(contract_base: DataFrame) -> DataFrame:
 
 
 def incentive_leases(contract_base: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Numbers, possibly repeated, of leases opened before the month: their payments count."""
+    """Number and start, possibly repeated, of leases opened before the month; their cash counts."""
     opened_before = F.col("created_date") <= period.previous_month_end
-    return contract_base.where(is_lease() & opened_before).select("contract_number")
+    return contract_base.where(is_lease() & opened_before).select("contract_number", "created_date")
 
 
 def with_registered(rows: DataFrame, contract_base: DataFrame, attribute: str) -> DataFrame:

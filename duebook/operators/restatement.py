@@ -31,7 +31,7 @@ def affected_contracts(transactions: DataFrame, period: ReportPeriod) -> DataFra
 
 def narrowed_book(book: Book, contracts: DataFrame) -> Book:
     """The book in which only `contracts` are registered, so that no others are assessed."""
-    entries = book.contract_base.join(contracts, "contract_number", "left_semi")
+    entries = book.contract_base.distinct().join(contracts, "contract_number", "left_semi")
     return replace(book, contract_base=entries)
 
 

@@ -29,7 +29,7 @@ def with_preceding(
     *,
     per: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
+    block: Column | None,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -38,8 +38,8 @@ def with_preceding(
     Args:
         per: The columns that form a group; they must not be null.
         order: The order within a group.
-        block: A value that never decreases along `order` and has few values per group. Where it is
-            null for a whole group, that group is not split and costs only the one window.
+        block: A value that never decreases along `order` and has few values per group. None if all
+            groups are known to be small, which then cost only the one window.
         sums: New columns and what they add up; zero for the first row.
         maxima: New columns and what they take the maximum of; null for the first row.
     """
@@ -47,24 +47,29 @@ def with_preceding(
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
     preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = preceding.partitionBy(*per).orderBy("_block")
-    earlier_in_block = preceding.partitionBy(*per, "_block").orderBy(*order)
+
+    def folded_within(*group: str) -> dict[str, Column]:
+        earlier = preceding.partitionBy(*group).orderBy(*order)
+        return {name: fold(value).over(earlier) for name, (fold, value) in measures.items()}
+
+    if block is None:
+        whole = rows.withColumns(folded_within(*per))
+        return whole.withColumns({name: F.zeroifnull(name) for name in sums})
 
     blocked = rows.withColumn("_block", block)
+    earlier_blocks = preceding.partitionBy(*per).orderBy("_block")
     carried = (fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in measures.items())
     carries = (
-        blocked.where(F.col("_block").isNotNull())
-        .groupBy(*per, "_block")
+        blocked.groupBy(*per, "_block")
         .agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
         .select(*per, "_block", F.struct(*carried).alias("_carry"))
     )
-    local = {name: fold(value).over(earlier_in_block) for name, (fold, value) in measures.items()}
     carry = F.col("_carry")
     return (
         # Rows that are partitioned by group already would otherwise stay together.
         blocked.repartition(*per, "_block")
-        .withColumns(local)
-        .join(carries, [*per, "_block"], "left")
+        .withColumns(folded_within(*per, "_block"))
+        .join(carries, [*per, "_block"])
         .select(
             *rows.columns,
             *((F.zeroifnull(name) + F.zeroifnull(carry[name])).alias(name) for name in sums),

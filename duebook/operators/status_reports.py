@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook import labels
-from duebook.functions.dates import previous_month_end
+from duebook.functions.dates import at_month_end, previous_month_end
 from duebook.functions.money import ratio
 from duebook.operators import grace
 from duebook.period import ReportPeriod
@@ -103,33 +103,41 @@ def ownership_transfers(ageing: DataFrame, period: ReportPeriod) -> DataFrame:
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
-    """How many contracts go from each status to each other between consecutive reports."""
-    statuses = materialise(
-        history.select("contract_number", "report_date", "monthly_collection_status")
-        .distinct()
-        .groupBy("contract_number", "report_date")
-        .agg(
-            F.when(F.count("*") == 1, F.min("monthly_collection_status"))
-            .otherwise(CONFLICTING)
-            .alias("status")
-        )
+    """How many contracts go from each status to each other between consecutive reports.
+
+    Only the contracts present in a month are followed back to the month before. Those that left are
+    what remains of that month's count, so everything after the first pass works on a few counts.
+    """
+    grade, contracts = F.col("monthly_collection_status"), F.col("contracts")
+    status = F.when(F.min(grade) == F.max(grade), F.min(grade)).otherwise(CONFLICTING)
+    status_before = F.coalesce(at_month_end("to_status", -1, per="contract_number"), F.lit(ABSENT))
+    move = ("report_date", "from_status", "to_status")
+    present = materialise(
+        history.groupBy("contract_number", "report_date")
+        .agg(status.alias("to_status"))
+        .withColumn("from_status", status_before)
+        .groupBy(*move)
+        .agg(F.count("*").alias("contracts"))
     )
-    months = statuses.select("report_date").distinct()
-    # At most one row per report date, so the calendar bounds the broadcast.
-    steps = F.broadcast(
-        months.withColumn("opening_date", previous_month_end("report_date")).join(
-            months.toDF("opening_date"), "opening_date"
-        )
+    earlier = present.select(
+        F.col("report_date").alias("opening_date"),
+        F.col("to_status").alias("from_status"),
+        contracts,
     )
-    before = statuses.toDF("contract_number", "opening_date", "from_status").join(
-        steps, "opening_date"
+    opened_with = (
+        present.select("report_date", previous_month_end("report_date").alias("opening_date"))
+        .distinct()
+        .join(earlier, "opening_date")
+        .drop("opening_date")
     )
-    after = statuses.withColumnRenamed("status", "to_status").join(steps, "report_date", "semi")
+    stayed = present.where(F.col("from_status") != ABSENT).drop("to_status")
+    left = opened_with.unionByName(stayed.withColumn("contracts", -contracts))
     same_origin = Window.partitionBy("report_date", "from_status")
     return (
-        before.join(after, ["contract_number", "report_date"], "full")
-        .fillna(ABSENT, ["from_status", "to_status"])
-        .groupBy("report_date", "from_status", "to_status")
-        .agg(F.count("*").alias("contracts"))
-        .withColumn("share", ratio(F.col("contracts"), F.sum("contracts").over(same_origin)))
+        present.join(opened_with, "report_date", "left_semi")
+        .unionByName(left.withColumn("to_status", F.lit(ABSENT)))
+        .groupBy(*move)
+        .agg(F.sum(contracts).alias("contracts"))
+        .where(contracts > 0)
+        .withColumn("share", ratio(contracts, F.sum(contracts).over(same_origin)))
     )

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One report alone fills the default cache of generated code, which is then compiled over again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each column expression was written doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

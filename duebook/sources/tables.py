@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.storage import files
 
@@ -42,6 +43,11 @@ class SourceTable:
         """The table with exactly its declared columns."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir)).selectExpr(*self.columns)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows from anywhere else, such as a catalog or JDBC, in the declared columns and types."""
+        typed = (F.col(column).cast(kind).alias(column) for column, kind in self.columns.items())
+        return rows.select(*typed)
+
     def read_stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:

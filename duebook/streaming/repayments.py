@@ -86,8 +86,8 @@ def stream_grace_cures(
     def track(batch: DataFrame, batch_id: int) -> None:
         received.append(batch, batch_id)
         so_far = received.read()
-        paying = debts.join(so_far.where(F.col(BATCH) == batch_id), "contract_number", "left_semi")
-        progress.upsert(cures.progress(so_far, paying), batch_id)
+        paying = so_far.where(F.col(BATCH) == batch_id).select("contract_number").distinct()
+        progress.upsert(cures.progress(so_far, debts.join(paying, "contract_number")), batch_id)
 
     run_stream(in_grace, track, folder, pace)
     return progress.read()
