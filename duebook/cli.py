@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
@@ -66,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the named query, and save or show its result."""
     options = build_parser().parse_args(argv)
     query = QUERIES[options.query]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("duebook").setLevel(logging.INFO)
     try:
         result = query(build_session(), options.data, **_arguments(query, options))
     except SourceError as error:

@@ -1 +1,13 @@
-"""The business logic, as functions from DataFrames to DataFrames."""
+"""The logic of every query, as functions from DataFrames to a DataFrame.
+
+The ageing report is made in this order:
+
+1. `snapshots`, `register` and `payments` each reduce one source to what the report needs.
+2. `contract_months` joins them into one record per contract and month.
+3. `base_table` applies the `monthly_rules` to those records.
+4. `grace` credits the grace window and adds the final status and ownership.
+
+The other modules build on that report, on the buckets of `arrears` or on the `instalments`. Most
+operators are lazy. Those that need a result twice store it in the shared working folder as they
+are called.
+"""

@@ -21,10 +21,13 @@ from duebook.functions.terms import is_repayment, payment_day
 from duebook.operators.arrears import account_months
 from duebook.storage.scratch import materialise
 
-# An account is pooled if in most of its months, and in at least this many ...
-POOLED_MONTHS = 3
-# ... it takes in this many instalments more than it is credited with.
+# The reasons for which a payment is stray.
+NO_CONTRACT, UNKNOWN_CONTRACT, POOLED = "no_contract", "unknown_contract", "pooled_account"
+
+# A month is flooded if it brings in this many instalments more than are credited.
 POOLED_PERIODS = 5
+# An account is pooled if most of its months are flooded, and at least this many.
+POOLED_MONTHS = 3
 
 _PAYMENT = ("contract_number", "created_date", "payment_date", "amount", "report_date")
 
@@ -34,33 +37,52 @@ def attribute(
 ) -> DataFrame:
     """Every stray repayment with its `reason`, the best `evidence` and how many `candidates` fit.
 
-    `suggested_contract` is given only where the evidence points to a single contract.
+    `suggested_contract` is given only where the evidence points to a single contract and no
+    `rivals`, other stray payments, explain the same missing cash as well or better.
     """
     contract, reason = F.col("contract_number"), F.col("reason")
     paid = transactions.where(is_repayment()).select(*_PAYMENT)
     # The lookups are stored so that Spark knows their size, and can split a pooled account.
     gaps = materialise(_credit_gaps(activity_log, transactions))
     numbers = materialise(_stray_numbers(paid, gaps, activity_log, contract_base))
-    shortfalls = materialise(
-        gaps.where(F.col("missing") > 0)
-        .groupBy(F.last_day("report_date").alias("month"), F.col("missing").alias("amount"))
-        .agg(_clue("missing_cash", F.min(contract), F.count("*")).alias("by_amount"))
-    )
-    clue = F.coalesce("by_number", "by_amount")
-    return (
+    strays = materialise(
         paid.withColumn("start", F.struct("created_date"))
         .join(numbers, ["contract_number", "start"], "left")
-        .withColumn("reason", F.when(contract.isNull(), "no_contract").otherwise(reason))
+        .withColumn("reason", F.when(contract.isNull(), NO_CONTRACT).otherwise(reason))
         .where(reason.isNotNull())
         .withColumn("month", _month_paid())
-        .join(shortfalls, ["month", "amount"], "left")
-        .select(
-            *_PAYMENT,
-            reason,
-            F.when(clue["candidates"] == 1, clue["contract"]).alias("suggested_contract"),
-            clue["evidence"].alias("evidence"),
-            or_zero(clue["candidates"]).alias("candidates"),
+    )
+    # Money on a pooled account may well belong there, so it does not compete with lost payments.
+    claims = F.when(reason == POOLED, F.col("all_claims")).otherwise(F.col("unpooled_claims"))
+    rivals = or_zero(F.when(F.col("by_number").isNull(), claims - 1))
+    clue = F.coalesce("by_number", "by_amount")
+    return strays.join(materialise(_shortfalls(gaps, strays)), ["month", "amount"], "left").select(
+        *_PAYMENT,
+        reason,
+        F.when((clue["candidates"] == 1) & (rivals == 0), clue["contract"]).alias(
+            "suggested_contract"
+        ),
+        clue["evidence"].alias("evidence"),
+        or_zero(clue["candidates"]).alias("candidates"),
+        rivals.alias("rivals"),
+    )
+
+
+def _shortfalls(gaps: DataFrame, strays: DataFrame) -> DataFrame:
+    """Per month and amount, the contracts that lack it and the payments that could supply it."""
+    lacking = (
+        gaps.where(F.col("missing") > 0)
+        .groupBy(F.last_day("report_date").alias("month"), F.col("missing").alias("amount"))
+        .agg(_clue("missing_cash", F.min("contract_number"), F.count("*")).alias("by_amount"))
+    )
+    return (
+        strays.where(F.col("by_number").isNull())
+        .groupBy("month", "amount")
+        .agg(
+            F.count("*").alias("all_claims"),
+            F.count_if(F.col("reason") != POOLED).alias("unpooled_claims"),
         )
+        .join(lacking, ["month", "amount"])
     )
 
 
@@ -138,7 +160,7 @@ def _stray_numbers(
         contract,
         # Inside a struct an unknown start date joins like any other.
         F.struct("created_date").alias("start"),
-        F.when(pooled, "pooled_account").otherwise("unknown_contract").alias("reason"),
+        F.when(pooled, POOLED).otherwise(UNKNOWN_CONTRACT).alias("reason"),
         F.coalesce(own_number, "mistyped").alias("by_number"),
     )
 

@@ -1,6 +1,6 @@
 """Summaries of a contract's past that can be extended without reading that past again.
 
-Each comes as a pair of functions. One turns raw rows into small summaries, and the other combines
+Most come as a pair of functions. One turns raw rows into small summaries, and the other combines
 summaries, stored or new, into larger ones. A contract has at most one small summary per date, so
 the calendar bounds every window here.
 """
@@ -17,6 +17,25 @@ from duebook.period import GRACE_DAYS, PERIOD_DAYS
 # A contract that pays nothing for longer than a period plus grace has stopped paying.
 LONGEST_SILENCE_DAYS = PERIOD_DAYS + GRACE_DAYS
 
+# An account's state. Of two snapshots the greater one, column by column in this order, is newer.
+ACCOUNT_STATE = (
+    "report_date",
+    "last_status_update",
+    "paidperiod",
+    "days_deficit",
+    "status",
+    "new_active_status",
+)
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """Each contract's newest state, from snapshots or from states that were the newest so far."""
+    return (
+        states.groupBy("contract_number")
+        .agg(F.max(F.struct(*ACCOUNT_STATE)).alias("state"))
+        .select("contract_number", "state.*")
+    )
+
 
 def monthly_payment_summaries(transactions: DataFrame) -> DataFrame:
     """A payment summary for each contract and month of booking."""

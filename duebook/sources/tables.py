@@ -52,7 +52,8 @@ class SourceTable:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table as a stream of its present and future files."""
-        reader = spark.readStream.schema(self.schema)
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(data_dir)

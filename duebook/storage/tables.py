@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from duebook.storage import files
 
+_log = logging.getLogger(__name__)
+
 # Spark adds this file to a folder once the whole write has been committed.
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -27,6 +30,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at `path` with `rows`."""
+    _log.info("writing %s", path)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -38,6 +42,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `rows` fall into, once all are written, and touch no other."""
+    _log.info("writing partitions of %s", path)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -59,7 +64,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def store_once(rows: DataFrame, path: str) -> DataFrame:
     """Like `store`, but a table that an earlier run has completed is kept as it is."""
-    if not is_complete(rows.sparkSession, path):
+    if is_complete(rows.sparkSession, path):
+        _log.info("keeping %s from an earlier run", path)
+    else:
         write_table(rows, path)
     return read_table(rows.sparkSession, path, rows.schema)
 

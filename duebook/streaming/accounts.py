@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import previous_month_end
 from duebook.functions.terms import is_paid_off
+from duebook.operators import summaries
 from duebook.period import MINOR_DELAY_DAYS, end_of_month_before
 from duebook.sources import ACTIVITY_LOG
 from duebook.storage import files
@@ -14,17 +15,7 @@ from duebook.storage.batches import BATCH, AppendTable, KeyedTable
 from duebook.storage.scratch import output_folder
 from duebook.storage.tables import report_dates
 from duebook.streaming.dedup import append_unseen
-from duebook.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
-
-# An account's state. Of two snapshots the greater one, column by column in this order, is newer.
-_STATE = (
-    "report_date",
-    "last_status_update",
-    "paidperiod",
-    "days_deficit",
-    "status",
-    "new_active_status",
-)
+from duebook.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def stream_latest_snapshot(
@@ -32,14 +23,14 @@ def stream_latest_snapshot(
 ) -> DataFrame:
     """Keep each contract's latest account state; an old snapshot that arrives late is ignored."""
     folder = output_folder(spark, output_dir, "live_accounts")
-    latest = (
-        ACTIVITY_LOG.read_stream(spark, data_dir, pace.files_per_batch)
-        .groupBy("contract_number")
-        .agg(F.max(F.struct(*_STATE)).alias("state"))
-        .select("contract_number", "state.*")
-    )
-    accounts = KeyedTable(spark, files.join(folder, "accounts"), latest.schema, ["contract_number"])
-    run_aggregation(latest, accounts.upsert, folder, pace)
+    feed = ACTIVITY_LOG.read_stream(spark, data_dir, pace.files_per_batch)
+    states = feed.select("contract_number", *summaries.ACCOUNT_STATE)
+    accounts = KeyedTable(spark, files.join(folder, "accounts"), states.schema, ["contract_number"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        accounts.merge(summaries.latest_states(batch), batch_id, summaries.latest_states)
+
+    run_stream(states, update, folder, pace)
     return accounts.read()
 
 

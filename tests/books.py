@@ -106,7 +106,10 @@ def write_book(folder: Path | str, **tables: Iterable[Row]) -> str:
             rows = list(tables.get(name, ()))
             columns = {field: _column(rows, field, kind) for field, kind in table.columns.items()}
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.table(columns), path / f"{len(list(path.iterdir()))}.parquet")
+            file = path / f"{len(list(path.iterdir()))}.parquet"
+            # Spark passes over this name, so a running stream never sees half a file.
+            pq.write_table(pa.table(columns), path / "_unfinished")
+            (path / "_unfinished").rename(file)
     return str(folder)
 
 

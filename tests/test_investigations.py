@@ -80,8 +80,8 @@ def test_hidden_contract_numbers_are_mostly_recovered(spark, sample_dir, tmp_pat
 
 
 def test_each_kind_of_evidence_and_a_tie(spark, tmp_path):
-    # Contracts 1230 and 1232 are both credited with 100 unpaid in February, 4560 with 70 in March.
-    credits = ((1230, FEBRUARY, 100), (1232, FEBRUARY, 100), (4560, MARCH, 70))
+    # Each contract is credited with an instalment that it never paid: in this month, at this price.
+    credits = ((1230, FEBRUARY, 100), (1232, FEBRUARY, 100), (4560, MARCH, 70), (7890, MARCH, 80))
     log = [
         snapshot(number, month, paidperiod=1 + (month >= credited_in), monthly_payment=price)
         for number, credited_in, price in credits
@@ -90,13 +90,14 @@ def test_each_kind_of_evidence_and_a_tie(spark, tmp_path):
     data_dir = write_book(
         tmp_path,
         activity_log=[*log, snapshot(9999, MARCH, paidperiod=1)],
-        contract_base=[entry(1230), entry(1232), entry(4560), entry(4560)],
+        contract_base=[entry(1230), entry(1232), entry(4560), entry(4560), entry(7890)],
         daily_transactions=[
             payment(9999, "2025-03-01", 1, created_date=None),
             payment(4650, "2025-03-01", 2),
             payment(4650, "2025-03-01", 3, created_date="2024-01-01"),
             payment(1231, "2025-03-01", 4),
-            *[payment(None, "2025-03-01", 70)] * 2,
+            payment(None, "2025-03-01", 70),
+            *[payment(None, "2025-03-01", 80)] * 2,
             payment(None, "2025-02-01", 100),
             payment(None, "2025-02-01", None, payment_date=None),
         ],
@@ -104,12 +105,14 @@ def test_each_kind_of_evidence_and_a_tie(spark, tmp_path):
 
     strays = audits.unmatched_payment_attribution(spark, data_dir)
 
-    assert bag(strays.select("amount", "suggested_contract", "evidence", "candidates")) == {
-        (1, 9999, "logged_contract", 1): 1,
-        (2, 4560, "mistyped_number", 1): 1,
-        (3, None, None, 0): 1,
-        (4, None, "mistyped_number", 2): 1,
-        (70, 4560, "missing_cash", 1): 2,
-        (100, None, "missing_cash", 2): 1,
-        (None, None, None, 0): 1,
+    findings = strays.select("amount", "suggested_contract", "evidence", "candidates", "rivals")
+    assert bag(findings) == {
+        (1, 9999, "logged_contract", 1, 0): 1,
+        (2, 4560, "mistyped_number", 1, 0): 1,
+        (3, None, None, 0, 0): 1,
+        (4, None, "mistyped_number", 2, 0): 1,
+        (70, 4560, "missing_cash", 1, 0): 1,
+        (80, None, "missing_cash", 1, 1): 2,
+        (100, None, "missing_cash", 2, 0): 1,
+        (None, None, None, 0, 0): 1,
     }

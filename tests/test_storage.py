@@ -1,14 +1,17 @@
-"""Tables fed in batches, and where working files go."""
+"""Tables fed in batches or month by month, and where working files go."""
 
 from random import Random
 from unittest.mock import Mock
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.storage.batches import AppendTable, KeyedTable
 from duebook.storage.scratch import scratch_folder
+from duebook.storage.tables import store_months
+from tests.books import MARCH
 from tests.compare import bag
 
 SCHEMA = StructType().add("name", "string").add("value", "long")
@@ -44,6 +47,18 @@ def test_appending_a_batch_again_replaces_it(spark, tmp_path):
     assert bag(table.read()) == {("a", 5, 0): 1, ("a", 5, 1): 1}
 
 
+def test_a_month_keeps_its_rows_when_writing_it_again_fails(spark, tmp_path):
+    rows = spark.range(8, numPartitions=4).withColumn("report_date", F.lit(MARCH))
+    store_months(rows, str(tmp_path), [MARCH])
+    failing = rows.withColumn("id", F.expr("if(id = 7, raise_error('lost task'), -id)"))
+
+    with pytest.raises(Exception, match="lost task"):
+        store_months(failing, str(tmp_path), [MARCH])
+
+    assert bag(spark.read.parquet(str(tmp_path))) == bag(rows)
+    assert bag(store_months(rows.limit(1), str(tmp_path), [MARCH])).total() == 1
+
+
 def session_on(master, checkpoint_dir=None):
     session = Mock()
     session.conf.get.return_value = checkpoint_dir

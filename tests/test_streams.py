@@ -1,9 +1,13 @@
 """Streams give the batch result whatever the order, the batches and the stops."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from duebook.catalog import QUERIES
-from duebook.streaming import Pace, accounts, repayments
+from duebook.streaming import Pace, accounts, intake, repayments
 from tests.books import FEBRUARY, MARCH, payment, read_book, snapshot, write_book
 from tests.compare import assert_matches_sql, bag
 from tests.stops import count_writes, stopped_at_write
@@ -54,3 +58,38 @@ def test_an_alert_waits_for_the_earlier_month(spark, tmp_path):
     late, sound = snapshot(1, MARCH, days_deficit=-6), snapshot(1, FEBRUARY, days_deficit=-5)
     assert alerts_after(late) == {}
     assert alerts_after(sound, late) == {(1, MARCH, FEBRUARY): 1}
+
+
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, tmp_path):
+    data_dir = write_book(tmp_path / "in", daily_transactions=[payment(1, "2025-03-01")])
+    intake.stream_payment_dedup(spark, data_dir, str(tmp_path / "out"))
+    write_book(data_dir, daily_transactions=[payment(2, "2025-03-01")])
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(tmp_path / "in" / "daily_transactions.parquet" / "1.parquet", (a_year_ago, a_year_ago))
+
+    totals = intake.stream_payment_dedup(spark, data_dir, str(tmp_path / "out"))
+
+    assert totals.first().payments == 2
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_book(tmp_path / "in", daily_transactions=[payment(1, "2025-03-01")])
+    pace = Pace(poll_seconds=1)
+
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "live_ledger" / "checkpoint" / "commits" / str(batch_id)).exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        totals = pool.submit(intake.stream_payment_dedup, spark, data_dir, str(tmp_path), pace)
+        try:
+            wait_for_batch(0)
+            write_book(data_dir, daily_transactions=[payment(2, "2025-03-01")])
+            wait_for_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+
+    assert totals.result().first().payments == 2
