@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from duebook.catalog import QUERIES, Query
@@ -43,7 +43,7 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
     if "months" in takes:
         option("--months", **day, nargs="+", help="the month ends to replace; by default all")
     if "through" in takes:
-        option("--through", **day, help="the last date to apply; by default all")
+        option("--through", **day, help="the last date to apply; by default the day before the run")
     if "model_dir" in takes:
         option("--model-dir", help="a saved model to use; by default a new one is trained")
     if "pace" in takes:
@@ -58,6 +58,9 @@ def _arguments(query: Query, options: argparse.Namespace) -> dict[str, Any]:
     if "period" in takes:
         month_end = end_of_month_before(options.run_date)
         arguments["period"] = ReportPeriod(month_end, options.grace_days)
+    if "through" in takes and options.through is None:
+        # A day or a month is applied once and for all, so it must be over.
+        arguments["through"] = options.run_date - timedelta(days=1)
     if "pace" in takes:
         arguments["pace"] = Pace(options.files_per_batch, options.poll_seconds)
     return arguments
@@ -65,12 +68,17 @@ def _arguments(query: Query, options: argparse.Namespace) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the named query, and save or show its result."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     query = QUERIES[options.query]
+    try:
+        arguments = _arguments(query, options)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("duebook").setLevel(logging.INFO)
     try:
-        result = query(build_session(), options.data, **_arguments(query, options))
+        result = query(build_session(), options.data, **arguments)
     except SourceError as error:
         raise SystemExit(f"{options.query}: {error}") from error
     if options.save:

@@ -28,9 +28,6 @@ from duebook.storage import files, tables
 from duebook.storage.batches import BATCH, AppendTable
 from duebook.storage.scratch import cached, materialise, output_folder
 
-# New payments are written in files of about this many rows.
-_ROWS_PER_FILE = 1_000_000
-
 
 def source_tables_load(
     spark: SparkSession,
@@ -140,8 +137,7 @@ def payment_file_merge(
     lines = payment_lines.parse(PAYMENT_FILES.read(spark, data_dir))
     offered = materialise(payment_lines.accepted(lines).select(*LEDGER_COLUMNS))
     same_months = reported_on(held, *tables.report_dates(offered))
-    partitions = offered.count() // _ROWS_PER_FILE + 1
-    merged.append(surplus_copies(offered, same_months, partitions), batch_id)
+    merged.append(surplus_copies(offered, same_months), batch_id)
 
     batch = F.col(BATCH)
     inserted = F.count_if(batch == batch_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.operators import grace, restatement
@@ -62,16 +62,16 @@ def _regraded(provisional: DataFrame, checks: DataFrame, period: ReportPeriod) -
     Checks dated before the window count on its first day; later and undated ones on its last.
     """
     days_in = F.least(F.datediff("payment_date", F.lit(period.month_end)), F.lit(period.grace_days))
-    dated = checks.withColumn("captured_on", F.greatest(days_in, F.lit(1)))
-    updates = (
-        dated.groupBy("contract_number")
-        .agg(F.sort_array(F.collect_set("captured_on")).alias("days"))
-        .select("contract_number", F.posexplode("days").alias("earlier_updates", "day"))
-        .select("contract_number", "day", (F.col("earlier_updates") + 1).alias("updates"))
+    captured_on = F.greatest(days_in, F.lit(1))
+    updates = materialise(
+        checks.select("contract_number", captured_on.alias("day"))
+        .distinct()
+        .withColumn("updates", F.rank().over(Window.partitionBy("contract_number").orderBy("day")))
     )
-    known = dated.join(updates, "contract_number").where(F.col("captured_on") <= F.col("day"))
+    due_for_update = provisional.drop("updates").join(updates, "contract_number")
+    known = checks.withColumn("day", F.explode(F.sequence(captured_on, F.lit(period.grace_days))))
     return (
-        grace.credit_grace_payments(provisional.drop("updates"), known)
+        grace.credit_grace_payments(due_for_update, known, on=["contract_number", "day"])
         .transform(grace.with_final_interval, period.grace_end)
         .transform(grace.with_final_status)
         .transform(grace.with_ownership)

@@ -15,6 +15,8 @@ SHARES = ("late_share", "minor_share", "paying_share", "split_share")
 SEGMENTS = 4
 # Fewer open months than this show no habit yet.
 FEWEST_MONTHS = 3
+# The first centres are drawn by position, so a fixed layout makes the segments repeatable.
+_PARTITIONS = 8
 
 Centre = tuple[float, ...]
 
@@ -50,8 +52,7 @@ def find_centres(contracts: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     distinct = contracts.groupBy(*SHARES).agg(F.count("*").alias("contracts"))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(distinct)
     k_means = KMeans(k=segments, weightCol="contracts", seed=seed, maxIter=100, tol=1e-3)
-    # The first centres are drawn by position, so a fixed order makes the result repeatable.
-    with cached(points.repartition(segments, *SHARES).sortWithinPartitions(*SHARES)) as ordered:
+    with cached(points.repartition(_PARTITIONS, *SHARES).sortWithinPartitions(*SHARES)) as ordered:
         if ordered.isEmpty():
             return []
         model = k_means.fit(ordered)

@@ -8,6 +8,6 @@ The ageing report is made in this order:
 4. `grace` credits the grace window and adds the final status and ownership.
 
 The other modules build on that report, on the buckets of `arrears` or on the `instalments`. Most
-operators are lazy. Those that need a result twice store it in the shared working folder as they
-are called.
+operators are lazy. A few run Spark jobs as they are called: to store a result that they need twice,
+or to see whether some group is large enough to need splitting.
 """

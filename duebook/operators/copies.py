@@ -1,7 +1,9 @@
-"""Comparing rows that have no id, where only the number of equal copies tells what is new."""
+"""Rows without an id, where equal copies all count and one row may have any number of them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,23 +11,40 @@ from pyspark.sql import functions as F
 PIECE_COPIES = 10_000
 
 
-def surplus_copies(
-    offered: DataFrame, held: DataFrame, partitions: int, piece_copies: int = PIECE_COPIES
-) -> DataFrame:
+def surplus_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
     """Each row as many times as `offered` has it more often than `held`; nulls count as equal.
 
     This is `exceptAll`, except that no single task has to produce all the copies of a row.
     """
-    columns, surplus = offered.columns, F.col("surplus")
-    copies_in_piece = F.least(surplus - F.col("restored"), F.lit(piece_copies))
+    surplus = (
+        offered.withColumn("_copies", F.lit(1))
+        .unionByName(held.select(*offered.columns, F.lit(-1).alias("_copies")))
+        .groupBy(*offered.columns)
+        .agg(F.sum("_copies").alias("_copies"))
+    )
+    return _restore(surplus.where(F.col("_copies") > 0), offered.columns)
+
+
+def join_copies(rows: DataFrame, repeated: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join in which no single task has to produce a huge group of copies.
+
+    `repeated` is looked through at once. Only if it holds such a group are its copies joined as
+    counts and restored afterwards, which costs one more shuffle.
+    """
+    counted = repeated.groupBy(*repeated.columns).agg(F.count("*").alias("_copies"))
+    if counted.where(F.col("_copies") > PIECE_COPIES).isEmpty():
+        return rows.join(repeated, list(on), how)
+    return _restore(rows.join(counted, list(on), how).fillna(1, ["_copies"]), on)
+
+
+def _restore(counted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Repeat each row `_copies` times, with its pieces spread among the other rows."""
+    copies = F.col("_copies")
+    piece_starts = F.sequence(F.lit(0), copies - 1, F.lit(PIECE_COPIES))
+    in_piece = F.least(copies - F.col("_piece"), F.lit(PIECE_COPIES))
     return (
-        offered.withColumn("surplus", F.lit(1))
-        .unionByName(held.select(*columns, F.lit(-1).alias("surplus")))
-        .groupBy(*columns)
-        .agg(F.sum(surplus).alias("surplus"))
-        .where(surplus > 0)
-        .withColumn("restored", F.explode(F.sequence(F.lit(0), surplus - 1, F.lit(piece_copies))))
-        .repartition(partitions, *columns, "restored")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies_in_piece)))
-        .select(*columns)
+        counted.withColumn("_piece", F.explode(piece_starts))
+        .repartition(*spread_by, "_piece")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_piece)))
+        .drop("_copies", "_piece", "_copy")
     )

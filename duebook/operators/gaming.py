@@ -21,8 +21,11 @@ from duebook.storage.scratch import materialise
 
 PATTERNS = ("token", "month_end", "refunded")
 _MONTH_COUNTS = ("paying_months", *(f"{pattern}_months" for pattern in PATTERNS))
+_SCORES = {pattern: f"{pattern}_score" for pattern in PATTERNS}
+
 # A single payment below this percentage of an instalment is a token.
 TOKEN_PERCENT = 50
+# The days before the close in which a first payment counts as a rush.
 LAST_DAYS = 3
 # An agent is flagged for a pattern that scores this much and shows on this many contracts.
 FLAG_SCORE = 3.0
@@ -83,28 +86,31 @@ def with_scores(agents: DataFrame) -> DataFrame:
     Scores are therefore scaled down by the spread among the middle half of all agents.
     """
     agents = materialise(agents)
-    scores = [f"{pattern}_score" for pattern in PATTERNS]
     totals = {months: F.sum(months) for months in _MONTH_COUNTS}
-    unscaled = _with_overall(agents, totals).withColumns(
-        {score: _excess(f"{pattern}_months") for pattern, score in zip(PATTERNS, scores)}
-    )
-    spreads = {
-        score: F.greatest(F.percentile_approx(F.abs(score), 0.5) / _NORMAL_MEDIAN, F.lit(1.0))
-        for score in scores
-    }
-    stands_out = {
-        pattern: (F.col(score) >= FLAG_SCORE) & (F.col(f"{pattern}_contracts") >= FEWEST_CONTRACTS)
-        for pattern, score in zip(PATTERNS, scores)
-    }
-    reasons = F.concat_ws(", ", *(F.when(holds, pattern) for pattern, holds in stands_out.items()))
+    excesses = {score: _excess(f"{pattern}_months") for pattern, score in _SCORES.items()}
+    spreads = {score: _spread(score) for score in excesses}
+    scaled = {score: F.round(F.col(score) / F.col("overall")[score], 2) for score in excesses}
+    reasons = F.concat_ws(", ", *(F.when(_stands_out(pattern), pattern) for pattern in PATTERNS))
     return (
-        _with_overall(unscaled, spreads)
-        .withColumns({name: F.round(F.col(name) / F.col("overall")[name], 2) for name in scores})
+        _with_overall(agents, totals)
+        .withColumns(excesses)
+        .transform(_with_overall, spreads)
+        .withColumns(scaled)
         .withColumns({"flagged": reasons != "", "reasons": F.nullif(reasons, F.lit(""))})
         .drop("overall")
     )
 
 
+def _spread(score: str) -> Column:
+    """Aggregate: how many times wider than chance the scores scatter, but at least 1."""
+    return F.greatest(F.percentile_approx(F.abs(score), 0.5) / _NORMAL_MEDIAN, F.lit(1.0))
+
+
+def _stands_out(pattern: str) -> Column:
+    is_widespread = F.col(f"{pattern}_contracts") >= FEWEST_CONTRACTS
+    return is_widespread & (F.col(_SCORES[pattern]) >= FLAG_SCORE)
+
+
 def _with_overall(agents: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
     """Set `overall` to a struct of these aggregates over all agents."""
     figures = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))

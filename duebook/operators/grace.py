@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook import labels
 from duebook.functions.terms import grade_delay
+from duebook.operators.copies import join_copies
 from duebook.operators.monthly_rules import payment_delay
 from duebook.operators.snapshots import reported_on
 from duebook.period import MINOR_DELAY_DAYS, ReportPeriod
@@ -33,7 +34,7 @@ def strictly_carried_periods() -> Column:
 def with_checks(base: DataFrame, checks: DataFrame, on: Sequence[str] = _CONTRACT) -> DataFrame:
     """Repeat each base row for every grace check of its contract, or keep it once without any."""
     found = {"paidperiod": "checked_periods", "payment_date": "checked_date"}
-    return base.join(checks.withColumnsRenamed(found), list(on), "left")
+    return join_copies(base, checks.withColumnsRenamed(found), on, "left")
 
 
 def with_carry(checked: DataFrame, rule: Callable[[], Column] = carried_periods) -> DataFrame:
@@ -108,7 +109,7 @@ def with_account_status(
 ) -> DataFrame:
     """Repeat each row for every month-end snapshot of its contract, with that one's `status`."""
     statuses = reported_on(activity_log, period.month_end).select("contract_number", "status")
-    return rows.join(statuses, "contract_number")
+    return join_copies(rows, statuses, _CONTRACT, "inner")
 
 
 def with_ownership(carried: DataFrame) -> DataFrame:
@@ -139,6 +140,6 @@ def ageing_history(
         credit_grace_payments(history, checks, on=month)
         .transform(with_final_interval, F.date_add("report_date", grace_days))
         .transform(with_final_status)
-        .join(activity_log.select(*month, "status"), month)
+        .transform(join_copies, activity_log.select(*month, "status"), month, "inner")
         .transform(with_ownership)
     )

@@ -41,7 +41,8 @@ class SourceTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table with exactly its declared columns."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir)).selectExpr(*self.columns)
+        path = self._existing_path(spark, data_dir)
+        return spark.read.schema(self.schema).parquet(path).selectExpr(*self.columns)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows from anywhere else, such as a catalog or JDBC, in the declared columns and types."""
@@ -56,7 +57,7 @@ class SourceTable:
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = self.path(data_dir)
+        path = self._existing_path(spark, data_dir)
         if files.is_file(spark, path):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             path = files.join(data_dir, f"{{{self.name}}}.parquet")
@@ -78,6 +79,12 @@ class SourceTable:
             if found.get(column) != kind
         ]
 
+    def _existing_path(self, spark: SparkSession, data_dir: str) -> str:
+        path = self.path(data_dir)
+        if not files.exists(spark, path):
+            raise SourceError(f"{self.name} is missing: there is nothing at {path}")
+        return path
+
 
 # Month-end snapshots of every account.
 ACTIVITY_LOG = SourceTable(

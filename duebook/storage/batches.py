@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,15 @@ class KeyedTable:
     key: Sequence[str]
     generation_batches: int = GENERATION_BATCHES
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str, key: Sequence[str]) -> KeyedTable:
+        """The table that some job keeps at `path`, with the schema that it was stored in."""
+        table = cls(spark, path, StructType(), key)
+        if not (batches := table._generation()):
+            raise FileNotFoundError(f"there is no complete batch below {path}")
+        whole = spark.read.parquet(table._folder(batches[0], batches[0]))
+        return replace(table, schema=whole.schema)
+
     def last_batch(self) -> int | None:
         """The number of the latest batch that was applied, if any."""
         return max(self._generation(), default=None)
@@ -71,7 +80,7 @@ class KeyedTable:
             return tables.no_rows(self.spark, self.schema)
         whole, *changes = (self._folder(batches[0], batch_id) for batch_id in batches)
         rows = tables.read_table(self.spark, whole, self.schema)
-        return self._replace(rows, self._latest(changes)) if changes else rows
+        return self._apply_batches(rows, changes) if changes else rows
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Put `rows` in place of the rows of their keys, unless this batch was applied before."""
@@ -82,7 +91,7 @@ class KeyedTable:
         if 0 < len(batches) < self.generation_batches:
             tables.write_table(rows, self._folder(batches[0], batch_id))
         else:
-            whole = self._replace(self.read(), rows) if batches else rows
+            whole = self._without(self.read(), self._keys(rows)).union(rows) if batches else rows
             tables.write_table(whole, self._folder(batch_id, batch_id))
 
     def merge(
@@ -93,24 +102,22 @@ class KeyedTable:
             self.upsert(combine(rows), batch_id)
             return
         with cached(rows):
-            stored = join_null_safe(self.read(), rows.select(*self.key), self.key, "left_semi")
+            stored = join_null_safe(self.read(), self._keys(rows), self.key, "left_semi")
             self.upsert(combine(rows.unionByName(stored.selectExpr(*rows.columns))), batch_id)
 
-    def _replace(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(changes)
-
-    def _latest(self, folders: list[str]) -> DataFrame:
-        """For every key in these batches, its rows from the last one that names it."""
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(BATCH))
-        return (
-            self.spark.read.schema(_with_batch_column(self.schema))
-            .option("basePath", self.path)
-            .parquet(*folders)
-            .withColumn("_age", F.rank().over(newest_first))
-            .where(F.col("_age") == 1)
-            .selectExpr(*self.schema.names)
-        )
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.key).distinct()
+
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_null_safe(rows, keys, self.key, "left_anti")
+
+    def _apply_batches(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """Give every key that these batches name its rows from the last of them that does."""
+        reader = self.spark.read.schema(_with_batch_column(self.schema))
+        changes = reader.option("basePath", self.path).parquet(*folders)
+        newest = changes.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
+        current = join_null_safe(changes, newest, newest.columns, "left_semi")
+        return self._without(rows, newest).union(current.selectExpr(*self.schema.names))
 
     def _folder(self, generation: int, batch_id: int) -> str:
         return files.join(self.path, f"generation={generation}", f"{BATCH}={batch_id}")

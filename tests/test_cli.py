@@ -4,8 +4,9 @@ import pytest
 
 from duebook import cli
 from duebook.catalog import QUERIES
+from duebook.storage.batches import KeyedTable
 from tests.books import write_book
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, bag
 
 
 def test_a_month_is_closed_from_the_command_line(spark, odd_dir, tmp_path):
@@ -21,16 +22,37 @@ def test_the_run_date_and_the_days_of_grace_set_the_period(spark, odd_dir, capsy
     assert capsys.readouterr().out.count("2025-02-07|\n") == 20
 
 
+def test_days_of_grace_that_are_not_over_are_left_for_a_later_run(spark, odd_dir, tmp_path):
+    places = ["--data", odd_dir, "--output-dir", str(tmp_path)]
+    cli.main(["ageing_grace_upsert", "--run-date", "2025-04-03", *places])
+    (path,) = (tmp_path / "live_ageing").iterdir()
+    report = KeyedTable.existing(spark, str(path), ["contract_number"])
+    assert report.last_batch() == 2
+    assert set(bag(report.read().select("updates"))) == {(0,), (1,), (2,)}
+
+
 def test_missing_snapshots_end_the_run_with_a_message(spark, tmp_path):
     places = ["--data", write_book(tmp_path), "--output-dir", str(tmp_path)]
     with pytest.raises(SystemExit, match="month_close: activity_log has no snapshot"):
         cli.main(["month_close", "--run-date", "2025-04-20", *places])
 
 
-def test_a_monthly_query_needs_a_run_date(capsys):
+def test_a_missing_table_ends_the_run_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="monthly_arrears: activity_log is missing"):
+        cli.main(["monthly_arrears", "--data", str(tmp_path)])
+
+
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [
+        ([], "required: --run-date"),
+        (["--run-date", "2025-04-09", "--grace-days", "0"], "0 days of grace"),
+    ],
+)
+def test_a_monthly_query_needs_a_valid_period(capsys, options, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["ageing_spool", "--data", "anywhere"])
-    assert "required: --run-date" in capsys.readouterr().err
+        cli.main(["ageing_spool", "--data", "anywhere", *options])
+    assert complaint in capsys.readouterr().err
 
 
 def test_the_help_lists_every_query():

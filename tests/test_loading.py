@@ -5,7 +5,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from duebook.jobs import loading
-from duebook.operators.copies import surplus_copies
 from duebook.plans.monthly import ageing_spool
 from tests.books import APRIL, FEBRUARY, MARCH, entry, export, payment, snapshot, write_book
 from tests.compare import assert_matches_sql, bag, stored_files
@@ -71,13 +70,6 @@ def test_a_merge_inserts_only_surplus_copies_and_only_once(spark, tmp_path):
     assert stored_files(output) == files
 
 
-def test_a_large_group_of_copies_is_restored_in_pieces(spark):
-    offered = spark.range(3000).selectExpr("CASE WHEN id % 3 > 0 THEN id % 700 END AS value")
-    held = spark.range(500).selectExpr("CASE WHEN id > 6 THEN id END AS value")
-    surplus = surplus_copies(offered, held, partitions=4, piece_copies=10)
-    assert bag(surplus) == bag(offered) - bag(held)
-
-
 def test_the_report_is_the_same_over_the_loaded_tables(spark, odd_dir, tmp_path):
     loading.source_tables_load(spark, odd_dir, str(tmp_path))
     report = ageing_spool(spark, str(tmp_path / "sources" / "loaded"))

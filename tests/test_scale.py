@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from duebook.jobs.loading import source_tables_load
 from duebook.operators import cash_flow, ledger_audits
+from duebook.operators.copies import surplus_copies
 from duebook.plans import monthly, performance
 from duebook.sources import PAYMENT_FILES, payment_lines
+from tests.books import FEBRUARY, MARCH, check, entry, snapshot, write_book
+from tests.compare import bag
 
 # The JVM leaves a longer method to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -27,6 +30,13 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def largest_share(result):
+    """The share of the rows that the busiest task produces, where small tasks are not merged."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        tasks = [rows for _, rows in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(tasks) / sum(tasks)
+
+
 @pytest.fixture
 def explain(capsys):
     def text_of(result, mode="formatted"):
@@ -78,6 +88,35 @@ def test_a_huge_account_is_shared_among_the_tasks(spark, operator):
         "CAST(100 AS DECIMAL(12, 2)) AS amount",
         "'Repayment' AS payment_classification",
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        tasks = operator(ledger).groupBy(F.spark_partition_id()).count().collect()
-    assert max(task["count"] for task in tasks) < 60_000 / 4
+    assert largest_share(operator(ledger)) < 1 / 4
+
+
+def test_a_huge_surplus_of_one_row_is_shared_among_the_tasks(spark):
+    offered = spark.range(300_000).selectExpr("CASE WHEN id < 1000 THEN id % 700 END AS value")
+    held = spark.range(500).selectExpr("CASE WHEN id > 6 THEN id END AS value")
+
+    surplus = surplus_copies(offered, held)
+
+    expected = offered.exceptAll(held).groupBy("value").count()
+    assert bag(surplus.groupBy("value").count()) == bag(expected)
+    assert largest_share(surplus) < 1 / 3
+
+
+@pytest.mark.parametrize(("checks", "snapshots"), [(200_001, 2), (2, 200_001)])
+def test_a_contract_with_a_flood_of_repeats_is_shared_among_the_tasks(
+    spark, tmp_path, checks, snapshots
+):
+    log = [snapshot(contract, month) for contract in (1, 2) for month in (FEBRUARY, MARCH)]
+    data_dir = write_book(
+        tmp_path,
+        activity_log=log + [snapshot(1, MARCH)] * (snapshots - 1),
+        contract_base=[entry(1), entry(2)],
+        defaulters_check=[check(1, 3, "2025-04-02")] * checks,
+    )
+
+    report = monthly.ageing_spool(spark, data_dir)
+
+    assert len(report.columns) == 48
+    counts = report.groupBy("contract_number", "paidperiod_ii").count()
+    assert set(bag(counts)) == {(1, 3, checks * snapshots), (2, 2, 1)}
+    assert largest_share(report) < 1 / 3
