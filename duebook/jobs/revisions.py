@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators import grace, restatement
 from duebook.operators.base_table import base_table
+from duebook.operators.payments import condensed_book
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.sources import DEFAULTERS_CHECK, Book
 from duebook.storage import files
@@ -70,12 +71,8 @@ def _regraded(provisional: DataFrame, checks: DataFrame, period: ReportPeriod) -
     )
     due_for_update = provisional.drop("updates").join(updates, "contract_number")
     known = checks.withColumn("day", F.explode(F.sequence(captured_on, F.lit(period.grace_days))))
-    return (
-        grace.credit_grace_payments(due_for_update, known, on=["contract_number", "day"])
-        .transform(grace.with_final_interval, period.grace_end)
-        .transform(grace.with_final_status)
-        .transform(grace.with_ownership)
-    )
+    carried = grace.credit_grace_payments(due_for_update, known, on=["contract_number", "day"])
+    return grace.with_outcome(carried, period.grace_end)
 
 
 def late_payment_restatement(
@@ -90,7 +87,7 @@ def late_payment_restatement(
     again, and their rows are merged into it to give the table `restated`. The ledger is only read.
     """
     folder = output_folder(spark, output_dir, "restatement", str(period.month_end))
-    book = Book.read(spark, data_dir)
+    book = condensed_book(Book.read(spark, data_dir), period)
     as_booked = store(base_table(book, period), files.join(folder, "as_booked"))
     affected = materialise(restatement.affected_contracts(book.daily_transactions, period))
     corrected = restatement.restated_book(restatement.narrowed_book(book, affected))

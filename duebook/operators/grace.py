@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from duebook.operators.snapshots import reported_on
 from duebook.period import MINOR_DELAY_DAYS, ReportPeriod
 
 _CONTRACT = ("contract_number",)
+# What a check's columns are called beside those of the base table.
+_CHECK_COLUMNS = {"paidperiod": "checked_periods", "payment_date": "checked_date"}
 
 
 def carried_periods() -> Column:
@@ -33,8 +34,7 @@ def strictly_carried_periods() -> Column:
 
 def with_checks(base: DataFrame, checks: DataFrame, on: Sequence[str] = _CONTRACT) -> DataFrame:
     """Repeat each base row for every grace check of its contract, or keep it once without any."""
-    found = {"paidperiod": "checked_periods", "payment_date": "checked_date"}
-    return join_copies(base, checks.withColumnsRenamed(found), on, "left")
+    return join_copies(base, checks.withColumnsRenamed(_CHECK_COLUMNS), on, "left")
 
 
 def with_carry(checked: DataFrame, rule: Callable[[], Column] = carried_periods) -> DataFrame:
@@ -49,7 +49,7 @@ def credit_grace_payments(
     on: Sequence[str] = _CONTRACT,
 ) -> DataFrame:
     """Credit the payments captured in the grace window to the report month."""
-    return with_carry(with_checks(base, checks, on), rule).drop("checked_periods", "checked_date")
+    return with_carry(with_checks(base, checks, on), rule).drop(*_CHECK_COLUMNS.values())
 
 
 def _awaits_grace() -> Column:
@@ -57,7 +57,6 @@ def _awaits_grace() -> Column:
     return F.col("monthly_collection_status").isin(labels.UNPAID, labels.REVISED_ANNIVERSARY)
 
 
-@cache
 def _status_decided_at_close() -> Column:
     """The final status of a month that needs no grace payment; null for any other.
 
@@ -118,6 +117,20 @@ def with_ownership(carried: DataFrame) -> DataFrame:
     return carried.withColumn("own_status", F.when(owns, labels.OWNER).otherwise(labels.LEASING))
 
 
+def with_outcome(carried: DataFrame, grace_end: date) -> DataFrame:
+    """Add what follows from the periods paid by the end of grace: days late, status, ownership."""
+    return with_ownership(with_final_status(with_final_interval(carried, grace_end)))
+
+
+def outcomes(base: DataFrame, defaulters_check: DataFrame, period: ReportPeriod) -> DataFrame:
+    """The ageing report without its `status`, and with the repeats of its sources left out.
+
+    This is the cheaper input for anything that counts contracts rather than report rows.
+    """
+    checks = defaulters_check.distinct().withColumnsRenamed(_CHECK_COLUMNS)
+    return with_outcome(with_carry(base.join(checks, "contract_number", "left")), period.grace_end)
+
+
 def ageing_report(
     base: DataFrame, defaulters_check: DataFrame, activity_log: DataFrame, period: ReportPeriod
 ) -> DataFrame:

@@ -6,13 +6,18 @@ they meet another table, which shrinks that account on the map side.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook import labels
 from duebook.functions.money import known_total, total
 from duebook.functions.terms import is_repayment, payment_day
 from duebook.operators.register import incentive_leases
 from duebook.period import ReportPeriod
+from duebook.sources import Book
+from duebook.storage.scratch import materialise
 
 
 def repayments(transactions: DataFrame) -> DataFrame:
@@ -89,6 +94,25 @@ def roll_up(transactions: DataFrame, period: ReportPeriod) -> DataFrame:
     )
 
 
+def condensed_book(book: Book, period: ReportPeriod) -> Book:
+    """A book with the same rollup and a far shorter ledger, for assessing one month repeatedly.
+
+    Of the months before, the rollup uses only each contract's latest repayment. Those are found and
+    stored once, so that the ledger's history is not read again.
+    """
+    ledger = book.daily_transactions
+    is_past = F.col("report_date") <= period.previous_month_end
+    latest = materialise(
+        repayments(ledger.where(is_past))
+        .groupBy("contract_number", "created_date")
+        .agg(F.max("payment_date").alias("payment_date"))
+        .withColumn("payment_classification", F.lit(labels.REPAYMENT_CLASSES[0]))
+        .withColumn("report_date", F.lit(period.previous_month_end))
+    )
+    shorter = ledger.where(~is_past).unionByName(latest, allowMissingColumns=True)
+    return replace(book, daily_transactions=shorter)
+
+
 def of_incentive_leases(
     rollup: DataFrame, contract_base: DataFrame, period: ReportPeriod
 ) -> DataFrame:

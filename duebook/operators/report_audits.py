@@ -63,17 +63,10 @@ def carry_rule_differences(
 
     Both are worked out on the same row, because report rows have no key to pair them by.
     """
-
-    def graded(carried: DataFrame) -> DataFrame:
-        return (
-            carried.transform(grace.with_final_interval, period.grace_end)
-            .transform(grace.with_final_status)
-            .transform(grace.with_ownership)
-        )
-
     checked = grace.with_checks(base, defaulters_check)
     rows = grace.with_account_status(checked, activity_log, period)
-    strict = graded(grace.with_carry(rows, grace.strictly_carried_periods)).withColumnsRenamed(
+    strictly_carried = grace.with_carry(rows, grace.strictly_carried_periods)
+    strict = grace.with_outcome(strictly_carried, period.grace_end).withColumnsRenamed(
         {
             "paidperiod_ii": "staged_periods",
             "own_status": "staged_own_status",
@@ -82,7 +75,7 @@ def carry_rule_differences(
     )
     same_periods = F.col("paidperiod_ii").eqNullSafe(F.col("staged_periods"))
     return (
-        graded(grace.with_carry(strict))
+        grace.with_outcome(grace.with_carry(strict), period.grace_end)
         .groupBy(
             "own_status", "final_collection_status", "staged_own_status", "staged_final_status"
         )

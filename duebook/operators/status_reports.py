@@ -49,11 +49,7 @@ def reprieves_by_day(
     finds the day each contract is cleared on, and no report is made per length of window.
     """
     in_window = F.col("payment_date").between(period.grace_start, period.grace_end)
-    graded = (
-        grace.credit_grace_payments(base, defaulters_check.where(in_window))
-        .transform(grace.with_final_interval, period.grace_end)
-        .transform(grace.with_final_status)
-    )
+    graded = grace.outcomes(base, defaulters_check.where(in_window), period)
     cleared_on = F.when(grace.provisional_status() != labels.LATE_UNPAID, period.month_end).when(
         F.col("final_collection_status") != labels.LATE_UNPAID, F.col("payment_date_ii")
     )

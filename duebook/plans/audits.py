@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money
-from duebook.operators import attribution, gaming, ledger_audits, report_audits, restatement
+from duebook.operators import attribution, gaming, grace, ledger_audits, report_audits, restatement
 from duebook.operators.base_table import base_history, base_table
+from duebook.operators.payments import condensed_book
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
-from duebook.plans.monthly import ageing_spool
 from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS, DEFAULTERS_CHECK, Book
 from duebook.storage.scratch import materialise
 
@@ -37,7 +37,7 @@ def fan_out_audit(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Contracts that the report lists more than once, why, and the incentive counted twice."""
-    book = Book.read(spark, data_dir)
+    book = condensed_book(Book.read(spark, data_dir), period)
     checks = DEFAULTERS_CHECK.read(spark, data_dir)
     return report_audits.fan_out(base_table(book, period), book, checks, period)
 
@@ -53,8 +53,9 @@ def incentive_audit_sample(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """A repeatable sample of contracts from every final status; each month draws afresh."""
-    ageing = ageing_spool(spark, data_dir, period)
-    return report_audits.audit_sample(ageing, seed=period.month_end.toordinal())
+    base = base_table(Book.read(spark, data_dir), period)
+    graded = grace.outcomes(base, DEFAULTERS_CHECK.read(spark, data_dir), period)
+    return report_audits.audit_sample(graded, seed=period.month_end.toordinal())
 
 
 def grace_check_reconciliation(
@@ -96,7 +97,8 @@ def incentive_clawback(
     """What changes when the month's refunded repayments are taken out: incentive to claim back."""
     book = Book.read(spark, data_dir)
     refunds = materialise(ledger_audits.match_refunds(book.daily_transactions).dropna())
-    as_booked = restatement.narrowed_book(book, refunds.select("contract_number").distinct())
+    refunded = refunds.select("contract_number").distinct()
+    as_booked = restatement.narrowed_book(condensed_book(book, period), refunded)
     corrected = restatement.refunded_book(as_booked, refunds, period)
     changes = restatement.changes(base_table(as_booked, period), base_table(corrected, period))
     clawback = money(F.col("incentive_before") - F.col("incentive_after"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import agent_reports, status_reports
+from duebook.operators import agent_reports, grace, status_reports
 from duebook.operators.base_table import base_history, base_table
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.plans.monthly import ageing_spool
@@ -36,7 +36,7 @@ def agent_leaderboard(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Agents ranked by the share of their contracts that paid on time; ties share a rank."""
-    return agent_reports.leaderboard(ageing_spool(spark, data_dir, period))
+    return agent_reports.leaderboard(_outcomes(spark, data_dir, period))
 
 
 def agent_incentive_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def collection_worklist(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The twenty unpaid contracts that each agent should chase first, by the amount owed."""
-    return agent_reports.worklist(ageing_spool(spark, data_dir, period))
+    return agent_reports.worklist(_outcomes(spark, data_dir, period))
 
 
 def region_status_pivot(
@@ -70,9 +70,14 @@ def ownership_transfers(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """The contracts whose units passed to their customers in the month or its grace window."""
-    return status_reports.ownership_transfers(ageing_spool(spark, data_dir, period), period)
+    return status_reports.ownership_transfers(_outcomes(spark, data_dir, period), period)
 
 
 def collection_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How contracts moved between collection statuses from each monthly report to the next."""
     return status_reports.status_transitions(base_history(Book.read(spark, data_dir)))
+
+
+def _outcomes(spark: SparkSession, data_dir: str, period: ReportPeriod) -> DataFrame:
+    base = base_table(Book.read(spark, data_dir), period)
+    return grace.outcomes(base, DEFAULTERS_CHECK.read(spark, data_dir), period)

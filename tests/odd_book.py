@@ -93,7 +93,7 @@ def _snapshots(dice: Random, number: int, start: date) -> list[Row]:
             "last_status_update": datetime.combine(day, dice.choice(_TIMES)),
             "next_status_update": day + timedelta(dice.choice((-32, -31, -30, 5))),
             "days_deficit": dice.choice(_DEFICITS),
-            "lto_exit_date": start + timedelta(30 * term),
+            "lto_exit_date": start + timedelta(30 * dice.choice((1, term))),
             "report_date": day,
         }
         for day in dates

@@ -4,11 +4,29 @@ import pytest
 
 from duebook.catalog import QUERIES
 from duebook.statements import has_statement
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_rows
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement_on_odd_rows(spark, odd_dir, name):
+    assert sql_rows(name, odd_dir), "the odd book should give every query something to find"
     assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "outcomes"),
+    [
+        ("assessed_months", "rule_no", 10),
+        ("report_exclusions", "outcome", 8),
+        ("monthly_arrears", "bucket", 9),
+        ("instalment_settlement", "outcome", 5),
+        ("payment_allocation", "kind", 4),
+        ("grace_check_reconciliation", "finding", 4),
+        ("chronic_defaulters", "payer_class", 4),
+        ("refund_matching", "earlier_month", 3),
+    ],
+)
+def test_the_odd_book_brings_out_every_outcome(odd_dir, name, column, outcomes):
+    assert len({row[column] for row in sql_rows(name, odd_dir)}) == outcomes
