@@ -66,7 +66,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = materialise(edges)
     while not merges or not edges.isEmpty():
         ends = edges.select(F.explode(F.array("low", "high")).alias("child"), "low")
-        merge = materialise(ends.groupBy("child").agg(F.min("low").alias("parent")))
+        step = materialise(ends.groupBy("child").agg(F.min("low").alias("parent")))
+        # Following the neighbour to where it merges in turn nearly halves the passes.
+        merge = _relabel(step, "parent", step)
         merges.append(merge)
         edges = materialise(
             _relabel(_relabel(edges, "low", merge), "high", merge)
