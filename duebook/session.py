@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 # Settings worth having on any cluster. No result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -13,9 +20,7 @@ RECOMMENDED_SETTINGS = {
     # A pooled account is worth splitting even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep a row of state per contract, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One report alone fills the default cache of generated code, which is then compiled over again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -34,3 +39,19 @@ def build_session(
         .config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duebook.storage import files
 
@@ -53,15 +54,8 @@ class SourceTable:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table as a stream of its present and future files."""
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self._existing_path(spark, data_dir)
-        if files.is_file(spark, path):
-            # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-            path = files.join(data_dir, f"{{{self.name}}}.parquet")
-        return reader.parquet(path).selectExpr(*self.columns)
+        return stream_files(spark, path, self.schema, files_per_batch).selectExpr(*self.columns)
 
     def schema_problems(self, spark: SparkSession, data_dir: str) -> list[str]:
         """How the stored table departs from its declared schema; extra columns are allowed.
@@ -86,6 +80,21 @@ class SourceTable:
         return path
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet file at `path`, or the present and future ones below it, as a stream."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files.is_file(spark, path):
+        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(path)
+
+
 # Month-end snapshots of every account.
 ACTIVITY_LOG = SourceTable(
     "activity_log",

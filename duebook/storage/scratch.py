@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from itertools import count
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.session import temporary_settings
 from duebook.storage import files
 from duebook.storage.tables import store
 
+# Computes rows once and returns them as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
 _SETTING = "spark.checkpoint.dir"
+# Once a step is stored its shuffle files are of no use, but Spark would hold on to them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new folder that every executor can reach."""
-    return files.join(_shared_root(spark), f"duebook-{uuid4().hex}")
+    """The path of a new folder that every executor can reach, below one for the application."""
+    application = f"duebook-{spark.sparkContext.applicationId}"
+    return files.join(_shared_root(spark), application, uuid4().hex)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, *names: str) -> str:
@@ -30,6 +40,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function like `materialise`, whose tables are removed at the end of the block."""
+    folder, numbers = scratch_folder(spark), count()
+    try:
+        with temporary_settings(spark, _RELEASE_SHUFFLES):
+            yield lambda rows: store(rows, files.join(folder, str(next(numbers))))
+    finally:
+        file_system, location = files.resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions read them; lost blocks are recomputed."""
@@ -47,5 +69,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
-    return context.getCheckpointDir()
+    return Path(_single_machine_root().name).as_uri()
+
+
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder under a `local` master, and goes when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="duebook-", ignore_cleanup_errors=True)
