@@ -21,7 +21,7 @@ _MODULES = (
 )
 
 
-def _entry_points(module: ModuleType) -> dict[str, Query]:
+def entry_points(module: ModuleType) -> dict[str, Query]:
     """The module's own public functions whose parameters begin with `spark, data_dir`."""
     return {
         name: member
@@ -33,4 +33,4 @@ def _entry_points(module: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = {name: query for module in _MODULES for name, query in _entry_points(module).items()}
+QUERIES = {name: query for module in _MODULES for name, query in entry_points(module).items()}

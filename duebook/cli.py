@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from typing import Any
 
@@ -18,11 +18,11 @@ from duebook.streaming import Pace
 _SHOWN_ROWS = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query] = QUERIES) -> argparse.ArgumentParser:
     """One command per query, with just the options that the query takes."""
     parser = argparse.ArgumentParser(prog="duebook", description="Run a query or job by name.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_options(command, query)
@@ -66,11 +66,11 @@ def _arguments(query: Query, options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] = QUERIES) -> None:
     """Run the named query, and save or show its result."""
-    parser = build_parser()
+    parser = build_parser(queries)
     options = parser.parse_args(argv)
-    query = QUERIES[options.query]
+    query = queries[options.query]
     try:
         arguments = _arguments(query, options)
     except ValueError as error:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.terms import is_lost
-from duebook.storage.scratch import materialise
+from duebook.storage.scratch import Keep, materialise
 
 # The contracts of one client or unit are linked in this many slices before the slices are.
 _SLICES = 1024
@@ -57,20 +57,20 @@ def _links(holdings: DataFrame) -> DataFrame:
     )
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, keep: Keep = materialise) -> DataFrame:
     """Map each node, as `child`, to the `parent` that stands for its connected component.
 
-    `edges` has the columns `low` and `high`, with `low < high`.
+    `edges` has the columns `low` and `high`, with `low < high`. `keep` stores each pass.
     """
     merges = []
-    edges = materialise(edges)
+    edges = keep(edges)
     while not merges or not edges.isEmpty():
         ends = edges.select(F.explode(F.array("low", "high")).alias("child"), "low")
-        step = materialise(ends.groupBy("child").agg(F.min("low").alias("parent")))
+        step = keep(ends.groupBy("child").agg(F.min("low").alias("parent")))
         # Following the neighbour to where it merges in turn nearly halves the passes.
         merge = _relabel(step, "parent", step)
         merges.append(merge)
-        edges = materialise(
+        edges = keep(
             _relabel(_relabel(edges, "low", merge), "high", merge)
             .where(F.col("low") != F.col("high"))
             .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))

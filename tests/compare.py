@@ -9,7 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-from duebook.sources import PAYMENT_FILES, REPORT_SOURCES
 from duebook.statements import statement
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -36,11 +35,9 @@ def stored_files(folder: Path) -> set[Path]:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table in the data folder."""
     connection = duckdb.connect()
-    for table in (*REPORT_SOURCES, PAYMENT_FILES):
-        path = Path(table.path(data_dir))
-        if path.exists():
-            pattern = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(table.name)
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "**" / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(path.stem)
     return connection
 
 
