@@ -52,10 +52,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `capacity` tokens.
 
-    The columns are `doc_id`, `start`, `length`, `doc_tokens`, `sequence_id`, `offset` and
-    `token_ids`, as little-endian unsigned 32-bit numbers. Each pool of about `pool_tokens` leaves
-    less than one sequence of padding in all. Sequence ids are unique but not consecutive, and a
-    task that is run again gives the same ones.
+    The columns are `doc_id`, `start`, `length`, `doc_tokens`, `sequence_id`, `offset`, `token_ids`
+    as little-endian unsigned 32-bit numbers, and their checksum `ids_crc32`. Each pool of about
+    `pool_tokens` leaves less than one sequence of padding in all. Sequence ids are unique but not
+    consecutive, and a task that is run again gives the same ones.
 
     Every document ends with `end_id`, so a null or empty text is that one token. A long text is
     cut into as many pieces as it needs. Every row is packed, also if its id is null or repeats.
@@ -80,7 +80,8 @@ def pack_documents(
 
     # Sorted, so that the pools do not depend on the order in which a partition's rows arrive.
     rows = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    return rows.mapInArrow(pack_partition, from_arrow_schema(_PIECES))
+    pieces = rows.mapInArrow(pack_partition, from_arrow_schema(_PIECES))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def assemble_sequences(

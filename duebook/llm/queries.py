@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from duebook.llm.decontamination import find_contamination
 from duebook.llm.exact_dedup import DedupStream
+from duebook.llm.jaccard_join import near_duplicate_groups
 from duebook.llm.language_id import LanguageProfiles, identify_languages
 from duebook.llm.packing import SEQUENCE_TOKENS, pack_documents
+from duebook.llm.quality import score_quality
 from duebook.llm.secret_scan import KINDS, scan_secrets
-from duebook.llm.tables import BENCHMARK, DOCUMENTS, PAGES, is_held_out
+from duebook.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, is_held_out
 from duebook.llm.token_counts import count_tokens
+from duebook.llm.toxicity import ToxicityModel, score_toxicity
 from duebook.llm.url_filter import RULE_SCHEMA, judge_urls
 from duebook.storage.scratch import output_folder
 
+# Missing a toxic document costs more than losing an ordinary one, so that threshold is lower.
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+
 # The standing crawl policy: verdict, host and start of the path.
 URL_RULES = (
     ("allow", "com", "/"),
@@ -83,6 +90,24 @@ def exact_duplicates(
     return stream.catch_up().decisions().drop("locator")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, with models learned from the labels not held out."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    model = ToxicityModel.learn(docs, LABELS.read(spark, data_dir).where(~is_held_out()))
+    return _with_prediction(score_toxicity(docs, model), TOXIC_FROM)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a similarity of 0.8 on five-word shingles connects."""
+    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir)).drop("set_digest")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, with classifiers co-trained from the labels not held out."""
+    labels = LABELS.read(spark, data_dir).where(~is_held_out())
+    return _with_prediction(score_quality(DOCUMENTS.read(spark, data_dir), labels), GOOD_FROM)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, with profiles learned from those not held out."""
     docs = DOCUMENTS.read(spark, data_dir)
@@ -100,15 +125,15 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """List where each piece of each document lies in the training sequences."""
-    return packing_manifest(pack_documents(DOCUMENTS.read(spark, data_dir), tokenizer_path))
+    return pack_documents(DOCUMENTS.read(spark, data_dir), tokenizer_path).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
-def packing_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    others = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *others)
 
 
 def _count(values: Column) -> Column:

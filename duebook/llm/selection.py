@@ -38,6 +38,13 @@ def not_matching(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return _sift(rows, key, keys, "left_anti").union(_join(doubtful, key, keys, "left_anti"))
 
 
+def mark_matching(rows: DataFrame, key: Column, keys: DataFrame, mark: str) -> DataFrame:
+    """All rows, with a column `mark` for whether their `key` is among the distinct `keys`."""
+    doubtful = _join(possibly_matching(rows, key, keys), key, keys, "left")
+    marked = doubtful.withColumn(mark, doubtful[-1].isNotNull()).drop(doubtful.columns[-1])
+    return _sift(rows, key, keys, "left_anti").withColumn(mark, F.lit(False)).union(marked)
+
+
 def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
     """At most `most` of the rows, drawn by the hash of `key`, so that every run draws the same."""
     draw, total = F.xxhash64(key, F.lit("sample")), max(rows.count(), 1)

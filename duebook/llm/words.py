@@ -54,9 +54,8 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same on every machine."""
-        encoded = map(str.encode, self.vocabulary)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)[self.codes]
+        """The hash of each word of the texts."""
+        return hash_words(self.vocabulary)[self.codes]
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per word for each text."""
@@ -75,6 +74,11 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def hash_words(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word, the same on every machine."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+
+
 def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hashes of ordered pairs, from the hashes of their parts."""
     stirred = first * _GOLDEN
