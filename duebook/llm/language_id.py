@@ -103,7 +103,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 def drop_unidentified(
     docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that are given a language with at least `min_score`."""
+    """The rows of `docs`, unchanged, that are given a language with at least `min_score`.
+
+    If no language was learned, none can be missed: then all rows with a letter stay.
+    """
+    if not profiles.ngrams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = _guess(docs, profiles)
     return docs.where((guess.lang_pred != UNDETERMINED) & (guess.score >= min_score))
 

@@ -16,7 +16,7 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     clean += [(20, prose(random, 20_000), None), (None, prose(random, 9), "aa")]
     question = prose(random, 12)
     dropped = {
-        "language_id": [(30, None, "aa"), (31, "", "aa"), (32, "1 + 1", "aa"), (33, "язык", None)],
+        "language_id": [(30, None, "aa"), (31, "", "aa"), (32, "1+1", "aa"), (33, "язык", None)],
         "exact_dedup": [clean[0], (40, clean[1][1].replace(" ", "", 3), "bb")],
         "jaccard_join": [(50 + n, edited(random, clean[2][1], 2), "aa") for n in range(3)],
         "decontamination": [(60, f"{prose(random, 99)} {question.upper()}", "aa")],

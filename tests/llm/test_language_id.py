@@ -21,7 +21,9 @@ TRAINING["ab"] = TRAINING["aa"]
 def profile(text, size):
     letters = "".join(char.lower()[0] if char.isalpha() else " " for char in text or "")
     padded = [f" {word} " for word in letters.split()]
-    counts = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(
+        word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     del counts[" "]
     return sorted(counts, key=lambda ngram: (-counts[ngram], len(ngram), ngram))[:size]
 
@@ -45,17 +47,20 @@ def test_distances_equal_a_plain_calculation(spark, training):
             (sum(abs(known.index(g) - at) if g in known else 120 for at, g in enumerate(own)), lang)
             for lang, known in ranks.items()
         )
-        expected.append((doc_id, lang, 1 - distance / len(own) / 120) if own else (doc_id, "und", 0))
+        guess = (lang, 1 - distance / len(own) / 120) if own else ("und", 0.0)
+        expected.append((doc_id, *guess))
     assert_same_rows([tuple(row) for row in found.collect()], expected)
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, training):
-    texts = [prose(random, 3, "bb"), prose(random, 900, "cc"), None, "12 + 3", "совсем другой язык"]
+    texts = [prose(random, 3, "bb"), prose(random, 900, "cc"), None, "12 + 3", "другой язык"]
     docs = documents(spark, enumerate(texts))
 
     kept = drop_unidentified(docs, LanguageProfiles.learn(training))
+    unjudged = drop_unidentified(docs, LanguageProfiles.learn(docs))
 
     assert bag(kept) == bag(docs.where("doc_id < 2"))
+    assert bag(unjudged) == bag(docs.where("doc_id IN (0, 1, 4)"))
 
 
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):

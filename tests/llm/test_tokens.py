@@ -140,7 +140,7 @@ def test_sequences_from_many_pools_give_the_documents_back(spark):
             unpacked.update((piece.doc_id, *token) for token in placed)
 
     ended = [(row[0], [*ids, 1]) for row, ids in zip(ROWS, library_ids())]
-    assert unpacked == Counter((doc_id, *token) for doc_id, ids in ended for token in enumerate(ids))
+    assert unpacked == Counter((doc_id, *it) for doc_id, ids in ended for it in enumerate(ids))
 
 
 def test_packing_does_not_depend_on_the_order_of_the_rows(spark):
