@@ -13,13 +13,13 @@ from duebook.llm.exact_dedup import drop_exact_copies
 from duebook.llm.jaccard_join import drop_near_copies
 from duebook.llm.language_id import LanguageProfiles, drop_unidentified
 from duebook.llm.packing import pack_documents
-from duebook.llm.tables import BENCHMARK, DOCUMENTS, is_held_out
+from duebook.llm.tables import BENCHMARK, DOCUMENTS
 from duebook.storage.scratch import materialise, working_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or resemble none of the corpus's languages."""
-    return drop_unidentified(docs, LanguageProfiles.learn(docs.where(~is_held_out())))
+    return drop_unidentified(docs, LanguageProfiles.learn(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
