@@ -8,7 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from duebook.jobs import histories, loading, publishing, revisions
+from duebook.jobs import dashboards, histories, loading, publishing, revisions
 from duebook.plans import audits, cash, monthly, performance, predictions, risk
 from duebook.streaming import accounts, intake, repayments
 
@@ -16,7 +16,7 @@ Query = Callable[..., DataFrame]
 
 _MODULES = (
     *(monthly, performance, audits, risk, cash, predictions),
-    *(publishing, revisions, loading, histories),
+    *(publishing, revisions, loading, histories, dashboards),
     *(intake, repayments, accounts),
 )
 

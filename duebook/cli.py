@@ -32,7 +32,7 @@ def build_parser(queries: Mapping[str, Query] = QUERIES) -> argparse.ArgumentPar
 def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
     takes, option = inspect.signature(query).parameters, command.add_argument
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    option("--data", required=True, help="the folder that holds the source tables")
+    option("--data", required=True, help="the source tables: a folder, or catalog:<database>")
     option("--save", help="a new folder for the whole result; otherwise its first rows are shown")
     if "period" in takes or "run_date" in takes:
         option("--run-date", **day, required=True, help="any day of the month after the report's")
@@ -46,6 +46,10 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
         option("--through", **day, help="the last date to apply; by default the day before the run")
     if "model_dir" in takes:
         option("--model-dir", help="a saved model to use; by default a new one is trained")
+    if "database" in takes:
+        option("--database", required=True, help="the database of the catalog to publish in")
+    if "view" in takes:
+        option("--view", help="a name in the catalog under which to show the table's current rows")
     if "pace" in takes:
         option("--files-per-batch", type=int, help="the most input files in one batch")
         option("--poll-seconds", type=int, help="keep running, and look for new files this often")
@@ -59,7 +63,6 @@ def _arguments(query: Query, options: argparse.Namespace) -> dict[str, Any]:
         month_end = end_of_month_before(options.run_date)
         arguments["period"] = ReportPeriod(month_end, options.grace_days)
     if "through" in takes and options.through is None:
-        # A day or a month is applied once and for all, so it must be over.
         arguments["through"] = options.run_date - timedelta(days=1)
     if "pace" in takes:
         arguments["pace"] = Pace(options.files_per_batch, options.poll_seconds)

@@ -1,21 +1,16 @@
-"""Jobs that keep a table per contract current, reading only the months it does not hold yet."""
+"""Jobs that keep a table per contract current, reading only the months that are new or changed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from duebook.jobs.running_history import RunningHistory
 from duebook.operators import summaries
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.sources import ACTIVITY_LOG, DAILY_TRANSACTIONS
-from duebook.storage.batches import KeyedTable
 from duebook.storage.scratch import output_folder
-from duebook.storage.tables import report_dates
-
-Step = Callable[[DataFrame], DataFrame]
 
 
 def payment_summary_upsert(
@@ -24,19 +19,17 @@ def payment_summary_upsert(
     output_dir: str | None = None,
     period: ReportPeriod = DEFAULT_PERIOD,
     through: date | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Bring each contract's totals and payment dates in `payment_summary` up to date.
 
-    A month is applied once and for all, so name the last closed one in `through` while the ledger
-    is still taking bookings for the next.
+    A month that arrives out of order, is still taking bookings or is loaded again is picked up by
+    the next run. Months after `through` are left for a later one.
     """
-    return _catch_up(
-        DAILY_TRANSACTIONS.read(spark, data_dir),
-        output_folder(spark, output_dir, "payment_summary"),
-        summaries.monthly_payment_summaries,
-        summaries.combine_payment_summaries,
-        _runs(period, through),
-    )
+    path = output_folder(spark, output_dir, "payment_summary")
+    steps = (summaries.monthly_payment_summaries, summaries.combine_payment_summaries)
+    history = RunningHistory(spark, DAILY_TRANSACTIONS, data_dir, path, *steps, view)
+    return _catch_up(history, period, through)
 
 
 def contract_status_history(
@@ -45,42 +38,21 @@ def contract_status_history(
     output_dir: str | None = None,
     period: ReportPeriod = DEFAULT_PERIOD,
     through: date | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Merge new snapshots into `status_history`: each contract's statuses and when they held.
 
-    A changed status closes the contract's open version and starts another.
+    A changed status closes the contract's open version and starts another. A snapshot that arrives
+    late, of any month, splits or joins the versions around it.
     """
-    return _catch_up(
-        ACTIVITY_LOG.read(spark, data_dir),
-        output_folder(spark, output_dir, "status_history"),
-        summaries.monthly_status_versions,
-        summaries.combine_status_versions,
-        _runs(period, through),
-    )
-
-
-def _runs(period: ReportPeriod, through: date | None) -> list[date]:
-    """Where each run ends. Any backlog is stored first, so a later failure does not repeat it."""
-    end = through or date.max
-    return [min(period.previous_month_end, end), end]
+    path = output_folder(spark, output_dir, "status_history")
+    steps = (summaries.monthly_status_versions, summaries.combine_status_versions)
+    history = RunningHistory(spark, ACTIVITY_LOG, data_dir, path, *steps, view)
+    return _catch_up(history, period, through)
 
 
-def _catch_up(
-    source: DataFrame, path: str, summarise: Step, combine: Step, run_ends: Iterable[date]
-) -> DataFrame:
-    """Merge the months of `source` that the table lacks, and return the table.
-
-    A batch is numbered by its latest month, as in 20250331, so the table itself records how far it
-    has got and no month can be applied twice.
-    """
-    schema = combine(summarise(source)).schema
-    table = KeyedTable(source.sparkSession, path, schema, key=["contract_number"])
-    if (applied := table.last_batch()) is not None:
-        source = source.where(F.col("report_date") > date.fromisoformat(str(applied)))
-    waiting = report_dates(source)
-    for run_end in run_ends:
-        if months := [month for month in waiting if month <= run_end]:
-            rows = source.where(F.col("report_date").between(months[0], months[-1]))
-            table.merge(summarise(rows), int(f"{months[-1]:%Y%m%d}"), combine)
-            waiting = waiting[len(months) :]
-    return table.read()
+def _catch_up(history: RunningHistory, period: ReportPeriod, through: date | None) -> DataFrame:
+    months = history.take_in(through or date.max)
+    # The settled months get a batch of their own, to start from when a recent one changes.
+    history.combined(months, period.previous_month_end)
+    return history.make_current(months)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from duebook.functions.joins import union_all
 from duebook.functions.money import total
-from duebook.operators import validation
+from duebook.operators import balances, validation
 from duebook.operators.copies import surplus_copies
 from duebook.operators.snapshots import reported_on
+from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.sources import (
+    ACTIVITY_LOG,
     DAILY_TRANSACTIONS,
     PAYMENT_FILES,
     REPORT_SOURCES,
@@ -23,7 +25,7 @@ from duebook.sources import (
     payment_lines,
 )
 from duebook.sources.payment_lines import LEDGER_COLUMNS
-from duebook.sources.tables import require_report_schemas
+from duebook.sources.schemas import require_report_schemas
 from duebook.storage import files, tables
 from duebook.storage.batches import BATCH, AppendTable
 from duebook.storage.scratch import cached, materialise, output_folder
@@ -123,16 +125,15 @@ def payment_file_merge(
     """Add the exported payments that the table `merged_payments` lacks, and count them by month.
 
     The table starts as a copy of the ledger. Payments have no id, so a row is inserted as often as
-    the exports hold it beyond the table. That also makes a restart safe: whatever a stopped run has
-    inserted counts as held. New rows go to new files, and no stored file is rewritten.
+    the exports hold it beyond the table. A run's rows count only once they are all written, so a
+    restart is safe. New rows go to new files, and no stored file is rewritten.
     """
     ledger = DAILY_TRANSACTIONS.read(spark, data_dir)
     path = output_folder(spark, output_dir, "merged_payments")
-    if not tables.is_complete(spark, path):
-        tables.write_table(ledger.withColumn(BATCH, F.lit(0)), path, ["report_date", BATCH])
     merged = AppendTable(spark, path, ledger.schema, ["report_date"])
-    held = merged.read()
-    batch_id = (held.agg(F.max(BATCH)).first()[0] or 0) + 1
+    if merged.last_batch() is None:
+        merged.append(ledger, 0)
+    held, batch_id = merged.read(), merged.last_batch() + 1
 
     lines = payment_lines.parse(PAYMENT_FILES.read(spark, data_dir))
     offered = materialise(payment_lines.accepted(lines).select(*LEDGER_COLUMNS))
@@ -153,3 +154,21 @@ def payment_file_merge(
             total("amount").alias("amount_after"),
         )
     )
+
+
+def open_month_standing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: ReportPeriod = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Who is catching up or slipping in the month after the report's, before it has a snapshot.
+
+    The exports are taken in by `payment_file_ingest`. Their payments count beside the ledger's as
+    they would after `payment_file_merge`, but the ledger is neither copied nor changed.
+    """
+    ledger = DAILY_TRANSACTIONS.read(spark, data_dir)
+    lines = payment_file_ingest(spark, data_dir, output_dir)
+    offered = lines.where(F.col("reject_reason").isNull()).select(*LEDGER_COLUMNS)
+    new = surplus_copies(offered, reported_on(ledger, *tables.report_dates(offered)))
+    return balances.open_month(ACTIVITY_LOG.read(spark, data_dir), ledger.unionByName(new), period)

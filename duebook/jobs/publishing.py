@@ -9,14 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import total
-from duebook.operators import cures, grace
+from duebook.jobs.running_history import RunningHistory
+from duebook.operators import grace, payments
 from duebook.operators.base_table import base_history, base_table
 from duebook.operators.snapshots import reported_on
-from duebook.period import DEFAULT_PERIOD, DEFAULT_RUN_DATE, GRACE_DAYS, ReportPeriod
+from duebook.period import DEFAULT_PERIOD, DEFAULT_RUN_DATE, ReportPeriod
+from duebook.plans.history import ageing_by_month
 from duebook.plans.monthly import ageing_spool
-from duebook.sources import ACTIVITY_LOG, DEFAULTERS_CHECK, Book, SourceError, spreadsheet
-from duebook.sources.tables import require_report_schemas
+from duebook.sources import (
+    ACTIVITY_LOG,
+    DAILY_TRANSACTIONS,
+    DEFAULTERS_CHECK,
+    Book,
+    SourceError,
+    spreadsheet,
+)
+from duebook.sources.schemas import require_report_schemas
 from duebook.storage import files
+from duebook.storage.named import database_of, replace_month
 from duebook.storage.scratch import output_folder
 from duebook.storage.tables import report_dates, store, store_months, store_once
 
@@ -29,16 +39,23 @@ def month_close(
 ) -> DataFrame:
     """Check the inputs, publish the month before `run_date` and return its control totals.
 
-    The month replaces its own partition of the table `ageing`. Nothing is written if a source has
-    the wrong shape or a snapshot is missing, since either would give a silently empty report.
+    The month replaces its own partition of the table `ageing`. Nothing is written if any file of a
+    source has the wrong shape or a snapshot is missing, since either would silently spoil the
+    report. Both places may be a `catalog:<database>`. Between two folders, each contract's latest
+    repayment is kept in `payment_history`, so that a close reads only new and changed months.
     """
     period = ReportPeriod.for_run_date(run_date)
-    require_report_schemas(spark, data_dir)
-    _require_snapshots(ACTIVITY_LOG.read(spark, data_dir), period)
-    report = ageing_spool(spark, data_dir, period).withColumn(
-        "report_date", F.lit(period.month_end)
-    )
-    published = store_months(report, output_folder(spark, output_dir, "ageing"), [period.month_end])
+    remembers = output_dir is not None and not database_of(data_dir) and not database_of(output_dir)
+    history = files.join(output_dir, "payment_history") if remembers else None
+    book = _checked_book(spark, data_dir, period, history)
+    checks = DEFAULTERS_CHECK.read(spark, data_dir)
+    report = grace.ageing_report(base_table(book, period), checks, book.activity_log, period)
+    if database := database_of(output_dir):
+        published = replace_month(report, f"{database}.ageing", period.month_end)
+    else:
+        dated = report.withColumn("report_date", F.lit(period.month_end))
+        path = output_folder(spark, output_dir, "ageing")
+        published = store_months(dated, path, [period.month_end])
     return published.groupBy("final_collection_status", "own_status", "report_date").agg(
         F.lit(period.previous_month_end).alias("previous_report_date"),
         F.lit(period.grace_end).alias("grace_end"),
@@ -49,6 +66,24 @@ def month_close(
     )
 
 
+def _checked_book(
+    spark: SparkSession, data_dir: str, period: ReportPeriod, history: str | None
+) -> Book:
+    """The book, if it is fit to close on; with what earlier closes left in the folder `history`."""
+    note = history and files.join(history, "_checked_folders.json")
+    trusted = set(files.read_note(spark, note, [])) if note else set()
+    sound = require_report_schemas(spark, data_dir, trusted)
+    book = Book.read(spark, data_dir)
+    _require_snapshots(book.activity_log, period)
+    if history is None:
+        return book
+    files.write_note(spark, note, sound)
+    steps = (payments.monthly_latest_repayments, payments.latest_repayments)
+    latest = RunningHistory(spark, DAILY_TRANSACTIONS, data_dir, history, *steps)
+    months = latest.take_in(period.month_end, keep_absent=False)
+    return payments.condensed_book(book, period, latest.combined(months, period.previous_month_end))
+
+
 def _require_snapshots(activity_log: DataFrame, period: ReportPeriod) -> None:
     needed = (period.previous_month_end, period.month_end)
     found = report_dates(reported_on(activity_log, *needed))
@@ -87,17 +122,16 @@ def ageing_backfill(
     data_dir: str,
     output_dir: str | None = None,
     months: Collection[date] | None = None,
+    period: ReportPeriod = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Rebuild the ageing report of every past month, or of `months`, in `ageing_history`.
 
-    Grace checks are captured for the latest month only, so here they are all worked out from the
-    ledger. A month's rows can therefore differ from those that were published when it closed.
+    `check_source` tells where a month's grace checks are from. They are `captured` for the latest
+    `period` and for the months in the archive, and worked out from the `ledger` for any other.
     """
-    book = Book.read(spark, data_dir)
-    checks = cures.ledger_checks(book.activity_log, book.daily_transactions, GRACE_DAYS)
-    base = base_history(book, months)
-    history = grace.ageing_history(base, checks, book.activity_log, GRACE_DAYS)
-    return _store_history(history, output_folder(spark, output_dir, "ageing_history"), book, months)
+    history = ageing_by_month(spark, data_dir, period, months)
+    path = output_folder(spark, output_dir, "ageing_history")
+    return _store_history(history, path, Book.read(spark, data_dir), months)
 
 
 def _store_history(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators import grace, restatement
@@ -17,7 +18,7 @@ from duebook.storage.batches import KeyedTable
 from duebook.storage.scratch import materialise, output_folder
 from duebook.storage.tables import store
 
-# The report at the month end is batch 0 of the live table, and each day of grace is the next.
+# The report at the month end, before any day of grace, is the live table's first batch.
 _PROVISIONAL = 0
 
 
@@ -27,24 +28,38 @@ def ageing_grace_upsert(
     output_dir: str | None = None,
     period: ReportPeriod = DEFAULT_PERIOD,
     through: date | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Publish a provisional report in `live_ageing`, then update it for each day of grace.
 
-    A run applies the days up to `through`, by default all, that no earlier run has applied. A day
-    rewrites only the contracts that were checked on it.
+    A run first corrects the contracts whose checks of days already applied have changed, such as by
+    a check that landed late. Then it applies the further days up to `through`, by default all. A
+    day rewrites only the contracts that were checked on it.
     """
     book, checks = Book.read(spark, data_dir), DEFAULTERS_CHECK.read(spark, data_dir)
     provisional = grace.ageing_report(
         base_table(book, period), checks.limit(0), book.activity_log, period
     ).withColumns({"provisional_status": F.col("final_collection_status"), "updates": F.lit(0)})
     path = output_folder(spark, output_dir, "live_ageing", period.folder_name)
-    report = KeyedTable(spark, path, provisional.schema, key=["contract_number"])
+    report = KeyedTable(spark, path, provisional.schema, ["contract_number"], view=view)
     report.upsert(provisional, _PROVISIONAL)
+    regraded = partial(_regraded, report.read(as_of=_PROVISIONAL), checks, period)
 
-    regraded = _regraded(report.read(as_of=_PROVISIONAL), checks, period)
-    for day in range(report.last_batch() + 1, period.grace_days + 1):
+    def day_note(batch_id: int) -> str:
+        return files.join(path, "_days", f"{batch_id}.json")
+
+    def apply(rows: DataFrame, day: int) -> None:
+        batch_id = report.last_batch() + 1
+        files.write_note(spark, day_note(batch_id), day)
+        report.upsert(rows, batch_id)
+
+    if applied := files.read_note(spark, day_note(report.last_batch()), 0):
+        outdated = materialise(_differing_contracts(report.read(), regraded(applied)))
+        if not outdated.isEmpty():
+            apply(regraded(applied, outdated), applied)
+    for day in range(applied + 1, period.grace_days + 1):
         if through is None or period.month_end + timedelta(day) <= through:
-            report.upsert(regraded.where(F.col("day") == day), day)
+            apply(regraded(day, checks.where(_captured_on(period) == day)), day)
     return report.read().select(
         "contract_number",
         "paidperiod_ii",
@@ -57,24 +72,44 @@ def ageing_grace_upsert(
     )
 
 
-def _regraded(provisional: DataFrame, checks: DataFrame, period: ReportPeriod) -> DataFrame:
-    """For each `day` of grace, the report rows of the contracts checked on it as they then stand.
-
-    Checks dated before the window count on its first day; later and undated ones on its last.
-    """
+def _captured_on(period: ReportPeriod) -> Column:
+    """A check's day of grace: the first if it is dated earlier, the last if later or undated."""
     days_in = F.least(F.datediff("payment_date", F.lit(period.month_end)), F.lit(period.grace_days))
-    captured_on = F.greatest(days_in, F.lit(1))
-    updates = materialise(
-        checks.select("contract_number", captured_on.alias("day"))
-        .distinct()
-        .withColumn("updates", F.rank().over(Window.partitionBy("contract_number").orderBy("day")))
-    )
-    due_for_update = provisional.drop("updates").join(updates, "contract_number")
-    known = checks.withColumn("day", F.explode(F.sequence(captured_on, F.lit(period.grace_days))))
-    carried = grace.credit_grace_payments(due_for_update, known, on=["contract_number", "day"])
+    return F.greatest(days_in, F.lit(1))
+
+
+def _regraded(
+    provisional: DataFrame,
+    checks: DataFrame,
+    period: ReportPeriod,
+    day: int,
+    contracts: DataFrame | None = None,
+) -> DataFrame:
+    """The report rows of some `contracts`, by default all, as they stand after a day of grace."""
+    if contracts is not None:
+        named = contracts.select("contract_number").distinct()
+        provisional = provisional.join(named, "contract_number", "left_semi")
+    known = checks.where(_captured_on(period) <= day)
+    days = F.count_distinct(_captured_on(period)).cast("int").alias("updates")
+    updates = known.groupBy("contract_number").agg(days)
+    counted = provisional.drop("updates").join(updates, "contract_number", "left")
+    carried = grace.credit_grace_payments(counted.fillna(0, ["updates"]), known)
     return grace.with_outcome(carried, period.grace_end)
 
 
+def _differing_contracts(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The contracts whose rows differ in what the checks decide, or in how often they occur."""
+    decided = ("contract_number", "paidperiod", "paidperiod_ii", "payment_date_ii", "updates")
+    return (
+        stored.select(*decided, F.lit(1).alias("surplus"))
+        .union(wanted.select(*decided, F.lit(-1)))
+        .groupBy(*decided)
+        .agg(F.sum("surplus").alias("surplus"))
+        .where("surplus != 0")
+        .select("contract_number")
+    )
+
+
 def late_payment_restatement(
     spark: SparkSession,
     data_dir: str,

@@ -3,9 +3,11 @@
 # Source labels: tenure, status, new_active_status and payment_classification.
 OUTRIGHT_PLAN = "Outright plan"
 PAID_OFF = "PAIDOFF"
+REPOSSESSED = "REPOSSESSED"
 ACTIVE = "Active"
 LOST = "Lost"
 REPAYMENT_CLASSES = ("Repayment", "Check")
+INITIAL_PAYMENT = "Initial Payment"
 REFUND = "Refund"
 VOUCHER = "Voucher"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from duebook.storage.scratch import materialise
 
+_log = logging.getLogger(__name__)
+
 Method = Callable[[], Estimator]
 
 # A light ridge penalty keeps a fit defined where features repeat or separate the outcomes.
@@ -23,6 +26,9 @@ _SETTINGS = {"featuresCol": "vector", "labelCol": "actual", "regParam": 1e-3}
 CHANCE: Method = partial(LogisticRegression, **_SETTINGS, family="binomial", tol=1e-3)
 AMOUNT: Method = partial(LinearRegression, **_SETTINGS, solver="normal")
 
+# What is predicted where there is nothing to learn from: even odds, or half an instalment.
+UNINFORMED = 0.5
+
 # Sums of doubles depend on their order in the last digits; rounding makes a rerun agree.
 _DECIMALS = 6
 
@@ -31,10 +37,8 @@ def train(cases: DataFrame, method: Method) -> PipelineModel:
     """Fit a model of `actual` to the `features` of the cases whose outcome is known."""
     names = cases.schema["features"].dataType.names
     known = cases.dropna(subset=["actual"]).select(F.col("actual").cast("double"), "features.*")
-    # One blank case of each outcome, as in Laplace's rule, gives even a new book a finite model.
-    prior = cases.sparkSession.range(2, numPartitions=1).selectExpr("id", *["0D"] * len(names))
     assembler = VectorAssembler(inputCols=names, outputCol="vector")
-    return Pipeline(stages=[assembler, method()]).fit(known.union(prior))
+    return Pipeline(stages=[assembler, method()]).fit(known)
 
 
 def score(cases: DataFrame, model: PipelineModel) -> DataFrame:
@@ -46,9 +50,17 @@ def score(cases: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def train_and_score(cases: DataFrame, method: Method, as_of: date, model_dir: str) -> DataFrame:
-    """Learn from the cases decided by `as_of`, save the model and score the cases of that date."""
+    """Learn from the cases decided by `as_of`, save the model and score the cases of that date.
+
+    A new book has no decided case. Then no model is saved, and every case gets `UNINFORMED`.
+    """
     reported = F.col("report_date")
     stored = materialise(cases.where(reported <= as_of))
-    model = train(stored.where(F.col("decided_on") <= as_of), method)
+    decided = stored.where((F.col("decided_on") <= as_of) & F.col("actual").isNotNull())
+    current = stored.where(reported == as_of)
+    if decided.isEmpty():
+        _log.warning("no outcome was known by %s, so no model is saved in %s", as_of, model_dir)
+        return current.withColumn("prediction", F.lit(UNINFORMED))
+    model = train(decided, method)
     model.write().overwrite().save(model_dir)
-    return score(stored.where(reported == as_of), model)
+    return score(current, model)

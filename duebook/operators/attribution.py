@@ -5,7 +5,10 @@ evidence for its owner, from the strongest down:
 
 - `logged_contract`: the number has snapshots, so it is right and the register is incomplete.
 - `mistyped_number`: the number is one slip of the hand from a contract with the same start date.
-- `missing_cash`: in that month a contract was credited with exactly this much more than it paid.
+- `credited_that_moment`: a contract was credited with more than it paid, and its status changed at
+  the very moment of this payment.
+- `credited_that_day`: it was credited with exactly this much more, and its status changed that day.
+- `missing_cash`: it was credited with exactly this much more, the next time after this payment.
 
 Candidates are counted per clue before they meet the payments, so the two are never paired up.
 """
@@ -18,7 +21,6 @@ from pyspark.sql import functions as F
 from duebook import labels
 from duebook.functions.money import money, or_zero, total
 from duebook.functions.terms import is_repayment, payment_day
-from duebook.operators.arrears import account_months
 from duebook.storage.scratch import materialise
 
 # The reasons for which a payment is stray.
@@ -29,6 +31,22 @@ POOLED_PERIODS = 5
 # An account is pooled if most of its months are flooded, and at least this many.
 POOLED_MONTHS = 3
 
+# A rough guide to how often each kind of evidence is right when it points to a single contract.
+RELIABILITY = {
+    "logged_contract": 0.99,
+    "mistyped_number": 0.95,
+    "credited_that_moment": 0.95,
+    "credited_that_day": 0.9,
+    "missing_cash": 0.7,
+}
+# What a payment and a contract's missing cash must have in common for each kind of evidence.
+_MATCHED_ON = {
+    "credited_that_moment": ["payment_date"],
+    "credited_that_day": ["day", "amount"],
+    "missing_cash": ["day_paid", "amount"],
+}
+# An instalment is taken to be paid within this many days before it is credited.
+_PAYING_DAYS = 60
 _PAYMENT = ("contract_number", "created_date", "payment_date", "amount", "report_date")
 
 
@@ -38,7 +56,8 @@ def attribute(
     """Every stray repayment with its `reason`, the best `evidence` and how many `candidates` fit.
 
     `suggested_contract` is given only where the evidence points to a single contract and no
-    `rivals`, other stray payments, explain the same missing cash as well or better.
+    `rivals`, other stray payments, explain the same missing cash as well. `confidence` is the
+    `RELIABILITY` of the evidence, shared among the explanations that fit equally well.
     """
     contract, reason = F.col("contract_number"), F.col("reason")
     paid = transactions.where(is_repayment()).select(*_PAYMENT)
@@ -50,39 +69,66 @@ def attribute(
         .join(numbers, ["contract_number", "start"], "left")
         .withColumn("reason", F.when(contract.isNull(), NO_CONTRACT).otherwise(reason))
         .where(reason.isNotNull())
-        .withColumn("month", _month_paid())
+        .withColumns({"day": payment_day(), "day_paid": _day_paid(), "rivals": F.lit(0)})
+        .withColumnRenamed("by_number", "clue")
     )
+    shortfalls = _shortfalls(gaps)
     # Money on a pooled account may well belong there, so it does not compete with lost payments.
     claims = F.when(reason == POOLED, F.col("all_claims")).otherwise(F.col("unpooled_claims"))
-    rivals = or_zero(F.when(F.col("by_number").isNull(), claims - 1))
-    clue = F.coalesce("by_number", "by_amount")
-    return strays.join(materialise(_shortfalls(gaps, strays)), ["month", "amount"], "left").select(
+    clue, rivals = F.col("clue"), F.col("rivals")
+    for evidence, key in _MATCHED_ON.items():
+        matches = materialise(_matches(strays.where(clue.isNull()), shortfalls, evidence, key))
+        shortfalls = shortfalls.join(matches, key, "left_anti")
+        found = {
+            "clue": F.coalesce(clue, "match"),
+            "rivals": F.when(clue.isNull(), or_zero(claims - 1)).otherwise(rivals),
+        }
+        strays = strays.join(matches, key, "left").withColumns(found).select(*strays.columns)
+
+    explanations = F.greatest(clue["candidates"], rivals + 1)
+    reliability = F.map_from_arrays(F.lit(list(RELIABILITY)), F.lit(list(RELIABILITY.values())))
+    return strays.select(
         *_PAYMENT,
         reason,
-        F.when((clue["candidates"] == 1) & (rivals == 0), clue["contract"]).alias(
-            "suggested_contract"
-        ),
+        F.when(explanations == 1, clue["contract"]).alias("suggested_contract"),
         clue["evidence"].alias("evidence"),
         or_zero(clue["candidates"]).alias("candidates"),
-        rivals.alias("rivals"),
+        rivals,
+        or_zero(reliability[clue["evidence"]] / explanations).alias("confidence"),
     )
 
 
-def _shortfalls(gaps: DataFrame, strays: DataFrame) -> DataFrame:
-    """Per month and amount, the contracts that lack it and the payments that could supply it."""
-    lacking = (
-        gaps.where(F.col("missing") > 0)
-        .groupBy(F.last_day("report_date").alias("month"), F.col("missing").alias("amount"))
-        .agg(_clue("missing_cash", F.min("contract_number"), F.count("*")).alias("by_amount"))
+def _shortfalls(gaps: DataFrame) -> DataFrame:
+    """The cash that went missing from each contract, once for every day that it may be from."""
+    day, reported = F.col("credited_at").cast("date"), F.col("report_date")
+    since = F.greatest(F.col("credited_before").cast("date"), F.date_sub(day, _PAYING_DAYS))
+    days = F.coalesce(
+        F.sequence(F.least(since, day), day), F.sequence(F.trunc(reported, "month"), reported)
     )
+    return gaps.where(F.col("missing") > 0).select(
+        F.struct("contract_number", reported).alias("shortfall"),
+        F.col("credited_at").alias("payment_date"),
+        day.alias("day"),
+        F.explode(days).alias("day_paid"),
+        F.col("missing").alias("amount"),
+    )
+
+
+def _matches(strays: DataFrame, shortfalls: DataFrame, evidence: str, key: list[str]) -> DataFrame:
+    """For each `key`, the contracts that lack such a payment and all payments that could be it."""
+    lacking = shortfalls.groupBy(*key).agg(
+        F.min("shortfall").alias("shortfall"), F.count_distinct("shortfall").alias("candidates")
+    )
+    claims = {"all_claims": F.count("*"), "unpooled_claims": F.count_if(F.col("reason") != POOLED)}
     return (
-        strays.where(F.col("by_number").isNull())
-        .groupBy("month", "amount")
-        .agg(
-            F.count("*").alias("all_claims"),
-            F.count_if(F.col("reason") != POOLED).alias("unpooled_claims"),
+        strays.groupBy(*key)
+        .agg(*(count.alias(name) for name, count in claims.items()))
+        .join(lacking, key)
+        .select(
+            *key,
+            *(F.sum(name).over(Window.partitionBy("shortfall")).alias(name) for name in claims),
+            _clue(evidence, F.col("shortfall.contract_number"), F.col("candidates")).alias("match"),
         )
-        .join(lacking, ["month", "amount"])
     )
 
 
@@ -94,44 +140,59 @@ def _clue(evidence: str, contract: Column, candidates: Column) -> Column:
     )
 
 
-def _month_paid() -> Column:
-    return F.last_day(F.coalesce(payment_day(), "report_date"))
+def _day_paid() -> Column:
+    return F.coalesce(payment_day(), "report_date")
 
 
 def _credit_gaps(activity_log: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The months in which cash newly went `missing` from an account, and those of `pooled` ones."""
+    """The months in which cash newly went `missing` from an account, and those of `pooled` ones.
+
+    Cash is counted up to the moment `credited_at` which the status last changed. What is paid after
+    that goes towards the next instalment, and would hide part of what is missing from this one.
+    """
+    month, price = ["contract_number", "report_date"], F.max("monthly_payment")
+    credits = materialise(
+        activity_log.groupBy(*month)
+        .agg(
+            price.alias("price"),
+            # The down payment covers the first period.
+            money((F.max("paidperiod") - 1) * price).alias("credited"),
+            F.max("last_status_update").alias("credited_at"),
+        )
+        .where((F.col("price") > 0) & F.col("credited").isNotNull())
+    )
     buys_service = is_repayment() | (F.col("payment_classification") == labels.VOUCHER)
+    after_credit = F.when(F.col("payment_date") > F.col("credited_at"), F.col("amount"))
     cash = (
         transactions.where(buys_service)
-        .groupBy("contract_number", _month_paid().alias("report_date"))
-        .agg(total("amount").alias("cash"))
-    )
-    credits = account_months(activity_log).select(
-        "contract_number",
-        "report_date",
-        F.col("monthly_payment").alias("price"),
-        # The down payment covers the first period.
-        money((F.col("paidperiod") - 1) * F.col("monthly_payment")).alias("credited"),
+        .withColumn("report_date", F.last_day(_day_paid()))
+        .join(credits, month, "left")
+        .groupBy(*month)
+        .agg(total("amount").alias("cash"), total(after_credit).alias("cash_after"))
     )
     account = Window.partitionBy("contract_number")
     by_month = account.orderBy("report_date")
-    short = F.col("short")
-    short_before = F.max(short).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    short, credited = F.col("short"), F.col("credited")
+    is_credited = credited > F.lag(credited, default=0).over(by_month)
+    credit = F.struct("credited_at", (short + or_zero("cash_after")).alias("short"))
+    before = F.last("credit", True).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
     surplus = F.lag(short, default=0).over(by_month) - short
     flooded_months = F.count_if("flooded").over(account)
     return (
-        credits.where((F.col("price") > 0) & F.col("credited").isNotNull())
-        .unionByName(cash.dropna(), allowMissingColumns=True)
-        .withColumn("short", F.col("credited") - or_zero(F.sum("cash").over(by_month)))
+        credits.join(cash.dropna(), month, "full")
+        .withColumn("short", credited - or_zero(F.sum("cash").over(by_month)))
         .where(short.isNotNull())
-        .withColumn("missing", money(short - F.greatest(short_before, F.lit(0))))
+        .withColumn("credit", F.when(is_credited, credit))
+        .withColumn("before", before)
+        .withColumn("missing", money(F.col("credit.short") - or_zero("before.short")))
+        .withColumn("credited_before", F.col("before.credited_at"))
         .withColumn("flooded", surplus >= POOLED_PERIODS * F.col("price"))
         .withColumn(
             "pooled",
             (flooded_months >= POOLED_MONTHS) & (flooded_months * 2 > F.count("*").over(account)),
         )
         .where(F.col("pooled") | (F.col("missing") > 0))
-        .select("contract_number", "report_date", "missing", "pooled")
+        .select(*month, "credited_at", "credited_before", "missing", "pooled")
     )
 
 

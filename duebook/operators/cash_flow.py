@@ -13,6 +13,7 @@ from duebook.operators.arrears import account_months
 from duebook.operators.register import with_registered
 from duebook.operators.running import SMALL_GROUP_ROWS, heavy_keys, with_preceding
 from duebook.period import GRACE_DAYS
+from duebook.storage.scratch import materialise
 
 # The lengths of the moving totals of daily collections, in days.
 MOVING_DAYS = (7, 30)
@@ -25,17 +26,25 @@ def statements(transactions: DataFrame, small_account_rows: int = SMALL_GROUP_RO
     """
     contract, moment = F.col("contract_number"), F.col("payment_date")
     dated = transactions.where(contract.isNotNull() & moment.isNotNull())
-    is_large = contract.isin(heavy_keys(dated, "contract_number", small_account_rows))
+    large_accounts = heavy_keys(dated, "contract_number", small_account_rows)
+    is_large = contract.isin(large_accounts)
     # Accounts known to be small need no totals before the shuffle, so a single one does for them.
-    small = dated.where(~is_large).repartition(contract)
-    return _entries(small, None).unionByName(_entries(dated.where(is_large), hour_number(moment)))
+    small = _with_running_total(_entries(dated.where(~is_large).repartition(contract)), None)
+    if not large_accounts:
+        return small
+    # Stored, because both the hours and what they carry forward are worked out from them.
+    large = materialise(_entries(dated.where(is_large)))
+    return small.unionByName(_with_running_total(large, hour_number(moment)))
 
 
-def _entries(transactions: DataFrame, block: Column | None) -> DataFrame:
-    contract, moment = F.col("contract_number"), F.col("payment_date")
-    entries = transactions.groupBy(contract, moment).agg(
+def _entries(transactions: DataFrame) -> DataFrame:
+    return transactions.groupBy("contract_number", "payment_date").agg(
         F.count("*").alias("transactions"), or_zero(F.sum(cents("amount"))).alias("cents")
     )
+
+
+def _with_running_total(entries: DataFrame, block: Column | None) -> DataFrame:
+    contract, moment = F.col("contract_number"), F.col("payment_date")
     return with_preceding(
         entries,
         per=["contract_number"],

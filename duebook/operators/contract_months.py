@@ -22,21 +22,32 @@ from duebook.sources import Book
 
 
 def for_month(book: Book, period: ReportPeriod) -> DataFrame:
-    """The records of one report month. All joins share one partitioning, by contract."""
-    opening = (
-        snapshots.reported_on(book.activity_log, period.previous_month_end)
-        .select("contract_number", snapshots.credited_periods().alias("previous_paidperiod"))
-        .distinct()
+    """The records of one report month. All joins share one partitioning, by contract.
+
+    The month-end snapshots are scanned for their terms and for their standings, which are different
+    columns. Every other input is scanned once.
+    """
+    closing = snapshots.reported_on(book.activity_log, period.month_end)
+    opening = _active_openings(snapshots.reported_on(book.activity_log, period.previous_month_end))
+    listed_from = F.col("listed_from")
+    opened_on = F.min(listed_from).over(Window.partitionBy("contract_number"))
+    leases = (
+        register.lease_entries(book.contract_base)
+        .where(listed_from <= period.month_end)
+        .withColumn("opened_on", opened_on)
+    )
+    rollup = payments.roll_up(book.daily_transactions, period).drop("created_date")
+    cash_counts = (F.col("contract_number") == F.col("paying_contract")) & (
+        F.col("opened_on") <= period.previous_month_end
     )
-    closing = snapshots.standings(snapshots.reported_on(book.activity_log, period.month_end))
-    rollup = payments.payment_rollup(book.daily_transactions, book.contract_base, period)
     return (
-        snapshots.active_contracts(book.activity_log, period)
-        .drop("created_day")
-        .join(register.contract_directory(book.contract_base, period), "contract_number")
+        snapshots.running_terms(closing)
+        .drop("report_date", "created_day")
+        .join(leases, "contract_number")
         .join(opening, "contract_number")
-        .join(closing.distinct(), "contract_number")
-        .join(rollup.drop("created_date"), "contract_number", "left")
+        .join(snapshots.standings(closing).distinct(), "contract_number")
+        .join(rollup.withColumnRenamed("contract_number", "paying_contract"), cash_counts, "left")
+        .drop("listed_from", "opened_on", "paying_contract")
         .transform(register.with_forgiveness, book.forgiven_contracts)
     )
 
@@ -47,10 +58,12 @@ def for_history(book: Book, months: Collection[date] | None = None) -> DataFrame
     if months is not None:
         closing = snapshots.reported_on(closing, *months)
         opening = snapshots.reported_on(opening, *map(end_of_month_before, months))
+    opening = opening.withColumnRenamed("report_date", "opening_date")
+    openings = _active_openings(opening, "opening_date")
     return (
         snapshots.running_terms(closing)
         .withColumn("opening_date", previous_month_end("report_date"))
-        .join(_active_openings(opening), ["contract_number", "opening_date"])
+        .join(openings, ["contract_number", "opening_date"])
         .join(snapshots.standings(closing).distinct(), ["contract_number", "report_date"])
         .join(register.lease_entries(book.contract_base), "contract_number")
         .where(F.col("listed_from") <= F.col("report_date"))
@@ -60,15 +73,15 @@ def for_history(book: Book, months: Collection[date] | None = None) -> DataFrame
     )
 
 
-def _active_openings(activity_log: DataFrame) -> DataFrame:
-    """Every distinct count of paid periods that a contract shows on a date when it is active."""
-    same_date = Window.partitionBy("contract_number", "opening_date")
+def _active_openings(activity_log: DataFrame, *per: str) -> DataFrame:
+    """Every distinct count of paid periods that a contract shows on a date when it is active.
+
+    `per` names the column of the date, if there are snapshots of several.
+    """
+    same_date = Window.partitionBy("contract_number", *per)
+    paid = snapshots.credited_periods().alias("previous_paidperiod")
     return (
-        activity_log.groupBy(
-            "contract_number",
-            F.col("report_date").alias("opening_date"),
-            snapshots.credited_periods().alias("previous_paidperiod"),
-        )
+        activity_log.groupBy("contract_number", *per, paid)
         .agg(F.bool_or(F.col("new_active_status") == labels.ACTIVE).alias("active"))
         .withColumn("active", F.bool_or("active").over(same_date))
         .where("active")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The copies of one row are restored in pieces of this size, so that many tasks share a huge group.
+# Copies are restored in pieces of about this many rows, so that many tasks share a huge group.
 PIECE_COPIES = 10_000
+# The different rows of one key travel in bundles of at most this many.
+BUNDLE_ROWS = 100
 
 
 def surplus_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
@@ -16,35 +19,62 @@ def surplus_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
 
     This is `exceptAll`, except that no single task has to produce all the copies of a row.
     """
-    surplus = (
+    copies = F.col("_copies")
+    piece_starts = F.sequence(F.lit(0), copies - 1, F.lit(PIECE_COPIES))
+    in_piece = F.least(copies - F.col("_piece"), F.lit(PIECE_COPIES))
+    return (
         offered.withColumn("_copies", F.lit(1))
         .unionByName(held.select(*offered.columns, F.lit(-1).alias("_copies")))
         .groupBy(*offered.columns)
         .agg(F.sum("_copies").alias("_copies"))
+        .where(copies > 0)
+        .withColumn("_piece", F.explode(piece_starts))
+        .repartition(*offered.columns, "_piece")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_piece)))
+        .drop("_copies", "_piece", "_copy")
     )
-    return _restore(surplus.where(F.col("_copies") > 0), offered.columns)
 
 
-def join_copies(rows: DataFrame, repeated: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which no single task has to produce a huge group of copies.
+def join_copies(rows: DataFrame, on: Sequence[str], *sides: tuple[DataFrame, str]) -> DataFrame:
+    """Join `rows` with each side, `inner` or `left`, without one task making all of a key's rows.
 
-    `repeated` is looked through at once. Only if it holds such a group are its copies joined as
-    counts and restored afterwards, which costs one more shuffle.
+    The sides multiply, so it is their product that counts. They are joined as bundles of counted
+    rows, the product is cut into pieces, and only after the pieces have been dealt out are they
+    unpacked. Nothing is looked at beforehand. The number of partitions is fixed, because Spark
+    would merge pieces that are small until they are unpacked.
     """
-    counted = repeated.groupBy(*repeated.columns).agg(F.count("*").alias("_copies"))
-    if counted.where(F.col("_copies") > PIECE_COPIES).isEmpty():
-        return rows.join(repeated, list(on), how)
-    return _restore(rows.join(counted, list(on), how).fillna(1, ["_copies"]), on)
+    names, packed = [f"_side_{number}" for number in range(len(sides))], rows
+    for name, (side, how) in zip(names, sides):
+        packed = packed.join(_bundles(side, on, name), list(on), how)
+    size = prod(F.coalesce(F.col(name).size, F.lit(1)) for name in names)
+    pieces, piece = F.col("_pieces"), F.col("_piece")
+    dealt = (
+        packed.withColumn("_pieces", F.ceil(size / PIECE_COPIES))
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
+    for name in names:
+        dealt = dealt.withColumn(name, F.explode_outer(F.col(name).rows))
+    copies = prod(F.coalesce(F.col(name)["_copies"], F.lit(1)) for name in names)
+    share = F.call_function("div", copies + piece, pieces).cast("int")
+    added = (f"{name}.{own}" for name, (side, _) in zip(names, sides) for own in _rest(side, on))
+    restored = dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), share)))
+    return restored.selectExpr(*rows.columns, *added)
 
 
-def _restore(counted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Repeat each row `_copies` times, with its pieces spread among the other rows."""
-    copies = F.col("_copies")
-    piece_starts = F.sequence(F.lit(0), copies - 1, F.lit(PIECE_COPIES))
-    in_piece = F.least(copies - F.col("_piece"), F.lit(PIECE_COPIES))
+def _bundles(side: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """For each key, its distinct `rows` with their copies, and the `size` that they add up to."""
+    place = F.row_number().over(Window.partitionBy(*on).orderBy(*_rest(side, on)))
+    rows = F.collect_list(F.struct(*_rest(side, on), "_copies")).alias("rows")
     return (
-        counted.withColumn("_piece", F.explode(piece_starts))
-        .repartition(*spread_by, "_piece")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_piece)))
-        .drop("_copies", "_piece", "_copy")
+        side.groupBy(*side.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_bundle", F.ceil(place / BUNDLE_ROWS))
+        .groupBy(*on, "_bundle")
+        .agg(F.struct(rows, F.sum("_copies").alias("size")).alias(name))
+        .drop("_bundle")
     )
+
+
+def _rest(side: DataFrame, on: Sequence[str]) -> list[str]:
+    return [column for column in side.columns if column not in on]

@@ -18,6 +18,16 @@ from duebook.period import MINOR_DELAY_DAYS, ReportPeriod
 _CONTRACT = ("contract_number",)
 # What a check's columns are called beside those of the base table.
 _CHECK_COLUMNS = {"paidperiod": "checked_periods", "payment_date": "checked_date"}
+# What the ageing report adds to the base table, in its published order.
+_ADDED = (
+    "paidperiod_ii",
+    "payment_date_ii",
+    "final_collection_interval",
+    "report_reference_date",
+    "final_collection_status",
+    "status",
+    "own_status",
+)
 
 
 def carried_periods() -> Column:
@@ -32,9 +42,17 @@ def strictly_carried_periods() -> Column:
     return F.when(paid > checked, paid).otherwise(checked)
 
 
-def with_checks(base: DataFrame, checks: DataFrame, on: Sequence[str] = _CONTRACT) -> DataFrame:
+def with_checks(base: DataFrame, checks: DataFrame) -> DataFrame:
     """Repeat each base row for every grace check of its contract, or keep it once without any."""
-    return join_copies(base, checks.withColumnsRenamed(_CHECK_COLUMNS), on, "left")
+    return join_copies(base, _CONTRACT, (checks.withColumnsRenamed(_CHECK_COLUMNS), "left"))
+
+
+def with_checks_and_status(
+    base: DataFrame, checks: DataFrame, snapshots: DataFrame, on: Sequence[str] = _CONTRACT
+) -> DataFrame:
+    """Like `with_checks`, and again for each of the contract's `snapshots`, with its `status`."""
+    checks = checks.withColumnsRenamed(_CHECK_COLUMNS)
+    return join_copies(base, on, (checks, "left"), (snapshots.select(*on, "status"), "inner"))
 
 
 def with_carry(checked: DataFrame, rule: Callable[[], Column] = carried_periods) -> DataFrame:
@@ -43,13 +61,10 @@ def with_carry(checked: DataFrame, rule: Callable[[], Column] = carried_periods)
 
 
 def credit_grace_payments(
-    base: DataFrame,
-    checks: DataFrame,
-    rule: Callable[[], Column] = carried_periods,
-    on: Sequence[str] = _CONTRACT,
+    base: DataFrame, checks: DataFrame, rule: Callable[[], Column] = carried_periods
 ) -> DataFrame:
     """Credit the payments captured in the grace window to the report month."""
-    return with_carry(with_checks(base, checks, on), rule).drop(*_CHECK_COLUMNS.values())
+    return with_carry(with_checks(base, checks), rule).drop(*_CHECK_COLUMNS.values())
 
 
 def _awaits_grace() -> Column:
@@ -108,7 +123,7 @@ def with_account_status(
 ) -> DataFrame:
     """Repeat each row for every month-end snapshot of its contract, with that one's `status`."""
     statuses = reported_on(activity_log, period.month_end).select("contract_number", "status")
-    return join_copies(rows, statuses, _CONTRACT, "inner")
+    return join_copies(rows, _CONTRACT, (statuses, "inner"))
 
 
 def with_ownership(carried: DataFrame) -> DataFrame:
@@ -117,7 +132,7 @@ def with_ownership(carried: DataFrame) -> DataFrame:
     return carried.withColumn("own_status", F.when(owns, labels.OWNER).otherwise(labels.LEASING))
 
 
-def with_outcome(carried: DataFrame, grace_end: date) -> DataFrame:
+def with_outcome(carried: DataFrame, grace_end: date | Column) -> DataFrame:
     """Add what follows from the periods paid by the end of grace: days late, status, ownership."""
     return with_ownership(with_final_status(with_final_interval(carried, grace_end)))
 
@@ -135,13 +150,9 @@ def ageing_report(
     base: DataFrame, defaulters_check: DataFrame, activity_log: DataFrame, period: ReportPeriod
 ) -> DataFrame:
     """The base table with its seven grace and ownership columns. Repeated rows are kept."""
-    return (
-        credit_grace_payments(base, defaulters_check)
-        .transform(with_final_interval, period.grace_end)
-        .transform(with_final_status)
-        .transform(with_account_status, activity_log, period)
-        .transform(with_ownership)
-    )
+    closing = reported_on(activity_log, period.month_end)
+    listed = with_checks_and_status(base, defaulters_check, closing)
+    return with_outcome(with_carry(listed), period.grace_end).selectExpr(*base.columns, *_ADDED)
 
 
 def ageing_history(
@@ -149,10 +160,6 @@ def ageing_history(
 ) -> DataFrame:
     """The ageing report of many months, from base rows and checks that carry their report date."""
     month = ["report_date", "contract_number"]
-    return (
-        credit_grace_payments(history, checks, on=month)
-        .transform(with_final_interval, F.date_add("report_date", grace_days))
-        .transform(with_final_status)
-        .transform(join_copies, activity_log.select(*month, "status"), month, "inner")
-        .transform(with_ownership)
-    )
+    listed = with_checks_and_status(history, checks, activity_log, month)
+    graded = with_outcome(with_carry(listed), F.date_add("report_date", grace_days))
+    return graded.selectExpr(*history.columns, *_ADDED)

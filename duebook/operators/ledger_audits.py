@@ -139,7 +139,7 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
     asked = refunds.select(*event).dropna()
     timeline = materialise(
         asked.withColumn("is_refund", F.lit(True))
-        .unionByName(_repayments_near(asked, transactions).withColumn("is_refund", F.lit(False)))
+        .union(_repayments_near(asked, transactions).select(*event, F.lit(False)))
         .distinct()
     )
     matches = (
@@ -162,6 +162,40 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
     )
 
 
+def refunded_repayments(transactions: DataFrame) -> DataFrame:
+    """The ledger rows that refunds cancel: one row for one refund, however many are alike.
+
+    In time order, a refund takes the latest recent repayment of its contract and size that is left.
+    That pairs them like brackets: a refund belongs to the repayment before it at the same depth.
+    """
+    moment, is_refund, per = F.col("payment_date"), F.col("is_refund"), ["contract_number", "size"]
+    refunds = materialise(
+        transactions.where(F.col("payment_classification") == labels.REFUND)
+        .withColumn("size", F.abs("amount"))
+        .dropna(subset=[*per, "payment_date"])
+    )
+    timeline = refunds.unionByName(_repayments_near(refunds, transactions)).withColumn(
+        "is_refund", F.col("payment_classification") == labels.REFUND
+    )
+    row = F.struct(moment, *transactions.drop("payment_date").columns)
+    nested = with_preceding(
+        materialise(timeline),
+        per=per,
+        order=[moment, is_refund, "report_date", row],
+        block=payment_day(),
+        sums={"left_before": F.when(is_refund, -1).otherwise(1)},
+    ).withColumn("depth", F.col("left_before") + (~is_refund).cast("int"))
+    paired = with_preceding(
+        materialise(nested),
+        per=[*per, "depth"],
+        order=[moment, is_refund],
+        block=payment_day(),
+        maxima={"paid": F.when(~is_refund, row)},
+    )
+    is_recent = moment <= F.col("paid.payment_date") + REFUND_REACH
+    return paired.where(is_refund & is_recent).select("paid.*").select(*transactions.columns)
+
+
 def _repayments_near(refunds: DataFrame, transactions: DataFrame) -> DataFrame:
     """The repayments of the right contract, size and week to be among the refunded."""
 
@@ -175,5 +209,5 @@ def _repayments_near(refunds: DataFrame, transactions: DataFrame) -> DataFrame:
         .withColumns({"size": F.col("amount"), "week": week(0)})
         # Stored, so that Spark can split this join where one account pays one amount very often.
         .join(materialise(wanted), wanted.columns, "left_semi")
-        .select(*refunds.columns)
+        .drop("week")
     )

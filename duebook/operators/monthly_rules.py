@@ -235,6 +235,11 @@ def classify(records: DataFrame) -> DataFrame:
     return _apply(_classifying_layers(), records)
 
 
+def with_payment_status(classified: DataFrame) -> DataFrame:
+    """Decide the payment status again, leaving what was due and when as it is."""
+    return _apply(_classifying_layers()[-1:], classified)
+
+
 def value(classified: DataFrame) -> DataFrame:
     """Add what the month's collections are worth, and its grade."""
     return _apply(_valuing_layers(), classified)

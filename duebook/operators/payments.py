@@ -94,22 +94,34 @@ def roll_up(transactions: DataFrame, period: ReportPeriod) -> DataFrame:
     )
 
 
-def condensed_book(book: Book, period: ReportPeriod) -> Book:
-    """A book with the same rollup and a far shorter ledger, for assessing one month repeatedly.
+def latest_repayments(payments: DataFrame, *per: str) -> DataFrame:
+    """The last `payment_date` for each contract and start date, and for any columns in `per`."""
+    latest = F.max("payment_date").alias("payment_date")
+    return payments.groupBy("contract_number", "created_date", *per).agg(latest)
 
-    Of the months before, the rollup uses only each contract's latest repayment. Those are found and
-    stored once, so that the ledger's history is not read again.
+
+def monthly_latest_repayments(transactions: DataFrame) -> DataFrame:
+    """The `latest_repayments` of each month of booking."""
+    return latest_repayments(repayments(transactions), "report_date")
+
+
+def condensed_book(book: Book, period: ReportPeriod, latest: DataFrame | None = None) -> Book:
+    """A book with the same rollup and a far shorter ledger.
+
+    Of the months before, the rollup uses only the `latest_repayments`. Unless they are given, they
+    are found and stored, so that the month can be assessed repeatedly without the ledger's history.
     """
     ledger = book.daily_transactions
     is_past = F.col("report_date") <= period.previous_month_end
-    latest = materialise(
-        repayments(ledger.where(is_past))
-        .groupBy("contract_number", "created_date")
-        .agg(F.max("payment_date").alias("payment_date"))
-        .withColumn("payment_classification", F.lit(labels.REPAYMENT_CLASSES[0]))
-        .withColumn("report_date", F.lit(period.previous_month_end))
+    if latest is None:
+        latest = materialise(latest_repayments(repayments(ledger.where(is_past))))
+    as_booked = latest.withColumns(
+        {
+            "payment_classification": F.lit(labels.REPAYMENT_CLASSES[0]),
+            "report_date": F.lit(period.previous_month_end),
+        }
     )
-    shorter = ledger.where(~is_past).unionByName(latest, allowMissingColumns=True)
+    shorter = ledger.where(~is_past).unionByName(as_booked, allowMissingColumns=True)
     return replace(book, daily_transactions=shorter)
 
 

@@ -63,8 +63,8 @@ def carry_rule_differences(
 
     Both are worked out on the same row, because report rows have no key to pair them by.
     """
-    checked = grace.with_checks(base, defaulters_check)
-    rows = grace.with_account_status(checked, activity_log, period)
+    closing = reported_on(activity_log, period.month_end)
+    rows = grace.with_checks_and_status(base, defaulters_check, closing)
     strictly_carried = grace.with_carry(rows, grace.strictly_carried_periods)
     strict = grace.with_outcome(strictly_carried, period.grace_end).withColumnsRenamed(
         {

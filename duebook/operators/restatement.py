@@ -7,8 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.joins import join_null_safe
 from duebook.functions.money import total
 from duebook.functions.terms import is_booked_late, payment_day
+from duebook.operators.copies import surplus_copies
 from duebook.operators.payments import repayments
 from duebook.period import ReportPeriod
 from duebook.sources import Book
@@ -42,22 +44,21 @@ def restated_book(book: Book) -> Book:
     return replace(book, daily_transactions=ledger)
 
 
-def refunded_book(book: Book, refunds: DataFrame, period: ReportPeriod) -> Book:
-    """The book without those repayments of the report month that `refunds` were matched to."""
-    reversed_payments = refunds.select(
-        "contract_number",
-        F.col("matched_at").alias("payment_date"),
-        F.abs("amount").alias("amount"),
-    )
+def refunded_book(book: Book, refunded: DataFrame, period: ReportPeriod) -> Book:
+    """The book with one copy less of a report month's ledger row for each in `refunded`."""
     ledger, in_month = book.daily_transactions, F.col("report_date") == period.month_end
-    kept = ledger.where(in_month).join(reversed_payments, reversed_payments.columns, "left_anti")
+    kept = surplus_copies(ledger.where(in_month), refunded)
     return replace(book, daily_transactions=ledger.where(~in_month).unionByName(kept))
 
 
-def changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The contracts of both base tables whose cash, incentive or status differs between them."""
+def changes(before: DataFrame, after: DataFrame, *per: str) -> DataFrame:
+    """The contracts of both base tables whose cash, incentive or status differs between them.
+
+    With columns in `per`, a contract's rows are compared for each of their values.
+    """
+    key = ["contract_number", *per]
     old, new = (
-        base.groupBy("contract_number").agg(
+        base.groupBy(*key).agg(
             F.struct(
                 total("total_charged_amount").alias("collected"),
                 total("total_incentive_collection").alias("incentive"),
@@ -68,7 +69,7 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     figures = (F.col(side)[name].alias(f"{name}_{side}") for name in _FIGURES for side in _SIDES)
     return (
-        old.join(new, "contract_number")
+        join_null_safe(old, new, key, "inner")
         .where(F.col("before") != F.col("after"))
-        .select("contract_number", *figures)
+        .select(*key, *figures)
     )

@@ -48,6 +48,7 @@ def monthly_payment_summaries(transactions: DataFrame) -> DataFrame:
         "first_payment_date",
         "last_payment_date",
         F.lit(None).cast("date").alias("previous_payment_date"),
+        "report_date",
     )
 
 
@@ -79,14 +80,15 @@ def combine_payment_summaries(summaries: DataFrame) -> DataFrame:
 def monthly_status_versions(activity_log: DataFrame) -> DataFrame:
     """A version for each contract and report date, from its most recently updated snapshot."""
     return (
-        activity_log.groupBy("contract_number", F.col("report_date").alias("valid_from"))
+        activity_log.groupBy("contract_number", "report_date")
         .agg(F.max(F.struct("last_status_update", "status", "new_active_status")).alias("latest"))
         .select(
             "contract_number",
-            "valid_from",
+            F.col("report_date").alias("valid_from"),
             "latest.status",
             "latest.new_active_status",
             F.lit(1).cast("long").alias("snapshots"),
+            "report_date",
         )
     )
 

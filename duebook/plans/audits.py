@@ -9,6 +9,7 @@ from duebook.functions.money import money
 from duebook.operators import attribution, gaming, grace, ledger_audits, report_audits, restatement
 from duebook.operators.base_table import base_history, base_table
 from duebook.operators.payments import condensed_book
+from duebook.operators.snapshots import reported_on
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS, DEFAULTERS_CHECK, Book
 from duebook.storage.scratch import materialise
@@ -94,15 +95,21 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def incentive_clawback(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
-    """What changes when the month's refunded repayments are taken out: incentive to claim back."""
+    """The incentive to claim back from each agent, by contract, for repayments that were refunded.
+
+    The month is assessed again with one repayment less for each refund. Contracts that then earn
+    as much as before, or more, are not listed.
+    """
     book = Book.read(spark, data_dir)
-    refunds = materialise(ledger_audits.match_refunds(book.daily_transactions).dropna())
-    refunded = refunds.select("contract_number").distinct()
-    as_booked = restatement.narrowed_book(condensed_book(book, period), refunded)
-    corrected = restatement.refunded_book(as_booked, refunds, period)
-    changes = restatement.changes(base_table(as_booked, period), base_table(corrected, period))
+    cancelled = ledger_audits.refunded_repayments(book.daily_transactions)
+    refunded = materialise(reported_on(cancelled, period.month_end))
+    contracts = refunded.select("contract_number").distinct()
+    as_booked = restatement.narrowed_book(condensed_book(book, period), contracts)
+    corrected = restatement.refunded_book(as_booked, refunded, period)
+    before, after = base_table(as_booked, period), base_table(corrected, period)
     clawback = money(F.col("incentive_before") - F.col("incentive_after"))
-    return changes.withColumn("clawback", clawback)
+    changes = restatement.changes(before, after, "current_agent_id")
+    return changes.withColumn("clawback", clawback).where(clawback > 0)
 
 
 def agent_gaming_detection(spark: SparkSession, data_dir: str) -> DataFrame:

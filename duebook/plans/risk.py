@@ -4,9 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import arrears, cohorts, linkage, portfolio, projections, sketches
+from duebook.operators import (
+    arrears,
+    balances,
+    cohorts,
+    linkage,
+    portfolio,
+    projections,
+    repossession,
+    sketches,
+)
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
-from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS, FORGIVEN_CONTRACTS
+from duebook.sources import (
+    ACTIVITY_LOG,
+    CONTRACT_BASE,
+    DAILY_TRANSACTIONS,
+    DEFAULTERS_CHECK,
+    FORGIVEN_CONTRACTS,
+    REPOSSESSIONS,
+    Book,
+)
+from duebook.storage.scratch import materialise
 
 
 def monthly_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +113,38 @@ def linked_contract_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_overdue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the typical and the extreme days overdue, per month and plan."""
     return sketches.overdue_percentiles(ACTIVITY_LOG.read(spark, data_dir))
+
+
+def receivables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's opening balance became its closing one: new, paid down, paid off, lost."""
+    return balances.rollforward(ACTIVITY_LOG.read(spark, data_dir))
+
+
+def reinstated_contracts(
+    spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """Contracts that are active again after a repossession, graded as if they were forgiven."""
+    book, checks = Book.read(spark, data_dir), DEFAULTERS_CHECK.read(spark, data_dir)
+    taken = REPOSSESSIONS.read(spark, data_dir)
+    reinstated = materialise(repossession.reinstatements(taken, book.activity_log, period))
+    return repossession.graded_as_forgiven(book, checks, reinstated, period).select(
+        "contract_number",
+        "current_agent_id",
+        "first_repossessed",
+        "active_again",
+        "exp_payment_date",
+        "current_payment_status",
+        "monthly_collection_status",
+        "final_collection_interval",
+        "final_collection_status",
+        "final_status_before",
+    )
+
+
+def repossession_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each repossessed unit went next, and the cash recovered against the balance owed."""
+    return repossession.recoveries(
+        REPOSSESSIONS.read(spark, data_dir),
+        ACTIVITY_LOG.read(spark, data_dir),
+        DAILY_TRANSACTIONS.read(spark, data_dir),
+    )

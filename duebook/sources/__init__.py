@@ -5,9 +5,11 @@ from duebook.sources.tables import (
     CONTRACT_BASE,
     DAILY_TRANSACTIONS,
     DEFAULTERS_CHECK,
+    DEFAULTERS_CHECK_ARCHIVE,
     FORGIVEN_CONTRACTS,
     PAYMENT_FILES,
     REPORT_SOURCES,
+    REPOSSESSIONS,
     Book,
     SourceError,
     SourceTable,
@@ -18,9 +20,11 @@ __all__ = [
     "CONTRACT_BASE",
     "DAILY_TRANSACTIONS",
     "DEFAULTERS_CHECK",
+    "DEFAULTERS_CHECK_ARCHIVE",
     "FORGIVEN_CONTRACTS",
     "PAYMENT_FILES",
     "REPORT_SOURCES",
+    "REPOSSESSIONS",
     "Book",
     "SourceError",
     "SourceTable",

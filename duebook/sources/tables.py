@@ -1,7 +1,8 @@
 """The input tables with their declared schemas.
 
 A data folder holds each table as `<name>.parquet`: a single file, a folder of files, or a folder
-partitioned by `report_date`.
+partitioned by `report_date`. In its place, `catalog:<database>` names a database of the session's
+catalog that holds the tables under their names.
 """
 
 from __future__ import annotations
@@ -9,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.storage import files
+from duebook.storage.named import database_of
 
 
 class SourceError(ValueError):
@@ -38,12 +39,21 @@ class SourceTable:
         return "report_date" in self.columns
 
     def path(self, data_dir: str) -> str:
+        if database_of(data_dir):
+            raise SourceError(f"this job follows the files of {self.name}, so it needs a folder")
         return files.join(data_dir, f"{self.name}.parquet")
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        if database := database_of(data_dir):
+            return spark.catalog.tableExists(f"{database}.{self.name}")
+        return files.exists(spark, self.path(data_dir))
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table with exactly its declared columns."""
-        path = self._existing_path(spark, data_dir)
-        return spark.read.schema(self.schema).parquet(path).selectExpr(*self.columns)
+        self._require(spark, data_dir)
+        if database := database_of(data_dir):
+            return self.conform(spark.table(f"{database}.{self.name}"))
+        return spark.read.schema(self.schema).parquet(self.path(data_dir)).selectExpr(*self.columns)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows from anywhere else, such as a catalog or JDBC, in the declared columns and types."""
@@ -54,30 +64,13 @@ class SourceTable:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table as a stream of its present and future files."""
-        path = self._existing_path(spark, data_dir)
-        return stream_files(spark, path, self.schema, files_per_batch).selectExpr(*self.columns)
-
-    def schema_problems(self, spark: SparkSession, data_dir: str) -> list[str]:
-        """How the stored table departs from its declared schema; extra columns are allowed.
-
-        Reading alone does not tell, because Parquet fills a missing column with nulls.
-        """
-        try:
-            stored = spark.read.option("mergeSchema", True).parquet(self.path(data_dir))
-        except AnalysisException as error:
-            return [f"{self.name} cannot be read: {error.getCondition()}"]
-        found = {column.lower(): kind for column, kind in stored.dtypes}
-        return [
-            f"{self.name}.{column} should be {kind} but is {found.get(column, 'missing')}"
-            for column, kind in self.columns.items()
-            if found.get(column) != kind
-        ]
-
-    def _existing_path(self, spark: SparkSession, data_dir: str) -> str:
-        path = self.path(data_dir)
-        if not files.exists(spark, path):
-            raise SourceError(f"{self.name} is missing: there is nothing at {path}")
-        return path
+        self._require(spark, data_dir)
+        feed = stream_files(spark, self.path(data_dir), self.schema, files_per_batch)
+        return feed.selectExpr(*self.columns)
+
+    def _require(self, spark: SparkSession, data_dir: str) -> None:
+        if not self.exists(spark, data_dir):
+            raise SourceError(f"{self.name} is missing from {data_dir}")
 
 
 def stream_files(
@@ -163,6 +156,17 @@ DEFAULTERS_CHECK = SourceTable(
     {"contract_number": "bigint", "paidperiod": "int", "payment_date": "date"},
 )
 
+# What `defaulters_check` held for earlier report months. Not every month was kept.
+DEFAULTERS_CHECK_ARCHIVE = SourceTable(
+    "defaulters_check_archive", {**DEFAULTERS_CHECK.columns, "report_date": "date"}
+)
+
+# Units taken from customers, many of which went back before a snapshot could show it.
+REPOSSESSIONS = SourceTable(
+    "repossessions",
+    {"contract_number": "bigint", "system_id": "string", "repossessed_date": "date"},
+)
+
 # The raw lines of the payment system's daily exports.
 PAYMENT_FILES = SourceTable(
     "payment_files",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from duebook.functions.joins import join_null_safe
 from duebook.storage import files, tables
 from duebook.storage.scratch import cached
 
+_log = logging.getLogger(__name__)
+
 BATCH = "batch_id"
-# Readers of a keyed table never have to combine more batches than this.
-GENERATION_BATCHES = 16
+# Folders are merged once there are this many of them.
+MERGED_FOLDERS = 16
 
 
 def _with_batch_column(schema: StructType) -> StructType:
@@ -24,24 +27,78 @@ def _with_batch_column(schema: StructType) -> StructType:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows. Each batch has partitions of its own, which a retry replaces."""
+    """A plain Parquet table that only grows, with a folder `batches=<first>_<last>` for each batch.
+
+    A stream that keeps running merges the folders that it has written itself, `merged_folders` of
+    equal span at a time, so their number grows with the logarithm of its batches.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    merged_folders: int = MERGED_FOLDERS
+    _written: list[tuple[int, int]] = field(default_factory=list, init=False, compare=False)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add `rows`, leaving the files of all other batches as they are."""
-        numbered = rows.selectExpr(*self.schema.names).withColumn(BATCH, F.lit(batch_id))
-        tables.write_partitions(numbered, self.path, [*self.partition_by, BATCH])
+        """Add `rows` in place of any earlier attempt at this batch, which must be the latest."""
+        own = (batch_id, batch_id)
+        self._write(rows.selectExpr(*self.schema.names, f"{batch_id}L AS {BATCH}"), own)
+        # The latest batch may yet be attempted again, so it is never part of a merge.
+        if own not in self._written:
+            self._merge_own_folders()
+            self._written.append(own)
 
-    def read(self) -> DataFrame:
-        """All rows, each with the `batch_id` that brought it."""
+    def last_batch(self) -> int | None:
+        """The number of the latest batch that is complete, if any."""
+        return max((last for _, last in self._spans()), default=None)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all complete batches, or those `before` the latest, with their `batch_id`."""
+        return self._read([span for span in self._spans() if before is None or span[1] < before])
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the latest complete batch."""
+        return self._read(self._spans()[-1:])
+
+    def _merge_own_folders(self) -> None:
+        while len(newest := self._written[-self.merged_folders :]) == self.merged_folders:
+            if len({last - first for first, last in newest}) > 1:
+                return
+            merged = (newest[0][0], newest[-1][1])
+            self._write(self._read(newest).hint("rebalance", *self.partition_by), merged)
+            self._written[-self.merged_folders :] = [merged]
+            for span in newest:
+                file_system, location = files.resolve(self.spark, self._folder(span))
+                file_system.delete(location, True)
+
+    def _write(self, rows: DataFrame, span: tuple[int, int]) -> None:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        tables.write_table(rows, self._folder(span), self.partition_by)
+
+    def _read(self, spans: list[tuple[int, int]]) -> DataFrame:
         schema = _with_batch_column(self.schema)
-        if not files.exists(self.spark, self.path):
+        if not spans:
             return tables.no_rows(self.spark, schema)
-        return tables.read_table(self.spark, self.path, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, spans)).selectExpr(*schema.names)
+
+    def _spans(self) -> list[tuple[int, int]]:
+        """The complete folders, without any whose removal after a merge was cut short."""
+        names = files.partition_values(self.spark, self.path, "batches")
+        found = [tuple(map(int, name.split("_"))) for name in names]
+        spans: list[tuple[int, int]] = []
+        for span in sorted(found, key=lambda span: (span[0], -span[1])):
+            if spans and span[1] <= spans[-1][1]:
+                _log.warning("%s has been merged and should be removed", self._folder(span))
+            elif tables.is_complete(self.spark, self._folder(span)):
+                spans.append(span)
+        return spans
+
+    def _folder(self, span: tuple[int, int]) -> str:
+        return files.join(self.path, "batches={}_{}".format(*span))
 
 
 @dataclass(frozen=True)
@@ -50,91 +107,141 @@ class KeyedTable:
 
     A batch writes just its own rows, to a new folder `generation=<g>/batch_id=<n>`, and counts only
     once that folder is complete. So its cost follows the size of the change, and a failed batch
-    leaves no trace. The first batch of a generation holds the whole table; older generations are
-    not needed any more and may be expired.
+    leaves no trace. Readers combine at most `generation_batches` folders: at that number, a batch
+    takes in the folders before it, up to one that is much larger. The first batch of a generation
+    holds the whole table, so that is written again only when the changes rival it in size.
+
+    Attributes:
+        view: A name in the session's catalog under which the current rows are kept visible.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    generation_batches: int = GENERATION_BATCHES
+    generation_batches: int = MERGED_FOLDERS
+    view: str | None = None
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str, key: Sequence[str]) -> KeyedTable:
         """The table that some job keeps at `path`, with the schema that it was stored in."""
         table = cls(spark, path, StructType(), key)
-        if not (batches := table._generation()):
+        if not (layers := table._layers()):
             raise FileNotFoundError(f"there is no complete batch below {path}")
-        whole = spark.read.parquet(table._folder(batches[0], batches[0]))
+        whole = spark.read.parquet(table._folder(layers[0], layers[0]))
         return replace(table, schema=whole.schema)
 
+    def batches(self) -> Iterator[int]:
+        """The numbers of the batches that were applied and are still there, the latest first."""
+        return (batch_id for _, batch_id in self._complete())
+
     def last_batch(self) -> int | None:
         """The number of the latest batch that was applied, if any."""
-        return max(self._generation(), default=None)
+        return next(self.batches(), None)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as they stand now, or as they stood after the batch `as_of`."""
-        batches = self._generation(as_of)
-        if not batches:
+        layers = self._layers(as_of)
+        if not layers:
             return tables.no_rows(self.spark, self.schema)
-        whole, *changes = (self._folder(batches[0], batch_id) for batch_id in batches)
-        rows = tables.read_table(self.spark, whole, self.schema)
-        return self._apply_batches(rows, changes) if changes else rows
+        rows = tables.read_table(self.spark, self._folder(layers[0], layers[0]), self.schema)
+        return self._overlay(rows, self._changes(layers, 1)) if layers[1:] else rows
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, *, in_key_order: bool = False) -> None:
         """Put `rows` in place of the rows of their keys, unless this batch was applied before."""
-        batches = self._generation()
-        if batches and batch_id <= batches[-1]:
-            return
-        rows = rows.selectExpr(*self.schema.names)
-        if 0 < len(batches) < self.generation_batches:
-            tables.write_table(rows, self._folder(batches[0], batch_id))
-        else:
-            whole = self._without(self.read(), self._keys(rows)).union(rows) if batches else rows
-            tables.write_table(whole, self._folder(batch_id, batch_id))
+        layers = self._layers()
+        if not layers or batch_id > layers[-1]:
+            rows, staying = rows.selectExpr(*self.schema.names), self._staying(layers)
+            if staying < len(layers):
+                taken_in = self._changes(layers, staying) if staying else self.read()
+                rows = self._overlay(taken_in, rows)
+            self._write(rows, [*layers[:staying], batch_id], in_key_order)
+        self.publish()
+
+    def replace_all(self, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows` the whole table, as a batch later than all others."""
+        self._write(rows.selectExpr(*self.schema.names), [batch_id], in_key_order=True)
+        self.publish()
 
     def merge(
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert what `combine` makes of `rows` together with the stored rows of their keys."""
-        if self.last_batch() is None:
-            self.upsert(combine(rows), batch_id)
-            return
-        with cached(rows):
-            stored = join_null_safe(self.read(), self._keys(rows), self.key, "left_semi")
-            self.upsert(combine(rows.unionByName(stored.selectExpr(*rows.columns))), batch_id)
+        """Upsert what `combine` makes of `rows` together with the stored rows of their keys.
 
-    def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.key).distinct()
-
-    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return join_null_safe(rows, keys, self.key, "left_anti")
-
-    def _apply_batches(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        """Give every key that these batches name its rows from the last of them that does."""
+        The files are kept in key order, so that a small batch reads only the pages of its keys.
+        """
+        with cached(rows):
+            both = rows
+            if self.last_batch() is not None:
+                keys = rows.select(*self.key).distinct()
+                nearby = self.read().where(tables.among_values_of(keys))
+                stored = join_null_safe(nearby, keys, self.key, "left_semi")
+                both = rows.unionByName(stored.selectExpr(*rows.columns))
+            self.upsert(combine(both), batch_id, in_key_order=True)
+
+    def publish(self) -> None:
+        """Point the `view`, if there is one, at the current rows."""
+        if not self.view or not (layers := self._layers()):
+            return
+        columns = ", ".join(self.schema.names)
+        stacked = " UNION ALL ".join(
+            f"SELECT {columns}, {layer}L AS {BATCH} FROM parquet.`{self._folder(layers[0], layer)}`"
+            for layer in layers
+        )
+        is_current = f"{BATCH} = max({BATCH}) OVER (PARTITION BY {', '.join(self.key)})"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.view} AS SELECT {columns} "
+            f"FROM (SELECT *, {is_current} AS _is_current FROM ({stacked})) WHERE _is_current"
+        )
+
+    def _write(self, rows: DataFrame, layers: list[int], in_key_order: bool) -> None:
+        if in_key_order:
+            rows = rows.orderBy(*self.key)
+        files.write_note(self.spark, self._note(layers[0], layers[-1]), layers)
+        tables.write_table(rows, self._folder(layers[0], layers[-1]))
+
+    def _staying(self, layers: list[int]) -> int:
+        """How many of the oldest layers the next batch leaves as they are."""
+        if len(layers) < self.generation_batches:
+            return len(layers)
+        sizes = [files.size_of(self.spark, self._folder(layers[0], layer)) for layer in layers]
+        staying = len(layers) - 1
+        while staying and sizes[staying - 1] <= 2 * sum(sizes[staying:]):
+            staying -= 1
+        return staying
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = changes.select(*self.key).distinct()
+        return join_null_safe(rows, keys, self.key, "left_anti").union(changes)
+
+    def _changes(self, layers: list[int], start: int) -> DataFrame:
+        """Every key that the layers from `start` on name, with its rows in the last that does."""
         reader = self.spark.read.schema(_with_batch_column(self.schema))
+        folders = (self._folder(layers[0], layer) for layer in layers[start:])
         changes = reader.option("basePath", self.path).parquet(*folders)
         newest = changes.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
         current = join_null_safe(changes, newest, newest.columns, "left_semi")
-        return self._without(rows, newest).union(current.selectExpr(*self.schema.names))
+        return current.selectExpr(*self.schema.names)
+
+    def _layers(self, as_of: int | None = None) -> list[int]:
+        """The batches whose folders make up the table; the first also numbers the generation."""
+        for generation, batch_id in self._complete():
+            if as_of is None or batch_id <= as_of:
+                noted = files.read_note(self.spark, self._note(generation, batch_id))
+                return noted or sorted(n for n in self.batches() if generation <= n <= batch_id)
+        return []
+
+    def _complete(self) -> Iterator[tuple[int, int]]:
+        for generation in self._numbers(self.path, "generation"):
+            for batch_id in self._numbers(files.join(self.path, f"generation={generation}"), BATCH):
+                if tables.is_complete(self.spark, self._folder(generation, batch_id)):
+                    yield generation, batch_id
+
+    def _numbers(self, folder: str, column: str) -> list[int]:
+        return sorted(map(int, files.partition_values(self.spark, folder, column)), reverse=True)
 
     def _folder(self, generation: int, batch_id: int) -> str:
         return files.join(self.path, f"generation={generation}", f"{BATCH}={batch_id}")
 
-    def _numbers(self, folder: str, column: str) -> list[int]:
-        return sorted(map(int, files.partition_values(self.spark, folder, column)))
-
-    def _generation(self, as_of: int | None = None) -> list[int]:
-        """The complete batches of the latest generation, which is numbered like its first one."""
-        for generation in reversed(self._numbers(self.path, "generation")):
-            started = self._numbers(files.join(self.path, f"generation={generation}"), BATCH)
-            complete = [
-                batch_id
-                for batch_id in started
-                if (as_of is None or batch_id <= as_of)
-                and tables.is_complete(self.spark, self._folder(generation, batch_id))
-            ]
-            if complete:
-                return complete
-        return []
+    def _note(self, generation: int, batch_id: int) -> str:
+        return files.join(self.path, f"generation={generation}", "_layers", f"{batch_id}.json")

@@ -2,8 +2,22 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+from hashlib import sha256
+from typing import Any, NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+class DataFile(NamedTuple):
+    """One version of a file. Writing it again gives another time of modification."""
+
+    path: str
+    size: int
+    modified: int
 
 
 def join(folder: str, *names: str) -> str:
@@ -23,6 +37,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below `folder`."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, sorted; none if there is no such folder."""
     file_system, location = resolve(spark, folder)
@@ -38,6 +58,42 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The files that a reader of `path` sees, in order. None of them is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    versions = listing.select("path", "length", F.unix_millis("modificationTime"))
+    return sorted(DataFile(*version) for version in versions.collect())
+
+
+def fingerprint(versions: Iterable[DataFile]) -> str:
+    """A short text that changes whenever one of the files does."""
+    return sha256(json.dumps(sorted(versions)).encode()).hexdigest()[:24]
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small piece of bookkeeping as JSON."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:
+    """What `write_note` stored, or `default` if it never did or was stopped halfway."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return default
+    stream = file_system.open(location)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    except json.JSONDecodeError:
+        return default
+    finally:
+        stream.close()
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for `path`, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache
 from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.session import temporary_settings
@@ -25,9 +27,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new folder that every executor can reach, below one for the application."""
-    application = f"duebook-{spark.sparkContext.applicationId}"
-    return files.join(_shared_root(spark), application, uuid4().hex)
+    """The path of a new folder that every executor can reach. It goes when Python ends."""
+    return files.join(_run_folder(spark, _shared_root(spark)), uuid4().hex)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, *names: str) -> str:
@@ -63,16 +64,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """Only under a `local` master, where all is on one machine, may its temporary folder serve."""
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-    return Path(_single_machine_root().name).as_uri()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache
-def _single_machine_root() -> tempfile.TemporaryDirectory:
-    """Stands in for the shared folder under a `local` master, and goes when Python ends."""
-    return tempfile.TemporaryDirectory(prefix="duebook-", ignore_cleanup_errors=True)
+def _run_folder(spark: SparkSession, root: str) -> str:
+    """A new folder below `root` for all scratch folders of this run."""
+    folder = files.join(root, f"duebook-{uuid4().hex}")
+    file_system, location = files.resolve(spark, folder)
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(location, True)
+
+    return folder

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ _log = logging.getLogger(__name__)
 
 # Spark adds this file to a folder once the whole write has been committed.
 SUCCESS_MARKER = "_SUCCESS"
+# Up to this many keys are looked up by value; for more, a table is read in full.
+LOOKED_UP_KEYS = 1000
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -76,6 +78,19 @@ def report_dates(rows: DataFrame) -> list[date]:
     return sorted(row.report_date for row in rows.select("report_date").distinct().collect())
 
 
+def among_values_of(keys: DataFrame) -> Column:
+    """A filter that keeps at least the rows with these distinct `keys`, and that Parquet can use.
+
+    If the keys are few, only those row groups and pages are read whose range of values holds one.
+    """
+    found, condition = keys.take(LOOKED_UP_KEYS + 1), F.lit(True)
+    for column in keys.columns if len(found) <= LOOKED_UP_KEYS else ():
+        values = {key[column] for key in found}
+        is_known = F.col(column).isin(list(values - {None}))
+        condition &= (is_known | F.col(column).isNull()) if None in values else is_known
+    return condition
+
+
 def store_months(rows: DataFrame, path: str, months: Collection[date]) -> DataFrame:
     """Replace `months` of a table stored by `report_date` and return them as stored.
 

@@ -19,13 +19,18 @@ from duebook.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def stream_latest_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    view: str | None = None,
 ) -> DataFrame:
     """Keep each contract's latest account state; an old snapshot that arrives late is ignored."""
     folder = output_folder(spark, output_dir, "live_accounts")
     feed = ACTIVITY_LOG.read_stream(spark, data_dir, pace.files_per_batch)
     states = feed.select("contract_number", *summaries.ACCOUNT_STATE)
-    accounts = KeyedTable(spark, files.join(folder, "accounts"), states.schema, ["contract_number"])
+    path = files.join(folder, "accounts")
+    accounts = KeyedTable(spark, path, states.schema, ["contract_number"], view=view)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         accounts.merge(summaries.latest_states(batch), batch_id, summaries.latest_states)
@@ -49,9 +54,8 @@ def stream_arrears_alerts(
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         append_unseen(sightings, batch, batch_id)
-        seen = sightings.read()
-        new = seen.where(F.col(BATCH) == batch_id)
-        old = _in_adjacent_months(seen.where(F.col(BATCH) < batch_id), new)
+        new = sightings.read_latest()
+        old = _in_adjacent_months(sightings.read(before=batch_id), new)
         alerts.append(_slips(new, new.union(old)).union(_slips(old, new)), batch_id)
 
     run_stream(feed, raise_alerts, folder, pace)

@@ -1,30 +1,31 @@
 """Storing each distinct row once, however far apart its copies arrive.
 
 Streaming state would have to hold every row for ever. The stored table remembers them instead: a
-copy has the report date of its original, so a batch is compared only with the months it touches.
+copy lies where its original does, so a batch is compared only with the partitions that it touches,
+and within them with the rows that are sorted near its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.functions.joins import join_null_safe
-from duebook.operators.snapshots import reported_on
-from duebook.storage.batches import BATCH, AppendTable
+from duebook.storage.batches import AppendTable
 from duebook.storage.scratch import cached
-from duebook.storage.tables import report_dates
+from duebook.storage.tables import among_values_of
 
 
 def append_unseen(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
-    """Append the distinct `rows` that no earlier batch has brought to a table stored by month."""
+    """Append the distinct `rows` that no earlier batch has brought."""
     columns = rows.columns
     fresh = rows.distinct()
     if batch_id == 0:
         table.append(fresh, batch_id)
         return
     with cached(fresh):
-        earlier = reported_on(table.read(), *report_dates(fresh)).where(F.col(BATCH) < batch_id)
+        earlier = table.read(before=batch_id)
+        for column in (*table.partition_by, *table.sort_by):
+            earlier = earlier.where(among_values_of(fresh.select(column).distinct()))
         # Finding the copies first lets Spark broadcast a small batch and leave the table in place.
         seen = join_null_safe(earlier.select(*columns), fresh, columns, "left_semi")
         table.append(join_null_safe(fresh, seen, columns, "left_anti"), batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import total
+from duebook.functions.terms import payment_day
 from duebook.sources import DAILY_TRANSACTIONS, PAYMENT_FILES, payment_lines
 from duebook.storage import files
 from duebook.storage.batches import AppendTable
@@ -53,7 +54,8 @@ def stream_payment_dedup(
     """Store each ledger row once however often it is sent, and return totals by month and class."""
     folder = output_folder(spark, output_dir, "live_ledger")
     feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
-    payments = AppendTable(spark, files.join(folder, "payments"), feed.schema, ["report_date"])
+    feed, path = feed.withColumn("payment_day", payment_day()), files.join(folder, "payments")
+    payments = AppendTable(spark, path, feed.schema, ["report_date"], sort_by=["payment_day"])
     run_stream(feed, partial(append_unseen, payments), folder, pace)
     return (
         payments.read()

@@ -9,9 +9,9 @@ from duebook.operators import cash_flow, cures, payments, summaries
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
 from duebook.sources import ACTIVITY_LOG, CONTRACT_BASE, DAILY_TRANSACTIONS
 from duebook.storage import files
-from duebook.storage.batches import BATCH, AppendTable, KeyedTable
+from duebook.storage.batches import AppendTable, KeyedTable
 from duebook.storage.scratch import output_folder
-from duebook.storage.tables import store_once
+from duebook.storage.tables import among_values_of, store_once
 from duebook.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
 
 
@@ -21,25 +21,30 @@ def stream_payment_rollup(
     output_dir: str | None = None,
     period: ReportPeriod = DEFAULT_PERIOD,
     pace: Pace = CATCH_UP,
+    view: str | None = None,
 ) -> DataFrame:
     """Keep the report month's payment rollup current. The state is one small row per contract."""
     folder = output_folder(spark, output_dir, "live_rollup", str(period.month_end))
     feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
     contract_base = CONTRACT_BASE.read(spark, data_dir)
     running = payments.roll_up(feed, period)
-    rollup = KeyedTable(
-        spark, files.join(folder, "rollup"), running.schema, ["contract_number", "created_date"]
-    )
+    key = ["contract_number", "created_date"]
+    rollup = KeyedTable(spark, files.join(folder, "rollup"), running.schema, key, view=view)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        rollup.upsert(payments.of_incentive_leases(changed, contract_base, period), batch_id)
+        entries = _entries_for(changed, contract_base)
+        rollup.upsert(payments.of_incentive_leases(changed, entries, period), batch_id)
 
     run_aggregation(running, publish, folder, pace)
     return rollup.read()
 
 
 def stream_agent_daily_collections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    view: str | None = None,
 ) -> DataFrame:
     """Keep each agent's collections per day current; a late payment corrects its own day."""
     folder = output_folder(spark, output_dir, "live_agent_days")
@@ -49,11 +54,13 @@ def stream_agent_daily_collections(
         spark,
         files.join(folder, "days"),
         cash_flow.agent_days(feed, contract_base).schema,
-        ["current_agent_id", "payment_day"],
+        # The day comes first, so that the latest days lie together in the stored files.
+        ["payment_day", "current_agent_id"],
+        view=view,
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        fresh = cash_flow.agent_days(batch, contract_base)
+        fresh = cash_flow.agent_days(batch, _entries_for(batch, contract_base))
         days.merge(fresh, batch_id, cash_flow.combine_agent_days)
 
     run_stream(feed, add, folder, pace)
@@ -66,6 +73,7 @@ def stream_grace_cures(
     output_dir: str | None = None,
     period: ReportPeriod = DEFAULT_PERIOD,
     pace: Pace = CATCH_UP,
+    view: str | None = None,
 ) -> DataFrame:
     """Track what contracts in arrears pay during the grace window, and when each has caught up.
 
@@ -81,12 +89,13 @@ def stream_grace_cures(
     )
     received = AppendTable(spark, files.join(folder, "payments"), in_grace.schema)
     schema = cures.progress(received.read(), debts).schema
-    progress = KeyedTable(spark, files.join(folder, "cures"), schema, ["contract_number"])
+    path = files.join(folder, "cures")
+    progress = KeyedTable(spark, path, schema, ["contract_number"], view=view)
 
     def track(batch: DataFrame, batch_id: int) -> None:
         received.append(batch, batch_id)
         so_far = received.read()
-        paying = so_far.where(F.col(BATCH) == batch_id).select("contract_number").distinct()
+        paying = received.read_latest().select("contract_number").distinct()
         progress.upsert(cures.progress(so_far, debts.join(paying, "contract_number")), batch_id)
 
     run_stream(in_grace, track, folder, pace)
@@ -99,6 +108,7 @@ def stream_payment_spells(
     output_dir: str | None = None,
     period: ReportPeriod = DEFAULT_PERIOD,
     pace: Pace = CATCH_UP,
+    view: str | None = None,
 ) -> DataFrame:
     """Keep each contract's unbroken spells of paying, and tell which had lapsed by the grace end.
 
@@ -107,7 +117,7 @@ def stream_payment_spells(
     folder = output_folder(spark, output_dir, "live_spells")
     feed = DAILY_TRANSACTIONS.read_stream(spark, data_dir, pace.files_per_batch)
     schema = summaries.daily_spells(feed).schema
-    spells = KeyedTable(spark, files.join(folder, "spells"), schema, ["contract_number"])
+    spells = KeyedTable(spark, files.join(folder, "spells"), schema, ["contract_number"], view=view)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         spells.merge(summaries.daily_spells(batch), batch_id, summaries.combine_spells)
@@ -115,3 +125,8 @@ def stream_payment_spells(
     run_stream(feed, extend, folder, pace)
     silence = F.datediff(F.lit(period.grace_end), "last_day")
     return spells.read().withColumn("lapsed", silence > summaries.LONGEST_SILENCE_DAYS)
+
+
+def _entries_for(batch: DataFrame, contract_base: DataFrame) -> DataFrame:
+    """The part of the register that a batch can need; a small batch looks its contracts up."""
+    return contract_base.where(among_values_of(batch.select("contract_number").distinct()))

@@ -12,14 +12,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from duebook.period import end_of_month_before
-from duebook.sources import PAYMENT_FILES, REPORT_SOURCES
+from duebook.sources import DEFAULTERS_CHECK_ARCHIVE, PAYMENT_FILES, REPORT_SOURCES, REPOSSESSIONS
 
 Row = dict[str, Any]
 
 JANUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 28)
 MARCH, APRIL = date(2025, 3, 31), date(2025, 4, 30)
 
-_TABLES = {table.name: table for table in (*REPORT_SOURCES, PAYMENT_FILES)}
+_TABLES = {
+    table.name: table
+    for table in (*REPORT_SOURCES, PAYMENT_FILES, DEFAULTERS_CHECK_ARCHIVE, REPOSSESSIONS)
+}
 # For each column type, its Arrow type and how a value is read from text.
 _TYPES = {
     "bigint": (pa.int64(), int),

@@ -37,7 +37,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         pattern = path / "**" / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(pattern)).create_view(path.stem)
+        connection.read_parquet(str(pattern), hive_partitioning=True).create_view(path.stem)
     return connection
 
 

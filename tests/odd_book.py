@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timedelta
 from random import Random
 
 from duebook.sources import DAILY_TRANSACTIONS
-from tests.books import MARCH, Row, check, export, forgiveness, month_end
+from tests.books import FEBRUARY, MARCH, Row, check, export, forgiveness, month_end
 
 _REPORT_DATES = tuple(month_end(MARCH - timedelta(31 * back)) for back in range(5, -1, -1))
 _STRAY_REPORT_DATES = (date(2025, 1, 15), date(2025, 2, 25), date(2025, 3, 14), date(2025, 4, 30))
@@ -27,7 +27,7 @@ _TIMES = (time(0), time(12, 30), time(12, 45), time(23, 55))
 
 
 def odd_book(seed: int = 0, contracts: int = 300) -> dict[str, list[Row]]:
-    """The rows of all six tables."""
+    """The rows of all tables."""
     dice = Random(seed)
     starts = {
         number: date(2024, 9, 1) + timedelta(dice.randrange(220)) for number in range(1, contracts)
@@ -52,9 +52,37 @@ def odd_book(seed: int = 0, contracts: int = 300) -> dict[str, list[Row]]:
         "forgiven_contracts": _soiled(dice, revisions),
         "defaulters_check": _soiled(dice, checks),
         "payment_files": _exports(dice, payments),
+        "defaulters_check_archive": _soiled(dice, _archived(checks)),
+        "repossessions": _soiled(dice, _repossessions(dice, starts)),
     }
 
 
+def _archived(checks: list[Row]) -> list[Row]:
+    """The same checks a month earlier; no other month was kept."""
+    return [
+        {
+            "contract_number": row["contract_number"],
+            "paidperiod": row["paidperiod"] - 1,
+            "payment_date": date.fromisoformat(row["payment_date"]) - (MARCH - FEBRUARY),
+            "report_date": FEBRUARY,
+        }
+        for row in checks
+    ]
+
+
+def _repossessions(dice: Random, starts: dict[int, date]) -> list[Row]:
+    days = [*_REPORT_DATES * 20, *starts.values()]
+    return [
+        {
+            "contract_number": number,
+            "system_id": dice.choice(("", *[f"U{dice.randrange(200)}"] * 5)),
+            "repossessed_date": dice.choice(days),
+        }
+        for number in range(2 * len(starts))
+        for _ in _times(dice, 0.5, 0.2)
+    ]
+
+
 def _times(dice: Random, *chances: float) -> range:
     return range(sum(dice.random() < chance for chance in chances))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -43,3 +44,24 @@ def stopped_at_write(number: int, *, finished: bool) -> Iterator[None]:
     with patch.object(DataFrameWriter, "parquet", write_or_stop):
         with pytest.raises(Exception, match=_MESSAGE):
             yield
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Make any reading of these files fail, while their listing stays as it is."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+
+    def put(path: Path, content: bytes) -> None:
+        before = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    for path, content in contents.items():
+        # Deliberately corrupt, with bytes made up for the test.
+        put(path, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            put(path, content)

@@ -3,14 +3,18 @@
 import pytest
 
 from duebook.jobs import histories
-from tests.books import JANUARY, read_book, write_book
+from duebook.storage import named
+from tests.books import APRIL, FEBRUARY, JANUARY, read_book, write_book
 from tests.compare import assert_matches_sql, stored_files
 from tests.stops import stopped_at_write
 
+SOURCES = {
+    histories.payment_summary_upsert: "daily_transactions",
+    histories.contract_status_history: "activity_log",
+}
 
-@pytest.mark.parametrize(
-    "job", [histories.payment_summary_upsert, histories.contract_status_history]
-)
+
+@pytest.mark.parametrize("job", SOURCES)
 def test_a_run_needs_only_the_new_months_and_applies_them_once(spark, odd_dir, tmp_path, job):
     tables, output = read_book(odd_dir), tmp_path / "out"
     recent = {
@@ -27,3 +31,24 @@ def test_a_run_needs_only_the_new_months_and_applies_them_once(spark, odd_dir, t
 
     assert_matches_sql(job(spark, odd_dir, str(output)), job.__name__, odd_dir)
     assert stored_files(output) == files
+
+
+@pytest.mark.parametrize("job", SOURCES)
+def test_an_open_a_skipped_and_a_corrected_month_are_picked_up(spark, odd_dir, tmp_path, job):
+    name, view = SOURCES[job], f"{named.trial_database(spark)}.history"
+    rows = read_book(odd_dir)[name]
+    february, april = ([row for row in rows if row["report_date"] == m] for m in (FEBRUARY, APRIL))
+    finished = [row for row in rows if row["report_date"] not in (FEBRUARY, APRIL)]
+    data_dir, folder = write_book(tmp_path, **{name: finished}), tmp_path / f"{name}.parquet"
+    write_book(data_dir, **{name: april[::2]})
+    job(spark, data_dir, str(tmp_path / "out"))
+
+    def assert_next_run_equals_a_fresh_one():
+        job(spark, data_dir, str(tmp_path / "out"), view=view)
+        assert_matches_sql(spark.table(view), job.__name__, data_dir)
+
+    for late in (april[1::2], february):
+        write_book(data_dir, **{name: late})
+        assert_next_run_equals_a_fresh_one()
+    (folder / "1.parquet").unlink()
+    assert_next_run_equals_a_fresh_one()

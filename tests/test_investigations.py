@@ -79,6 +79,29 @@ def test_hidden_contract_numbers_are_mostly_recovered(spark, sample_dir, tmp_pat
     assert {row.contract_number for row in strays if row.reason == "pooled_account"} == {pooled}
 
 
+def test_payments_moved_to_the_pooled_account_are_often_traced(spark, sample_dir, tmp_path):
+    tables, dice, owners = read_book(sample_dir), Random(5), {}
+    ledger = tables["daily_transactions"]
+    accounts = Counter((row["contract_number"], row["created_date"]) for row in ledger)
+    (((pooled, opened), _),) = accounts.most_common(1)
+    # These payments are deliberately misbooked for the test.
+    for row in filter(is_sound_repayment, dice.sample(ledger, 400)):
+        if row["contract_number"] != pooled:
+            owners[pooled, row["payment_date"], row["amount"]] = row["contract_number"]
+            row.update(contract_number=pooled, created_date=opened)
+
+    strays = audits.unmatched_payment_attribution(spark, write_book(tmp_path, **tables)).collect()
+
+    outcomes = Counter(
+        row.suggested_contract and row.suggested_contract == owners[key]
+        for row in strays
+        if (key := (row.contract_number, row.payment_date, row.amount)) in owners
+    )
+    assert outcomes[True] > 0.4 * len(owners)
+    assert outcomes[True] > 19 * outcomes[False]
+    assert all((row.confidence > 0.5) == bool(row.suggested_contract) for row in strays)
+
+
 def test_each_kind_of_evidence_and_a_tie(spark, tmp_path):
     # Each contract is credited with an instalment that it never paid: in this month, at this price.
     credits = ((1230, FEBRUARY, 100), (1232, FEBRUARY, 100), (4560, MARCH, 70), (7890, MARCH, 80))

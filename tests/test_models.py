@@ -7,7 +7,7 @@ import pytest
 from duebook import ReportPeriod
 from duebook.models.segments import SHARES
 from duebook.plans import predictions
-from tests.books import FEBRUARY, MARCH, month_end, read_book, write_book
+from tests.books import FEBRUARY, MARCH, month_end, read_book, snapshot, write_book
 from tests.compare import assert_matches_sql, by_contract, sql_rows
 
 
@@ -54,6 +54,33 @@ def test_delinquency_cases_and_that_later_rows_do_not_move_them(spark, odd_dir,
     assert column(by_contract(blind), "probability") == column(scored, "probability")
 
 
+def test_the_watchlist_values_every_contract_in_good_standing(spark, odd_dir):
+    watched = by_contract(predictions.delinquency_watchlist(spark, odd_dir))
+
+    assert column(watched, "outstanding") == {
+        row.contract_number: row.outstanding
+        for row in sql_rows("monthly_arrears", odd_dir)
+        if row.report_date == MARCH and row.bucket in ("current", "1-5")
+    }
+    assert len(set(column(watched, "probability").values())) > len(watched) / 2
+    for row in watched.values():
+        if row.outstanding is None:
+            assert row.balance_at_risk is None
+        else:
+            at_risk = row.probability * float(row.outstanding)
+            assert float(row.balance_at_risk) == pytest.approx(at_risk, abs=0.0051)
+
+
+def test_no_model_is_saved_before_any_outcome_is_known(spark, tmp_path, caplog):
+    data_dir = write_book(tmp_path / "in", activity_log=[snapshot(1, FEBRUARY)])
+
+    scored = predictions.delinquency_risk_model(spark, data_dir, str(tmp_path / "out"))
+
+    assert scored.collect() == [(1, None, 0.5)]
+    assert "no model is saved" in caplog.text
+    assert not (tmp_path / "out").exists()
+
+
 def test_grace_payments_are_predicted(spark, sample_dir):
     assert area_under_roc(by_contract(predictions.grace_payment_model(spark, sample_dir))) > 0.75
 

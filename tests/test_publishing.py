@@ -1,17 +1,19 @@
 """Publishing a month: input checks, reruns, restarts and the other months of a table."""
 
-from collections import Counter
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from duebook.jobs import publishing
-from duebook.sources import SourceError
-from tests.books import FEBRUARY, MARCH, read_book, snapshot, write_book
+from duebook import ReportPeriod
+from duebook.jobs import loading, publishing
+from duebook.plans.cash import ledger_grace_checks
+from duebook.plans.monthly import ageing_spool
+from duebook.sources import DEFAULTERS_CHECK_ARCHIVE, SourceError
+from tests.books import FEBRUARY, JANUARY, MARCH, payment, read_book, snapshot, write_book
 from tests.compare import assert_matches_sql, bag, sql_rows, stored_files
-from tests.stops import stopped_at_write
+from tests.stops import stopped_at_write, unreadable
 
 
 def test_closing_a_month_replaces_only_that_month(spark, odd_dir, tmp_path):
@@ -46,6 +48,56 @@ def test_a_month_is_not_closed_on_a_source_of_the_wrong_shape(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "by_month", "column", "fault"),
+    [
+        (publishing.month_close, False, "amount", "missing"),
+        (publishing.month_close, True, "payment_date", "missing"),
+        (publishing.month_close, True, "amount", "double"),
+        (loading.source_tables_load, True, "amount", "missing"),
+        (loading.source_tables_load, False, "report_date", "missing"),
+        (loading.source_tables_load, False, "payment_classification", "missing"),
+        (loading.source_tables_load, False, "contract_number", "double"),
+    ],
+)
+def test_one_faulty_file_among_good_ones_is_named(spark, tmp_path, job, by_month, column, fault):
+    data_dir, folder = write_book(tmp_path / "in"), tmp_path / "in" / "daily_transactions.parquet"
+    write_book(tmp_path / "good", daily_transactions=[payment(1, "2025-03-01")])
+    good = pq.read_table(tmp_path / "good" / folder.name).drop_columns(["report_date"] * by_month)
+    bad = good.drop_columns(column)
+    if fault != "missing":
+        bad = bad.append_column(column, good[column].cast(fault))
+    (folder / "0.parquet").unlink()
+    for month, name, rows in ((JANUARY, "a", good), (FEBRUARY, "bad", bad), (MARCH, "c", good)):
+        place = folder / f"report_date={month}" if by_month else folder
+        place.mkdir(exist_ok=True)
+        pq.write_table(rows, place / f"{name}.parquet")
+
+    with pytest.raises(SourceError, match=f"^[^;]*{column} in .*/bad.parquet .* is {fault}$"):
+        job(spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_next_close_opens_only_new_and_reloaded_months(spark, odd_dir, tmp_path):
+    loading.source_tables_load(spark, odd_dir, str(tmp_path))
+    loaded, output = tmp_path / "sources" / "loaded", str(tmp_path / "out")
+    publishing.month_close(spark, str(loaded), output, run_date=date(2025, 3, 9))
+
+    def assert_march_closes_without_opening(is_closed):
+        ledger = stored_files(loaded / "daily_transactions.parquet")
+        with unreadable(file for file in ledger if is_closed(file.parent.name[-10:])):
+            publishing.month_close(spark, str(loaded), output)
+        report = spark.read.parquet(f"{output}/ageing/report_date={MARCH}")
+        assert_matches_sql(report, "ageing_spool", str(loaded))
+
+    assert_march_closes_without_opening(lambda month: month <= str(FEBRUARY))
+    tables = read_book(odd_dir)
+    tables["daily_transactions"] = tables["daily_transactions"][::3]
+    corrected = write_book(tmp_path / "corrected", **tables)
+    loading.source_tables_load(spark, corrected, str(tmp_path), months=[JANUARY])
+    assert_march_closes_without_opening(lambda month: str(JANUARY) != month <= str(FEBRUARY))
+
+
 @pytest.mark.parametrize("job", [publishing.incentive_base_table, publishing.ageing_csv_export])
 def test_a_rerun_replaces_the_earlier_output(spark, odd_dir, sample_dir, tmp_path, job):
     job(spark, odd_dir, str(tmp_path))
@@ -78,13 +130,35 @@ def test_one_month_of_history_is_rebuilt_alone(spark, odd_dir, tmp_path):
     assert_matches_sql(history, "incentive_base_backfill", odd_dir)
 
 
-def test_a_backfilled_report_is_the_report_on_checks_from_the_ledger(spark, odd_dir, tmp_path):
-    checks = [row for row in sql_rows("ledger_grace_checks", odd_dir) if row.report_date == MARCH]
-    tables = read_book(odd_dir) | {"defaulters_check": [row.asDict() for row in checks]}
-    expected = sql_rows("ageing_spool", write_book(tmp_path, **tables))
+def test_a_backfilled_month_is_its_report_on_the_best_checks(spark, odd_dir, tmp_path):
+    tables = read_book(odd_dir)
+    implied = [row.asDict() for row in sql_rows("ledger_grace_checks", odd_dir)]
+    checks = {
+        (JANUARY, "ledger"): [row for row in implied if row["report_date"] == JANUARY],
+        (FEBRUARY, "captured"): tables["defaulters_check_archive"],
+    }
 
     history = publishing.ageing_backfill(spark, odd_dir)
 
-    march = history.where(history.report_date == MARCH).drop("report_date")
-    assert bag(march) == Counter(map(tuple, expected))
-    assert (FEBRUARY, "2025-03-05") in bag(history.select("report_date", "report_reference_date"))
+    def month_of(month, source):
+        rows = history.where((history.report_date == month) & (history.check_source == source))
+        return rows.drop("report_date", "check_source")
+
+    assert_matches_sql(month_of(MARCH, "captured"), "ageing_spool", odd_dir)
+    for (month, source), rows in checks.items():
+        data_dir = write_book(tmp_path / source, **tables | {"defaulters_check": rows})
+        report = ageing_spool(spark, data_dir, ReportPeriod(month))
+        assert bag(month_of(month, source)) == bag(report)
+
+
+def test_checks_from_the_ledger_mostly_agree_with_the_captured_ones(spark, sample_dir):
+    month = ["report_date", "contract_number"]
+    captured = DEFAULTERS_CHECK_ARCHIVE.read(spark, sample_dir).dropna().toPandas()
+    implied = ledger_grace_checks(spark, sample_dir).toPandas()
+
+    latest = captured.groupby(month).max()
+    both = implied.merge(latest, on=month)
+
+    assert len(both) > 0.9 * len(latest)
+    assert (both.paidperiod_x == both.paidperiod_y).mean() > 0.8
+    assert (both.payment_date_x == both.payment_date_y).mean() > 0.9

@@ -1,11 +1,23 @@
 """Revising a month, checked against reports made from scratch on the corrected sources."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 from duebook.jobs import revisions
 from duebook.plans.audits import incentive_clawback
-from tests.books import MARCH, month_end, read_book, write_book
+from duebook.plans.risk import reinstated_contracts
+from tests.books import (
+    FEBRUARY,
+    MARCH,
+    check,
+    entry,
+    forgiveness,
+    month_end,
+    payment,
+    read_book,
+    snapshot,
+    write_book,
+)
 from tests.compare import assert_matches_sql, bag, sql_rows, stored_files
 from tests.stops import stopped_at_write
 
@@ -32,6 +44,22 @@ def test_the_live_report_follows_the_checks_day_by_day(spark, odd_dir, tmp_path)
     assert files_so_far < final_files == stored_files(output)
 
 
+def test_a_check_that_lands_after_its_day_still_counts(spark, tmp_path):
+    data_dir = write_book(
+        tmp_path / "in",
+        activity_log=[snapshot(n, month) for n in (1, 2) for month in (FEBRUARY, MARCH)],
+        contract_base=[entry(1), entry(2)],
+        defaulters_check=[check(2, 3, "2025-04-01")],
+    )
+    revisions.ageing_grace_upsert(spark, data_dir, str(tmp_path), through=date(2025, 4, 2))
+    write_book(data_dir, defaulters_check=[check(1, 3, "2025-04-02")])
+
+    report = revisions.ageing_grace_upsert(spark, data_dir, str(tmp_path))
+
+    assert {row.final_collection_status for row in report.collect()} == {"> 5days Delay Paid"}
+    assert_matches_sql(report, "ageing_grace_upsert", data_dir)
+
+
 def figures(base):
     """Each contract's cash, incentive and smallest status in a base table."""
     rows = defaultdict(list)
@@ -71,21 +99,90 @@ def test_restating_equals_a_report_on_a_ledger_booked_on_time(spark, odd_dir, tm
     assert bag(restated) == Counter(map(tuple, after))
 
 
+def without_refunded(ledger):
+    """The ledger after each refund has taken the latest recent repayment of its size."""
+    stacks, gone = defaultdict(list), set()
+    needed = ("contract_number", "payment_date", "amount")
+
+    def order(row):
+        return row["payment_date"], row["payment_classification"] == "Refund", row["report_date"]
+
+    for row in sorted((row for row in ledger if all(map(row.get, needed))), key=order):
+        stack = stacks[row["contract_number"], abs(row["amount"])]
+        if row["payment_classification"] in ("Repayment", "Check") and row["amount"] > 0:
+            stack.append(row)
+        elif row["payment_classification"] == "Refund" and stack:
+            if row["payment_date"] - stack[-1]["payment_date"] <= timedelta(hours=720):
+                gone.add(id(stack.pop()))
+    return [row for row in ledger if id(row) not in gone or row["report_date"] != MARCH]
+
+
 def test_a_clawback_equals_a_report_on_a_ledger_without_the_refunded(spark, sample_dir, tmp_path):
-    refunded = {
-        (row.contract_number, row.matched_at, abs(row.amount), MARCH)
-        for row in sql_rows("refund_matching", sample_dir)
-        if row.matched_at
+    tables, lost = read_book(sample_dir), Counter()
+    tables["daily_transactions"] = without_refunded(tables["daily_transactions"])
+    for sign, data_dir in ((1, sample_dir), (-1, write_book(tmp_path, **tables))):
+        for row in sql_rows("incentive_base_table", data_dir):
+            incentive = row.total_incentive_collection or 0
+            lost[row.contract_number, row.current_agent_id] += sign * incentive
+
+    claims = incentive_clawback(spark, sample_dir).collect()
+
+    assert claims
+    assert {(row.contract_number, row.current_agent_id): row.clawback for row in claims} == +lost
+
+
+def test_one_refund_cancels_one_repayment(spark, tmp_path):
+    # Per contract: periods paid by February, when 100 was paid, and when 100 was refunded.
+    stories = {
+        1: (2, ["03-11", "03-11"], ["03-20"]),
+        2: (1, ["03-05", "03-11"], ["03-20", "03-21"]),
+        3: (1, ["03-05", "03-11"], ["03-20"]),
+        4: (2, ["03-11"], ["04-10 00:00:00"]),
+        5: (2, ["03-11"], ["04-10 00:00:01"]),
+        6: (2, ["03-11"], ["03-10"]),
+    }
+    log, ledger = [], []
+    for contract, (periods, paid, refunded) in stories.items():
+        log += [snapshot(contract, FEBRUARY, paidperiod=periods)]
+        log += [snapshot(contract, MARCH, paidperiod=3)]
+        ledger += [payment(contract, f"2025-{at}") for at in paid]
+        refund = {"payment_classification": "Refund"}
+        ledger += [payment(contract, f"2025-{at}", -100, **refund) for at in refunded]
+    register = [entry(contract, current_agent_id=10 * contract) for contract in stories]
+    book = write_book(tmp_path, activity_log=log, contract_base=register, daily_transactions=ledger)
+
+    claims = incentive_clawback(spark, book).drop("status_before", "status_after")
+
+    assert set(bag(claims)) == {
+        (2, 20, 200, 0, 200, 100, 100),
+        (3, 30, 200, 100, 200, 100, 100),
+        (4, 40, 100, 0, 100, 0, 100),
     }
-    identity = ("contract_number", "payment_date", "amount", "report_date")
-    tables = read_book(sample_dir)
-    tables["daily_transactions"] = [
-        row for row in tables["daily_transactions"] if tuple(map(row.get, identity)) not in refunded
-    ]
-    after = sql_rows("incentive_base_table", write_book(tmp_path, **tables))
 
-    changes = incentive_clawback(spark, sample_dir).collect()
 
-    expected = differences(sql_rows("incentive_base_table", sample_dir), after)
-    assert Counter(tuple(row)[:-1] for row in changes) == expected
-    assert all(row.clawback == row.incentive_before - row.incentive_after for row in changes)
+def test_a_reinstated_contract_is_graded_as_forgiven_on_its_old_cycle(spark, tmp_path):
+    taken = {1: "2025-02-27", 2: "2025-02-28", 3: "2025-03-31", 4: "2025-02-01", 5: "2025-02-01"}
+    closing = {4: {"days_deficit": 0, "next_status_update": "2025-02-28"}}
+    data_dir = write_book(
+        tmp_path,
+        activity_log=[
+            *(snapshot(n, FEBRUARY) for n in taken),
+            snapshot(6, FEBRUARY, status="REPOSSESSED"),
+            *(snapshot(n, MARCH, **closing.get(n, {})) for n in (*taken, 6, 6)),
+        ],
+        contract_base=[entry(n) for n in (*taken, 6)],
+        daily_transactions=[payment(1, "2025-03-16", 10)],
+        forgiven_contracts=[forgiveness(5, "2025-03-20")],
+        repossessions=[{"contract_number": n, "repossessed_date": on} for n, on in taken.items()],
+    )
+
+    found = reinstated_contracts(spark, data_dir).drop("current_agent_id")
+
+    due, unpaid, revised = date(2025, 3, 11), "> 5days Delay Unpaid", ["Revised Anniversary"] * 2
+    assert bag(found) == {
+        (1, date(2025, 2, 27), FEBRUARY, due, *revised, 25, "1-5days Delay", unpaid): 1,
+        (2, FEBRUARY, MARCH, due, *revised, 25, unpaid, unpaid): 1,
+        (4, date(2025, 2, 1), FEBRUARY, due, "Defaulter", "Unpaid", 25, unpaid, unpaid): 1,
+        (5, date(2025, 2, 1), FEBRUARY, date(2025, 3, 20), *revised, 16, unpaid, unpaid): 1,
+        (6, FEBRUARY, MARCH, due, *revised, 25, unpaid, unpaid): 2,
+    }

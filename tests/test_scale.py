@@ -1,7 +1,7 @@
 """What keeps the queries fast on a large book: their plans, and how they spread a huge account."""
 
 import re
-from contextlib import contextmanager
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,29 +10,20 @@ from duebook.jobs.loading import source_tables_load
 from duebook.operators import cash_flow, ledger_audits
 from duebook.operators.copies import surplus_copies
 from duebook.plans import monthly, performance
-from duebook.sources import PAYMENT_FILES, payment_lines
+from duebook.session import temporary_settings
+from duebook.sources import DAILY_TRANSACTIONS, PAYMENT_FILES, payment_lines
 from tests.books import FEBRUARY, MARCH, check, entry, snapshot, write_book
 from tests.compare import bag
 
 # The JVM leaves a longer method to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8_000
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-def largest_share(result):
-    """The share of the rows that the busiest task produces, where small tasks are not merged."""
-    with settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+def largest_share(result, settings=UNMERGED):
+    """The share of the rows that the busiest task produces."""
+    with temporary_settings(result.sparkSession, settings):
         tasks = [rows for _, rows in result.groupBy(F.spark_partition_id()).count().collect()]
     return max(tasks) / sum(tasks)
 
@@ -60,11 +51,36 @@ def test_the_report_reads_two_snapshots_and_the_ledger_once(spark, odd_dir, tmp_
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def scans(plan):
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+
+
+def test_building_the_report_starts_no_job_and_plans_few_scans(spark, odd_dir, explain):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "building")
+    report = monthly.ageing_spool(spark, odd_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert scans(explain(report)) == {
+        "activity_log": 4,
+        "contract_base": 1,
+        "daily_transactions": 1,
+        "forgiven_contracts": 1,
+        "defaulters_check": 1,
+    }
+    assert not jobs("building")
+
+
+def test_the_plan_of_the_statements_scans_the_ledger_once(spark, odd_dir, explain):
+    statements = cash_flow.statements(DAILY_TRANSACTIONS.read(spark, odd_dir), 100)
+    assert scans(explain(statements)) == {"daily_transactions": 1}
+
+
 @pytest.mark.parametrize("limit", ["10MB", "-1"])
 @pytest.mark.parametrize("query", [monthly.ageing_spool, performance.agent_incentive_trend])
 def test_the_rules_stay_small_enough_to_be_compiled(spark, odd_dir, explain, query, limit):
     static = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": limit}
-    with settings(spark, static):
+    with temporary_settings(spark, static):
         code = explain(query(spark, odd_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= LONGEST_COMPILED_METHOD
 
@@ -102,7 +118,7 @@ def test_a_huge_surplus_of_one_row_is_shared_among_the_tasks(spark):
     assert largest_share(surplus) < 1 / 3
 
 
-@pytest.mark.parametrize(("checks", "snapshots"), [(200_001, 2), (2, 200_001)])
+@pytest.mark.parametrize(("checks", "snapshots"), [(200_001, 2), (2, 200_001), (2000, 2000)])
 def test_a_contract_with_a_flood_of_repeats_is_shared_among_the_tasks(
     spark, tmp_path, checks, snapshots
 ):
@@ -120,3 +136,18 @@ def test_a_contract_with_a_flood_of_repeats_is_shared_among_the_tasks(
     counts = report.groupBy("contract_number", "paidperiod_ii").count()
     assert set(bag(counts)) == {(1, 3, checks * snapshots), (2, 2, 1)}
     assert largest_share(report) < 1 / 3
+    assert largest_share(report, NO_BROADCASTS) < 1 / 3
+
+
+def test_the_combinations_of_conflicting_snapshots_are_shared_among_the_tasks(spark, tmp_path):
+    closing = [
+        snapshot(1, MARCH, system_id=f"U{n}", days_deficit=n, status=f"S{n}") for n in range(101)
+    ]
+    log = [snapshot(1, FEBRUARY), *closing]
+    data_dir = write_book(tmp_path, activity_log=log, contract_base=[entry(1)])
+
+    report = monthly.ageing_spool(spark, data_dir)
+
+    distinct = F.count_distinct("system_id", "days_deficit", "status")
+    assert report.agg(F.count("*"), distinct).first() == (101**3, 101**3)
+    assert largest_share(report, NO_BROADCASTS) < 1 / 3

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.session import temporary_settings
+from duebook.storage import files, named
 from duebook.storage.batches import AppendTable, KeyedTable
-from duebook.storage.scratch import scratch_folder
+from duebook.storage.scratch import scratch_folder, working_tables
 from duebook.storage.tables import store_months
 from tests.books import MARCH
-from tests.compare import bag
+from tests.compare import bag, stored_files
 
 SCHEMA = StructType().add("name", "string").add("value", "long")
 
@@ -39,6 +41,61 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_generations(spark, tmp_p
     assert all("generation=12/" in file for file in table.read().inputFiles())
 
 
+def bytes_read(spark):
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(each.getBytesRead() for each in statistics)
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    view = f"{named.trial_database(spark)}.totals"
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], generation_batches=3, view=view)
+
+    def add_up(rows):
+        return rows.groupBy("name").agg(F.sum("value").alias("value"))
+
+    large = spark.range(1_000_000).selectExpr("hex(xxhash64(id)) AS name", "id AS value")
+    table.merge(large.union(table_of(spark, [("7", 100), (None, 200)])), 0, add_up)
+    stored = files.size_of(spark, str(tmp_path))
+
+    # Hadoop does not count vectored reads.
+    with temporary_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        for batch_id, name in enumerate(["7", "new", None, "7", "7"], 1):
+            before = bytes_read(spark)
+            table.merge(table_of(spark, [(name, 1)]), batch_id, add_up)
+            assert 0 < bytes_read(spark) - before < stored / 5
+
+    assert files.size_of(spark, str(tmp_path)) < 1.01 * stored
+    for rows in (table.read(), spark.table(view)):
+        changed = rows.where("name IN ('7', 'new') OR name IS NULL")
+        assert bag(changed) == {("7", 103): 1, ("new", 1): 1, (None, 201): 1}
+    assert table.read().count() == 1_000_003
+
+
+def test_a_long_run_merges_its_own_folders_and_no_others(spark, tmp_path):
+    def run(batch_ids):
+        table = AppendTable(spark, str(tmp_path), SCHEMA, ["name"], merged_folders=2)
+        for batch_id in batch_ids:
+            table.append(table_of(spark, [("a", batch_id)]), batch_id)
+        return table
+
+    run([0, 1])
+    earlier = stored_files(tmp_path / "batches=0_0")
+    table = run([1, 2, 3, 3, 4, 5, 6])
+
+    folders = {folder.name.removeprefix("batches=") for folder in tmp_path.iterdir()}
+    assert folders == {"0_0", "1_4", "5_5", "6_6"}
+    assert stored_files(tmp_path / "batches=0_0") == earlier
+    plain = spark.read.parquet(str(tmp_path)).select("name", "value", "batch_id")
+    assert bag(table.read()) == bag(plain) == {("a", n, n): 1 for n in range(7)}
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark) as keep:
+        (file,) = keep(spark.range(1, numPartitions=1)).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
 def test_appending_a_batch_again_replaces_it(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, ["name"])
     assert table.read().isEmpty()
