@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.joins import union_all
 from duebook.llm.selection import document_key, not_matching
 from duebook.llm.workers import apply_to_text
 from duebook.storage.scratch import materialise
@@ -74,10 +75,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` finds nothing."""
     scans = _scans(items, window_words, automaton_bytes)
-    is_clean = F.size(next(scans).spans) == 0
-    hit = [materialise(docs.where(F.size(scan.spans) > 0).select(document_key())) for scan in scans]
-    if hit:
-        docs = not_matching(docs, document_key(), reduce(DataFrame.union, hit))
+    is_clean, key = F.size(next(scans).spans) == 0, document_key().alias("key")
+    if hit := [materialise(docs.where(F.size(scan.spans) > 0).select(key)) for scan in scans]:
+        docs = not_matching(docs, document_key(), union_all(hit))
     return docs.where(is_clean)
 
 
