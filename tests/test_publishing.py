@@ -10,7 +10,7 @@ from duebook import ReportPeriod
 from duebook.jobs import loading, publishing
 from duebook.plans.cash import ledger_grace_checks
 from duebook.plans.monthly import ageing_spool
-from duebook.sources import DEFAULTERS_CHECK_ARCHIVE, SourceError
+from duebook.sources import ACTIVITY_LOG, DEFAULTERS_CHECK_ARCHIVE, SourceError
 from tests.books import FEBRUARY, JANUARY, MARCH, payment, read_book, snapshot, write_book
 from tests.compare import assert_matches_sql, bag, sql_rows, stored_files
 from tests.stops import stopped_at_write, unreadable
@@ -153,7 +153,9 @@ def test_a_backfilled_month_is_its_report_on_the_best_checks(spark, odd_dir, tmp
 
 def test_checks_from_the_ledger_mostly_agree_with_the_captured_ones(spark, sample_dir):
     month = ["report_date", "contract_number"]
-    captured = DEFAULTERS_CHECK_ARCHIVE.read(spark, sample_dir).dropna().toPandas()
+    checks = DEFAULTERS_CHECK_ARCHIVE.read(spark, sample_dir).dropna()
+    # A contract without a snapshot at the month end is in no report, whatever its checks say.
+    captured = checks.join(ACTIVITY_LOG.read(spark, sample_dir), month, "left_semi").toPandas()
     implied = ledger_grace_checks(spark, sample_dir).toPandas()
 
     latest = captured.groupby(month).max()
