@@ -11,7 +11,6 @@ Only built-in functions run, and no text but those of the hits is shuffled or st
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,10 +209,9 @@ def _decide(rows: DataFrame) -> DataFrame:
 
 def _stored_at(docs: DataFrame) -> str | None:
     """The Parquet file or folder of which `docs` is a plain reading, if there is one."""
-    spark, inputs = docs.sparkSession, sorted(map(unquote, docs.inputFiles()))
-    if not inputs:
+    plan, inputs = docs._jdf.queryExecution().optimizedPlan(), sorted(docs.inputFiles())
+    if not inputs or plan.nodeName() != "LogicalRelation" or str(plan.relation()) != "parquet":
         return None
-    folder = inputs[0].rpartition("/")[0]
-    names = [name for name in files.names_in(spark, folder) if not name.startswith(("_", "."))]
-    path = folder if inputs == [files.join(folder, name) for name in names] else inputs[0]
-    return path if spark.read.schema(docs.schema).parquet(path).sameSemantics(docs) else None
+    root = str(plan.relation().location().rootPaths().head())
+    whole = docs.sparkSession.read.schema(docs.schema).parquet(root)
+    return root if sorted(whole.inputFiles()) == inputs else None
