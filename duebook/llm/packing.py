@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from duebook.llm.vocabulary import CACHED_WORDS, Vocabulary, read_definition
-from duebook.llm.workers import make_importable, text_slices
+from duebook.llm.workers import prepare_workers, text_slices
 
 SEQUENCE_TOKENS = 2048
 # Causal attention against the rest of a transformer layer of width 1024: 2 d n**2 to 24 d**2 n.
@@ -62,7 +62,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    make_importable(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(read_definition(tokenizer_path)))
     end = _ID.pack(end_id)
 

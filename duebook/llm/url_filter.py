@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.selection import bounded_sample
-from duebook.llm.workers import make_importable
+from duebook.llm.workers import prepare_workers
 
 RULE_SCHEMA = "verdict string, host string, path string"
 
@@ -40,7 +40,7 @@ def judge_urls(
     keys are cut into `ranges`, by default one per shuffle partition; a busy host spans many.
     """
     spark = pages.sparkSession
-    make_importable(spark)
+    prepare_workers(spark)
     url = F.coalesce("url", F.lit(""))
     urls = pages.select(
         "page_id",

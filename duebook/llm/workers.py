@@ -11,13 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from duebook.llm.words import map_slices, slice_bounds
+from duebook.llm.words import SLICE_BYTES, map_slices, slice_bounds
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _INSTALLED_IN = str(Path(__file__).resolve().parents[2])
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let Python workers also look for the package where this process found it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find the package where this process did, and feed them small batches.
+
+    Spark's default batch is copied several times on its way, which costs an executor hundreds of
+    megabytes outside its heap. A size that the session has set for itself is left as it is.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), _INSTALLED_IN]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
@@ -31,7 +38,7 @@ def apply_to_text(
     The model is broadcast, so its size must be bounded. A worker keeps its copy from task to task,
     together with whatever the model has built or cached.
     """
-    make_importable(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def apply_model(texts: pa.Array) -> pa.Array:
@@ -44,7 +51,7 @@ def map_text_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """The rows that `function` makes of each slice of `rows`, which have a column `text`."""
-    make_importable(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(function, text_slices(batches)), schema)
 
 
