@@ -25,8 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from duebook.llm.selection import document_key, mark_matching, matching, not_matching
-from duebook.llm.shingles import Similarity, screen
+from duebook.llm.selection import (
+    document_key,
+    mark_matching,
+    matching,
+    not_matching,
+    possibly_matching,
+)
+from duebook.llm.shingles import HASH_BITS, Similarity, screen
 from duebook.llm.signature_tree import Block, Node
 from duebook.llm.workers import map_text_slices
 from duebook.operators.linkage import component_roots
@@ -230,7 +236,7 @@ class _Blocks:
         ).agg(F.min("size").alias("smallest"), F.max("left").alias("most_left"))
         sides = F.when(F.col("is_common"), F.lit([False])).otherwise(F.lit([False, True]))
         overlap = F.least("left", "most_left")
-        visits = (
+        visits = keep(
             unsettled.withColumn("side", F.explode(sides))
             .join(offers, ["shingle", "side"])
             .where(F.col("block") != F.col("other"))
@@ -238,14 +244,17 @@ class _Blocks:
             .select("node", "block", "other", "label")
             .distinct()
         )
-        return visits.join(self.sets, "node")
+        visitors = possibly_matching(self.sets, F.col("node"), visits.select("node"))
+        return visits.join(visitors, "node")
 
 
 def _shared_lists(classes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The sets that share enough shingles with others to link, each with the list of those."""
     held = classes.select("node", _listed().alias("size"), F.explode("shingles").alias("shingle"))
     counts = keep(held.groupBy("shingle").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle
+    # With its frequency, on a log scale, in the top byte, a shingle sorts as a single number.
+    frequency = F.shiftleft(F.floor(3 * F.log2("count")), HASH_BITS)
+    rarest_first = F.sort_array(F.collect_list(frequency + F.col("shingle")))
     sets = held.join(counts, "shingle").groupBy("node", "size").agg(rarest_first.alias("shingles"))
     return keep(sets.where(similarity.could_link(_listed(), F.col("size"))))
 

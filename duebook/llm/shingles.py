@@ -19,6 +19,8 @@ from duebook.llm.workers import map_text_slices
 
 Count = TypeVar("Count", int, np.ndarray, Column)
 
+# A hash leaves the top byte of a 64-bit number free for an order among the shingles.
+HASH_BITS = 56
 # One task of the screen holds the shingles of about this much text.
 _SHARD_BYTES = 32 << 20
 # Stands in for the holder of a shingle that is already known to have several.
@@ -33,7 +35,7 @@ class Similarity:
     """Two texts link if their sets of `width`-word shingles have a Jaccard index of `percent`.
 
     Words are cut at ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
-    has the whole sequence as its only one. Shingles are compared by their 64-bit hashes.
+    has the whole sequence as its only one. Shingles are compared by hashes of `HASH_BITS`.
     """
 
     width: int = 5
@@ -53,7 +55,8 @@ class Similarity:
             if 0 < end - start < self.width:
                 own = reduce(chain_hashes, hashes[start:end, None])
             else:
-                own = np.sort(shingles[start : max(start, end - self.width + 1)])
+                own = shingles[start : max(start, end - self.width + 1)]
+            own = np.sort(own >> 64 - HASH_BITS)
             sets.append(own[run_starts(own)].view(np.int64))
         return sets
 
