@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training.
 
-Every operator takes DataFrames and returns one. Documents are rows with a `doc_id` and a `text`;
-their other columns may have any names. `queries` applies the operators to a data folder. The rest
-of duebook does not depend on this package.
+Every operator takes DataFrames and returns one. Documents are rows with an integer `doc_id` and a
+`text`; their other columns may have any names. `queries` applies the operators to a data folder.
+The rest of duebook does not depend on this package.
 """

@@ -6,7 +6,8 @@
 3. Each set joins the most typical set that it has a prefix shingle in common with, its leader. The
    followers of a leader are cut into blocks, and each block's tree is joined with itself.
 4. Two blocks' trees are joined only for sets that still have a prefix shingle in common and are not
-   yet known to be connected. So a huge group of near copies costs time in proportion to its size.
+   yet known to be connected. So a huge group of near copies costs time in proportion to its size,
+   and only the sets that just miss it are compared with all of it.
 
 Totals are stored before they are joined back to their rows. That gives the join two plain inputs,
 so that Spark can split a key that many rows have.
@@ -178,10 +179,11 @@ class _Blocks:
     Attributes:
         sets: `node`, its whole `size`, and the `shingles` that others have too, the rarest first.
         prefixes: `shingle`, `node`, `size`, and how many shingles are `left` from that one on.
-        places: `node`, its `block`, and the `leader` that the block's sets follow.
+        places: `node`, its `block`, the `leader` that it follows, and that one's count of `blocks`.
     """
 
     similarity: Similarity
+    block_shingles: int
     sets: DataFrame
     prefixes: DataFrame
     places: DataFrame
@@ -194,10 +196,8 @@ class _Blocks:
         prefixes = _prefixes(sets, similarity, keep)
         best = F.min("leader").node.alias("leader")
         followers = keep(prefixes.groupBy("node", "listed").agg(best))
-        blocks = F.ceil(F.sum(F.col("listed") + _SET_WEIGHT) / block_shingles).alias("blocks")
-        block = F.xxhash64("leader", F.pmod("node", "blocks")).alias("block")
-        places = followers.join(keep(followers.groupBy("leader").agg(blocks)), "leader")
-        return cls(similarity, sets, prefixes, keep(places.select("node", block, "leader")))
+        places = keep(_with_block(followers, block_shingles, keep, is_recut=False))
+        return cls(similarity, block_shingles, sets, prefixes, places)
 
     def own_tiles(self) -> DataFrame:
         """Each block by itself. Its leader comes along, which connects the blocks of one group."""
@@ -211,16 +211,16 @@ class _Blocks:
         Sets with the same `label` are known to be connected. For each shingle, the sets with its
         commonest label need not meet each other, and that is nearly all sets of a large group.
         """
-        places = self.places.select("node", "block")
-        if labels is None:
-            places = places.withColumn("label", F.col("node"))
-        else:
-            places = places.join(labels, "node", "left")
-            places = places.withColumn("label", F.coalesce("label", "node"))
+        places = self.places.withColumn("label", F.col("node"))
+        if labels is not None:
+            places = self._recut(labels, keep)
+        places = places.select("node", "block", "label", "is_recut")
         placed = keep(self.prefixes.select("shingle", "node", "size", "left").join(places, "node"))
+        # Sets that met in their first block have the same value here.
+        met_in = F.when(F.col("is_recut"), F.col("node")).otherwise(F.col("block"))
         contested = (
             placed.groupBy("shingle", "label")
-            .agg(F.count("*").alias("sets"), F.min("block").alias("a"), F.max("block").alias("z"))
+            .agg(F.count("*").alias("sets"), F.min(met_in).alias("a"), F.max(met_in).alias("z"))
             .groupBy("shingle")
             .agg(
                 F.max(F.struct("sets", "label")).label.alias("commonest"),
@@ -239,7 +239,7 @@ class _Blocks:
         visits = keep(
             unsettled.withColumn("side", F.explode(sides))
             .join(offers, ["shingle", "side"])
-            .where(F.col("block") != F.col("other"))
+            .where((F.col("block") != F.col("other")) | F.col("is_recut"))
             .where(self.similarity.links(overlap, F.col("size"), F.col("smallest")))
             .select("node", "block", "other", "label")
             .distinct()
@@ -247,6 +247,26 @@ class _Blocks:
         visitors = possibly_matching(self.sets, F.col("node"), visits.select("node"))
         return visits.join(visitors, "node")
 
+    def _recut(self, labels: DataFrame, keep: Keep) -> DataFrame:
+        """The places with labels, and a large group's unconnected sets in blocks of their own.
+
+        Left where they are, a few in every block, they would make all the group's blocks meet.
+        """
+        label = F.coalesce("label", "node")
+        places = self.places.join(labels, "node", "left").withColumn("label", label)
+        is_apart = (F.col("label") != F.col("leader")) & (F.col("blocks") > 1)
+        apart = places.where(is_apart).drop("blocks")
+        recut = _with_block(apart, self.block_shingles, keep, is_recut=True)
+        return places.where(~is_apart).unionByName(recut)
+
+
+def _with_block(sets: DataFrame, block_shingles: int, keep: Keep, *, is_recut: bool) -> DataFrame:
+    """Deal each leader's `sets` over as many blocks as their shingles need."""
+    blocks = F.ceil(F.sum(F.col("listed") + _SET_WEIGHT) / block_shingles).alias("blocks")
+    block = F.xxhash64("leader", F.pmod("node", "blocks"), F.lit(is_recut))
+    counted = sets.join(keep(sets.groupBy("leader").agg(blocks)), "leader")
+    return counted.withColumns({"block": block, "is_recut": F.lit(is_recut)})
+
 
 def _shared_lists(classes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The sets that share enough shingles with others to link, each with the list of those."""
