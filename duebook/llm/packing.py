@@ -7,8 +7,8 @@ pools of bounded size from its own documents and packs them one by one; nothing
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from duebook.llm.vocabulary import CACHED_WORDS, Vocabulary, read_definition
-from duebook.llm.workers import prepare_workers, text_slices
+from duebook.llm.vocabulary import TokenFold, Vocabulary, read_definition
+from duebook.llm.words import Words
+from duebook.llm.workers import map_batches, text_slices
 
 SEQUENCE_TOKENS = 2048
 # Causal attention against the rest of a transformer layer of width 1024: 2 d n**2 to 24 d**2 n.
@@ -62,7 +63,6 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(read_definition(tokenizer_path)))
     end = _ID.pack(end_id)
 
@@ -80,7 +80,7 @@ def pack_documents(
 
     # Sorted, so that the pools do not depend on the order in which a partition's rows arrive.
     rows = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    pieces = rows.mapInArrow(pack_partition, from_arrow_schema(_PIECES))
+    pieces = map_batches(rows, pack_partition, from_arrow_schema(_PIECES))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -169,27 +169,19 @@ class _Encoder:
         self._definition = definition
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        words = self._vocabulary.words(texts)
-        per_word = pa.array(list(map(self._encode_word, words.vocabulary)), pa.large_binary())
-        per_text = pa.LargeListArray.from_arrays(words.offsets, per_word.take(words.codes))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+        return self._fold(texts).to_pylist()
 
     @cached_property
-    def _vocabulary(self) -> Vocabulary:
-        return Vocabulary(self._definition)
+    def _fold(self) -> TokenFold:
+        vocabulary = Vocabulary(self._definition)
 
-    @cached_property
-    def _encode_word(self) -> Callable[[str], bytes]:
-        vocabulary = self._vocabulary
-
-        @lru_cache(CACHED_WORDS)
-        def encode_pre_token(pre_token: str) -> bytes:
+        def encode(pre_token: str) -> bytes:
             if pre_token in vocabulary.special_ids:
                 return _ID.pack(vocabulary.special_ids[pre_token])
             return b"".join([_ID.pack(token.id) for token in vocabulary.model.tokenize(pre_token)])
 
-        @lru_cache(vocabulary.cached_words)
-        def encode_word(word: str) -> bytes:
-            return b"".join(map(encode_pre_token, vocabulary.pre_tokens(word)))
+        def join(words: Words, token_ids: pa.Array) -> pa.Array:
+            per_text = pa.LargeListArray.from_arrays(words.offsets, token_ids.take(words.codes))
+            return pc.binary_join(per_text, pa.scalar(b"", token_ids.type))
 
-        return encode_word
+        return TokenFold(vocabulary, encode, pa.large_binary(), join)

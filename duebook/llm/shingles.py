@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.words import Words, chain_hashes, offsets_of, run_starts
-from duebook.llm.workers import map_text_slices
+from duebook.llm.workers import map_batches, map_text_slices
 
 Count = TypeVar("Count", int, np.ndarray, Column)
 
@@ -28,6 +28,7 @@ _SEVERAL = 0
 _POSTINGS = (
     "shard int, shingles array<long>, holders array<long>, askers array<long>, needs array<long>"
 )
+_ANSWERS = "text_hash long, needs long"
 
 
 @dataclass(frozen=True)
@@ -80,10 +81,9 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, total_bytes // _SHARD_BYTES)
     post = partial(_post, similarity, shards)
+    postings = map_text_slices(texts.select("text_hash", "text"), post, _POSTINGS)
     return (
-        map_text_slices(texts.select("text_hash", "text"), post, _POSTINGS)
-        .repartitionById(shards, "shard")
-        .mapInArrow(_answer, "text_hash long, needs long")
+        map_batches(postings.repartitionById(shards, "shard"), _answer, _ANSWERS)
         .groupBy("text_hash")
         .agg(F.count_if(F.col("needs").isNull()).alias("shared"), F.min("needs").alias("needs"))
         .where("shared >= needs")

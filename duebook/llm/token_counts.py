@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.vocabulary import CACHED_WORDS, Vocabulary, read_definition
+from duebook.llm.vocabulary import TokenFold, Vocabulary, read_definition
+from duebook.llm.words import Words
 from duebook.llm.workers import apply_to_text
 
 
@@ -62,31 +63,23 @@ class _Counter:
         self._definition = definition
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words = self._vocabulary.words(texts)
-        per_word = np.fromiter(map(self._count_word, words.vocabulary), np.int64)
-        return pa.array(words.totals(per_word[words.codes]).astype(np.int64))
+        return self._fold(texts)
 
     @cached_property
-    def _vocabulary(self) -> Vocabulary:
-        return Vocabulary(self._definition)
-
-    @cached_property
-    def _count_word(self) -> Callable[[str], int]:
-        vocabulary, model = self._vocabulary, json.loads(self._definition)["model"]
+    def _fold(self) -> TokenFold:
+        vocabulary, model = Vocabulary(self._definition), json.loads(self._definition)["model"]
         known, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         ranks = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
 
-        @lru_cache(CACHED_WORDS)
-        def count_pre_token(pre_token: str) -> int:
+        def count(pre_token: str) -> int:
             if pre_token in vocabulary.special_ids:
                 return 1
             spelt = [*pre_token[:-1], pre_token[-1] + word_end]
             symbols = [symbol for symbol in spelt if symbol in known]
             return len(symbols) - count_merges(symbols, ranks)
 
-        @lru_cache(vocabulary.cached_words)
-        def count_word(word: str) -> int:
-            return sum(map(count_pre_token, vocabulary.pre_tokens(word)))
+        def add_up(words: Words, counts: pa.Array) -> pa.Array:
+            return pa.array(words.totals(counts.to_numpy()[words.codes]).astype(np.int64))
 
-        return count_word
+        return TokenFold(vocabulary, count, pa.int64(), add_up)

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 from duebook.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# How many words a worker remembers the tokens of; each takes about 200 bytes.
-CACHED_WORDS = 1 << 18
 
+# A worker remembers its results for this many bytes of words, and as many of pre-tokens.
+_REMEMBERED_BYTES = 12 << 20
 # Printable Latin characters. None combines with a neighbour, so they are normalised one by one.
 _LATIN = "".join(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x250)]))
-_is_latin = re.compile(f"[{re.escape(_LATIN)}]+").fullmatch
 
 
 def read_definition(tokenizer_path: str | None = None) -> str:
@@ -45,39 +49,96 @@ class Vocabulary:
         self.model = library.model
         added = library.get_added_tokens_decoder()
         self.special_ids = {token.content: token_id for token_id, token in added.items()}
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        special = "|".join(map(re.escape, sorted(self.special_ids, key=len)[::-1])) or r"\b\B"
+        self._cut_at_special = re.compile(f"({special})").split
+        self._needs_library = f"[^{re.escape(_LATIN)}]|{special}"
         self._normalise = library.normalizer.normalize_str if library.normalizer else str
         self._cut = library.pre_tokenizer.pre_tokenize_str
         self._drops_spaces = self._by_library("a \t\n\v\f\rb") == ["a", "b"]
         self._latin = _LatinSteps.of(library) if self._drops_spaces else None
-        # Where white space counts, a word is a whole text, which is not worth remembering.
-        self.cached_words = CACHED_WORDS if self._drops_spaces else 0
 
     def words(self, texts: pa.Array) -> Words:
-        """Parts of the texts that are tokenized alike wherever they stand."""
-        return Words.split(texts) if self._drops_spaces else Words.whole(texts)
-
-    def pre_tokens(self, word: str) -> list[str]:
-        if self._special.search(word) is None:
-            return self._latin(word) if self._latin and _is_latin(word) else self._by_library(word)
-        return [
-            pre_token
-            for part in self._special.split(word)
-            for pre_token in ([part] if part in self.special_ids else self._by_library(part))
-        ]
+        """Parts that are tokenized alike wherever they stand; whole texts if white space counts."""
+        if self._drops_spaces:
+            return Words.split(texts)
+        return Words.of(texts.fill_null(""), np.arange(len(texts) + 1))
+
+    def pre_tokens(self, words: pa.Array) -> Words:
+        """The pre-tokens of each of these `words`."""
+        if self._latin is None or not len(words):
+            cut = pa.array(map(self._by_library, words.to_pylist()), pa.list_(pa.string()))
+            return Words.of(cut.values, cut.offsets.to_numpy())
+        is_other = pc.match_substring_regex(words, self._needs_library)
+        others = [" ".join(self._by_library(word)) for word in words.filter(is_other).to_pylist()]
+        spaced = pc.replace_with_mask(self._latin(words), is_other, pa.array(others, pa.string()))
+        return Words.split(spaced)
 
     def _by_library(self, text: str) -> list[str]:
-        return [pre_token for pre_token, _ in self._cut(self._normalise(text))]
+        pre_tokens = []
+        for part in self._cut_at_special(text):
+            if part in self.special_ids:
+                pre_tokens.append(part)
+            else:
+                pre_tokens += (pre_token for pre_token, _ in self._cut(self._normalise(part)))
+        return pre_tokens
+
+
+class TokenFold:
+    """One value for each text, made up from those of its pre-tokens, which are worked out once.
+
+    Args:
+        of_pre_token: The value of one pre-token, of type `kind`.
+        combine: The value of each text of some `Words`, from the values of their vocabulary.
+    """
+
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        of_pre_token: Callable[[str], object],
+        kind: pa.DataType,
+        combine: Callable[[Words, pa.Array], pa.Array],
+    ) -> None:
+        def of_words(words: pa.Array) -> pa.Array:
+            pre_tokens = vocabulary.pre_tokens(words)
+            return combine(pre_tokens, of_pre_tokens(pre_tokens.vocabulary))
+
+        of_pre_tokens = _Memory(lambda new: pa.array(map(of_pre_token, _strings(new)), kind), kind)
+        self._vocabulary, self._combine = vocabulary, combine
+        self._of_words = _Memory(of_words, kind)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = self._vocabulary.words(texts)
+        return self._combine(words, self._of_words(words.vocabulary))
+
+
+class _Memory:
+    """A function of distinct texts that remembers results. When full, it keeps only the latest."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> None:
+        self._compute = compute
+        self._texts, self._values = pa.array([], pa.large_string()), pa.array([], kind)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        # The smaller side is the one to hash, so the remembered texts are looked up in the new.
+        asked_at = pc.index_in(self._texts, texts).fill_null(-1).to_numpy()
+        places = np.full(len(texts), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = texts.filter(places < 0)
+        places[places < 0] = len(self._texts) + np.arange(len(new))
+        self._texts = pa.concat_arrays([self._texts, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        values = self._values.take(places)
+        if self._texts.nbytes > _REMEMBERED_BYTES:
+            self._texts, self._values = texts, values
+        return values
 
 
 @dataclass(frozen=True)
 class _LatinSteps:
-    """The library's steps as look-up tables, which are several times faster for a short word."""
+    """The library's steps for many short Latin words at once, which is several times faster."""
 
     normalised: dict[int, str]
     pattern: regex.Pattern
-    as_bytes: dict[int, str]
 
     @classmethod
     def of(cls, library: Tokenizer) -> _LatinSteps | None:
@@ -86,13 +147,25 @@ class _LatinSteps:
             case [
                 {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ] if library.normalizer:
+            ] if library.normalizer and not regex.compile(pattern).groups:
                 normalised = {ord(char): library.normalizer.normalize_str(char) for char in _LATIN}
-                to_bytes = library.pre_tokenizer[1].pre_tokenize_str
-                as_bytes = {ord(c): to_bytes(c)[0][0] for c in "".join(normalised.values())}
-                return cls(normalised, regex.compile(pattern), as_bytes)
+                return cls(normalised, regex.compile(f"\n|{pattern}"))
         return None
 
-    def __call__(self, word: str) -> list[str]:
-        matches = self.pattern.findall(word.translate(self.normalised))
-        return [match.translate(self.as_bytes) for match in matches]
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """Each word as its pre-tokens with spaces between them."""
+        lines = "\n".join(_strings(words)).translate(self.normalised)
+        spaced = " ".join(self.pattern.findall(lines)).encode()
+        symbols, _ = codecs.charmap_decode(spaced, "strict", _byte_symbols(keep=" \n"))
+        return pc.split_pattern(pa.array([symbols]), "\n").values
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _byte_symbols(keep: str) -> str:
+    """The symbol of each byte: itself if it is visible in Latin-1, or else the next from U+0100."""
+    spare, characters = count(0x100), list(map(chr, range(256)))
+    symbols = [c if c.isprintable() and c != " " else chr(next(spare)) for c in characters]
+    return "".join(char if char in keep else symbol for char, symbol in zip(characters, symbols))

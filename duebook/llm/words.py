@@ -20,7 +20,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 class Words:
     """The words of some texts: text `i` is `codes[offsets[i]:offsets[i + 1]]` of `vocabulary`."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -30,18 +30,13 @@ class Words:
         pieces = pc.ascii_split_whitespace(texts.fill_null(""))
         is_word = pc.not_equal(pieces.values, "")
         words_before = offsets_of(is_word.to_numpy(zero_copy_only=False))
-        return cls._encode(pieces.values.filter(is_word), words_before[pieces.offsets.to_numpy()])
+        return cls.of(pieces.values.filter(is_word), words_before[pieces.offsets.to_numpy()])
 
     @classmethod
-    def whole(cls, texts: pa.Array) -> Words:
-        """Take every text as a single word."""
-        return cls._encode(texts.fill_null(""), np.arange(len(texts) + 1))
-
-    @classmethod
-    def _encode(cls, words: pa.Array, offsets: np.ndarray) -> Words:
+    def of(cls, words: pa.Array, offsets: np.ndarray) -> Words:
+        """From the words of all texts, end to end."""
         encoded = words.dictionary_encode()
-        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(vocabulary, encoded.indices.to_numpy(), offsets)
+        return cls(encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy(), offsets)
 
     @property
     def counts(self) -> np.ndarray:
@@ -74,9 +69,10 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
-def hash_words(words: list[str]) -> np.ndarray:
+def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same on every machine."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)
 
 
 def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:

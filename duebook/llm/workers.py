@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from duebook.llm.words import SLICE_BYTES, map_slices, slice_bounds
 
+Result = TypeVar("Result")
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _INSTALLED_IN = str(Path(__file__).resolve().parents[2])
 
@@ -41,18 +45,37 @@ def apply_to_text(
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def apply_model(texts: pa.Array) -> pa.Array:
-        return map_slices(shared.value, texts)
+    def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(map_slices(shared.value, texts) for texts in batches)
 
     return F.arrow_udf(apply_model, from_arrow_type(returns))("text")
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """The rows that `function` makes of the batches of each partition."""
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: releasing_memory(function(batches)), schema)
+
+
 def map_text_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """The rows that `function` makes of each slice of `rows`, which have a column `text`."""
-    prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(function, text_slices(batches)), schema)
+    return map_batches(rows, lambda batches: map(function, text_slices(batches)), schema)
+
+
+def releasing_memory(results: Iterable[Result]) -> Iterator[Result]:
+    """Give a task's results, and then hand the memory that it has freed back to the system.
+
+    A worker outlives its tasks, and each of its allocators would otherwise stay at its own peak.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

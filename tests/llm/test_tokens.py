@@ -9,7 +9,7 @@ from itertools import accumulate
 from pathlib import Path
 from random import Random
 
-import pytest
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from duebook.llm.packing import Piece, assemble_sequences, balance, pack_documents
 from duebook.llm.queries import packed_sequences, token_counts
 from duebook.llm.token_counts import count_merges, count_tokens
-from duebook.llm.vocabulary import DEFAULT_TOKENIZER, Vocabulary, read_definition
+from duebook.llm.vocabulary import DEFAULT_TOKENIZER, TokenFold, Vocabulary, read_definition
 from tests.compare import bag
 from tests.llm.corpora import LANGUAGES, documents, prose, with_odd_rows, write_corpus
 
@@ -64,10 +64,26 @@ def test_counts_equal_the_librarys_where_white_space_matters(spark):
 def test_every_two_latin_characters_are_cut_as_by_the_library():
     vocabulary, library = Vocabulary(read_definition()), Tokenizer.from_file(tokenizer_path())
     latin = [char for char in CHARACTERS[:0x250] if char.isprintable() and char != " "]
-    for first in latin:
-        word = first.join(latin)
-        cut = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(word))
-        assert vocabulary.pre_tokens(word) == [pre_token for pre_token, _ in cut]
+    words = [first.join(latin) for first in latin]
+    cut, normalise = library.pre_tokenizer.pre_tokenize_str, library.normalizer.normalize_str
+
+    found = vocabulary.pre_tokens(pa.array(words))
+
+    expected = [[pre_token for pre_token, _ in cut(normalise(word))] for word in words]
+    pre_tokens = found.vocabulary.take(found.codes)
+    assert pa.LargeListArray.from_arrays(found.offsets, pre_tokens).to_pylist() == expected
+
+
+def test_results_stay_right_when_the_memory_of_words_fills_up(monkeypatch):
+    monkeypatch.setattr("duebook.llm.vocabulary._REMEMBERED_BYTES", 3000)
+
+    def add_up(words, lengths):
+        return pa.array(words.totals(lengths.to_numpy()[words.codes]))
+
+    letters = TokenFold(Vocabulary(read_definition()), len, pa.float64(), add_up)
+
+    for text in [prose(random, 60) for _ in range(20)] * 2 + ["ka", "ka", ""]:
+        assert letters(pa.array([text])).to_pylist() == [len("".join(text.split()))]
 
 
 @given(st.text("ab", max_size=30), st.permutations("a,a a,b b,a ab,a aa,b aa,aa b,ab".split()))
