@@ -184,15 +184,6 @@ REPORT_SOURCES = (
 )
 
 
-def require_report_schemas(spark: SparkSession, data_dir: str) -> None:
-    """Raise one `SourceError` that lists every schema problem of the report's sources."""
-    problems = [
-        problem for table in REPORT_SOURCES for problem in table.schema_problems(spark, data_dir)
-    ]
-    if problems:
-        raise SourceError("; ".join(problems))
-
-
 @dataclass(frozen=True)
 class Book:
     """The four tables that describe the lease book up to a month end."""
