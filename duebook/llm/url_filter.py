@@ -37,16 +37,19 @@ def judge_urls(
 
     A URL that is null or has no `://` has an empty host and path. Every row is judged, whatever its
     id. A rule with a null path fits all paths, and one without host or verdict fits nothing. The
-    keys are cut into `ranges`, by default one per shuffle partition; a busy host spans many.
+    keys are cut into `ranges`, by default one per shuffle partition. A busy host spans many, and
+    so do the repeats of one row.
     """
     spark = pages.sparkSession
     prepare_workers(spark)
     url = F.coalesce("url", F.lit(""))
+    # The partition tells repeated rows apart and, unlike a row number, is the same in a rerun task.
+    salt = F.shiftrightunsigned(F.xxhash64("page_id", url, F.spark_partition_id()), 1)
     urls = pages.select(
         "page_id",
         _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-        F.shiftrightunsigned(F.xxhash64("page_id", url), 1).alias("salt"),
+        salt.alias("salt"),
     ).withColumn("key", _key())
     intervals = (
         rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
@@ -80,8 +83,9 @@ def _key() -> Column:
 
 def _range_finder(urls: DataFrame, ranges: int) -> Callable[..., Column]:
     """Gives the range of a key and a salt. A sample sets the cuts; no verdict depends on them."""
-    drawn = bounded_sample(urls.select("key", "salt"), F.col("salt"), ranges * _SAMPLES_PER_RANGE)
-    sample = sorted(map(tuple, drawn.collect()))
+    numbered = urls.select("key", "salt", F.monotonically_increasing_id().alias("number"))
+    drawn = bounded_sample(numbered, F.col("number"), ranges * _SAMPLES_PER_RANGE)
+    sample = sorted((row.key, row.salt) for row in drawn.collect())
     cuts = [sample[len(sample) * number // ranges] for number in range(1, ranges) if sample]
 
     def range_of(keys: pa.Array, salts: pa.Array) -> pa.Array:

@@ -69,11 +69,14 @@ def test_nested_rules_hold_across_ranges(spark, ranges):
     assert bag(judged) == expected
 
 
-def test_a_host_with_all_pages_is_shared_among_the_tasks(spark):
-    pages = spark.range(5000).selectExpr("id AS page_id", "'http://busy.example.com/' AS url")
+@pytest.mark.parametrize("page_id", ["id", "7L", "CAST(NULL AS LONG)"])
+def test_a_host_with_all_pages_is_shared_among_the_tasks(spark, page_id):
+    numbers = spark.range(5000, numPartitions=24)
+    pages = numbers.selectExpr(f"{page_id} AS page_id", "'http://busy.example.com/' AS url")
     rules = spark.createDataFrame([("block", "Example.com", None)], RULE_SCHEMA)
 
     tasks = judge_urls(pages, rules).groupBy(F.spark_partition_id(), "verdict").count().collect()
 
     assert {task.verdict for task in tasks} == {"block"}
+    assert sum(task["count"] for task in tasks) == 5000
     assert max(task["count"] for task in tasks) < 5000 / 4
