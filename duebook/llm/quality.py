@@ -70,10 +70,11 @@ def score_quality(
     a repeated one counts once. Without any label every score is 0.5. A null text counts as empty, a
     long one is read whole, and null is a value like any other in the columns named in `metadata`.
     Every row gets a result, whatever its id. Of equally sure labels, the smaller id's is passed on.
+    Copies are learned from once, so that a large group cannot crowd out the other documents.
     """
     with working_tables(docs.sparkSession) as keep:
         features = keep(_features(docs, metadata))
-        known = keep(features.join(agreed_labels(labels, "quality"), "doc_id", "left"))
+        known = keep(_distinct_cases(features, keep(agreed_labels(labels, "quality"))))
         labelled = known.where(F.col("label").isNotNull())
         drawn = bounded_sample(labelled, F.col("doc_id"), training.max_labelled).toArrow()
         drawn = drawn.sort_by("label")
@@ -109,6 +110,12 @@ def co_train(seeds: pa.Table, unlabelled: DataFrame, training: CoTraining) -> di
     return models
 
 
+def _distinct_cases(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row, with the smallest id, for all documents with the same features and label."""
+    labelled = features.join(labels, "doc_id", "left")
+    return labelled.groupBy(*VIEWS, "label").agg(F.min("doc_id").alias("doc_id"))
+
+
 def _surest(
     unlabelled: DataFrame, view: str, model: Logistic, label: int, confidence: float
 ) -> DataFrame:

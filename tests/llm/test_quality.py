@@ -55,12 +55,28 @@ def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     assert judged.score.mean() == pytest.approx(judged.quality.mean(), abs=0.05)
 
 
-@pytest.mark.parametrize("labelled", [0, 200])
-def test_every_odd_row_gets_a_score(spark, labelled):
+def junk_and_prose():
     random = Random(7)
     # The junk is made up: one word over and over.
-    texts = [prose(random, 80) if n % 2 else f"{prose(random, 1)} " * 80 for n in range(300)]
-    rows = with_odd_rows(texts)
+    return [prose(random, 80) if n % 2 else f"{prose(random, 1)} " * 80 for n in range(300)]
+
+
+def test_a_flood_of_copies_changes_no_score(spark):
+    rows = list(enumerate(junk_and_prose()))
+    flood = [rows[1]] * 300 + [(1000 + n, rows[201][1]) for n in range(300)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(200)], "doc_id long, quality int")
+    training = CoTraining(max_labelled=150, rounds=1, growth=200)
+
+    def scores(docs):
+        scored = score_quality(documents(spark, docs), labels, training=training)
+        return dict(scored.where("doc_id < 1000").select("doc_id", "score").collect())
+
+    assert scores(rows + flood) == pytest.approx(scores(rows))
+
+
+@pytest.mark.parametrize("labelled", [0, 200])
+def test_every_odd_row_gets_a_score(spark, labelled):
+    rows = with_odd_rows(junk_and_prose())
     labels = [*((n, n % 2) for n in range(labelled)), (5, 0), (5, 1), (7, None), (None, 1)]
 
     scores = score_quality(
