@@ -42,9 +42,10 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the whole texts of at most `max_documents` that `labels` mark by `toxic`.
 
-        Null and contradictory labels are ignored, and a repeated label counts once. If a class has
-        under five documents, the calibration makes do with those that were counted. Without any
-        toxic document, every score will be 0. `max_entries` bounds the size of the model.
+        Null and contradictory labels are ignored, and a repeated label counts once. Rows that share
+        an id are all counted, and calibrate as one, by the most toxic. If a class has under five
+        documents, the calibration makes do with those that were counted. Without any toxic
+        document, every score will be 0. `max_entries` bounds the size of the model.
         """
         in_class = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
         with working_tables(docs.sparkSession) as keep:
