@@ -4,10 +4,13 @@ import zlib
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from duebook.llm import toxicity
 from duebook.llm.kneser_ney import BIGRAM_STRENGTH, DISCOUNT, MIN_COUNT, KneserNeyPair
+from duebook.llm.logistic import Logistic
 from duebook.llm.queries import toxicity_scores
 from duebook.llm.toxicity import ToxicityModel, score_toxicity
 from tests.compare import bag
@@ -82,3 +85,23 @@ def test_without_a_toxic_label_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "ka ko"), (2, None)])
     model = ToxicityModel.learn(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
     assert set(bag(score_toxicity(docs, model).select("doc_id", "score"))) == {(1, 0), (2, 0)}
+
+
+@pytest.mark.parametrize("broadcast_labels", [0, 10**6])
+def test_every_labelled_document_is_counted_or_calibrates(spark, monkeypatch, broadcast_labels):
+    monkeypatch.setattr(toxicity, "_BROADCAST_LABELS", broadcast_labels)
+    # Made-up texts of one word each; a quarter of them are toxic.
+    rows = spark.range(60_000).selectExpr(
+        "id AS doc_id", "IF(id % 4 = 0, 'grobzaa', 'ka') AS text", "INT(id % 4 = 0) AS toxic"
+    )
+
+    model = ToxicityModel.learn(rows.drop("toxic"), rows.drop("text"))
+
+    entries = model.language_models.entries.to_pandas()
+    bigrams = entries[entries.level == entries.level.max()]
+    assert (bigrams.count_0.sum(), bigrams.count_1.sum()) == (36_000, 12_000)
+    rated = sorted(score_toxicity(documents(spark, [(0, "ka"), (1, "grobzaa")]), model).collect())
+    evidence = np.arcsinh([[row.log_ratio / toxicity.TOXIC_SHARE] for row in rated])
+    spare = np.repeat([0, 1], [9_000, 3_000])
+    expected = Logistic.fit(evidence[spare], spare, 0.1)
+    assert model.calibration.log_odds(evidence) == pytest.approx(expected.log_odds(evidence))
