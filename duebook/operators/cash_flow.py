@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import hour_number, previous_month_end
 from duebook.functions.money import cents, from_cents, money, or_zero, total, whole_multiples
+from duebook.functions.spread import Spread
 from duebook.functions.terms import is_booked_late, is_repayment, payment_day
 from duebook.operators import payments
 from duebook.operators.arrears import account_months
@@ -27,9 +28,9 @@ def statements(transactions: DataFrame, small_account_rows: int = SMALL_GROUP_RO
     contract, moment = F.col("contract_number"), F.col("payment_date")
     dated = transactions.where(contract.isNotNull() & moment.isNotNull())
     large_accounts = heavy_keys(dated, "contract_number", small_account_rows)
-    is_large = contract.isin(large_accounts)
+    is_large, spread = contract.isin(large_accounts), Spread.sized_for(transactions)
     # Accounts known to be small need no totals before the shuffle, so a single one does for them.
-    small = _with_running_total(_entries(dated.where(~is_large).repartition(contract)), None)
+    small = _with_running_total(_entries(spread(dated.where(~is_large), contract)), None)
     if not large_accounts:
         return small
     # Stored, because both the hours and what they carry forward are worked out from them.

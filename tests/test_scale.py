@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.functions import spread
 from duebook.jobs.loading import source_tables_load
 from duebook.operators import cash_flow, ledger_audits
 from duebook.operators.copies import surplus_copies
@@ -151,3 +152,21 @@ def test_the_combinations_of_conflicting_snapshots_are_shared_among_the_tasks(sp
     distinct = F.count_distinct("system_id", "days_deficit", "status")
     assert report.agg(F.count("*"), distinct).first() == (101**3, 101**3)
     assert largest_share(report, NO_BROADCASTS) < 1 / 3
+
+
+def long_ledger(spark, payments):
+    """Ten payments on different days for each contract."""
+    return spark.range(payments).selectExpr(
+        "id DIV 10 AS contract_number",
+        "timestampadd(DAY, id % 10, TIMESTAMP_NTZ '2025-03-01 00:00:00') AS payment_date",
+        "CAST(100 AS DECIMAL(12, 2)) AS amount",
+        "'Repayment' AS payment_classification",
+        "DATE '2025-03-31' AS report_date",
+    )
+
+
+@pytest.mark.parametrize("payments", [10_000, 40_000])
+def test_a_longer_ledger_gives_a_task_no_more_statements(spark, monkeypatch, payments):
+    monkeypatch.setattr(spread, "TASK_ROWS", 1000)
+    statements = cash_flow.statements(long_ledger(spark, payments))
+    assert largest_share(statements, {}) * payments < 1500
