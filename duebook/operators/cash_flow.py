@@ -120,16 +120,26 @@ def daily_trend(transactions: DataFrame, contract_base: DataFrame) -> DataFrame:
 
 
 def agent_days(transactions: DataFrame, contract_base: DataFrame) -> DataFrame:
-    """Repayments per collecting agent and day paid, and how many of them were booked late."""
+    """Repayments per collecting agent and day paid, and how many of them were booked late.
+
+    Few payments share a contract and a day, so totals before a shuffle would only fill memory.
+    A pooled account is shared out by day, and is one row a day when it meets the register.
+    """
+    spread = Spread.sized_for(transactions)
+    register = spread(contract_base, "contract_number")
     return (
         transactions.where(is_repayment() & F.col("payment_date").isNotNull())
-        .groupBy("contract_number", payment_day().alias("payment_day"))
+        .withColumns({"payment_day": payment_day(), "is_late": is_booked_late()})
+        .transform(spread, "contract_number", "payment_day")
+        .groupBy("contract_number", "payment_day")
         .agg(
             F.count("*").alias("payments"),
             total("amount").alias("amount"),
-            F.count_if(is_booked_late()).alias("booked_late"),
+            F.count_if("is_late").alias("booked_late"),
         )
-        .transform(with_registered, contract_base, "current_agent_id")
+        .transform(spread, "contract_number")
+        .transform(with_registered, register, "current_agent_id")
+        .transform(spread, "current_agent_id", "payment_day")
         .transform(combine_agent_days)
     )
 

@@ -170,3 +170,14 @@ def test_a_longer_ledger_gives_a_task_no_more_statements(spark, monkeypatch, pay
     monkeypatch.setattr(spread, "TASK_ROWS", 1000)
     statements = cash_flow.statements(long_ledger(spark, payments))
     assert largest_share(statements, {}) * payments < 1500
+
+
+@pytest.mark.parametrize("payments", [10_000, 40_000])
+def test_a_longer_ledger_gives_a_task_no_more_agent_days(spark, monkeypatch, payments):
+    monkeypatch.setattr(spread, "TASK_ROWS", 1000)
+    register = spark.range(payments).selectExpr("id AS contract_number", "id AS current_agent_id")
+
+    days = cash_flow.agent_days(long_ledger(spark, payments), register)
+
+    assert bag(days.select("payments", "amount", "booked_late")) == {(1, 100, 0): payments}
+    assert largest_share(days, {}) * payments < 1500
