@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook import labels
 from duebook.functions.dates import at_month_end, month_number
 from duebook.functions.money import money, or_zero, total
+from duebook.functions.spread import Spread
 from duebook.functions.terms import payment_day
 from duebook.operators import payments
 from duebook.operators.arrears import account_months
@@ -84,8 +85,13 @@ def reconcile_snapshots(activity_log: DataFrame, transactions: DataFrame) -> Dat
 
 
 def unmatched_payments(transactions: DataFrame, contract_base: DataFrame) -> DataFrame:
-    """Money booked to no contract, or to one the register lacks, per number and month."""
-    contract = F.col("contract_number")
+    """Money booked to no contract, or to one the register lacks, per number and month.
+
+    Only monthly totals meet the register. That takes an outer join: Spark would move an anti join
+    ahead of the totals, and then shuffle and sort every payment, a pooled account's in one task.
+    """
+    contract, spread = F.col("contract_number"), Spread.sized_for(transactions)
+    numbers = spread(contract_base, contract).select(contract).distinct()
     return (
         transactions.groupBy(contract, "report_date")
         .agg(
@@ -95,7 +101,10 @@ def unmatched_payments(transactions: DataFrame, contract_base: DataFrame) -> Dat
             F.min(payment_day()).alias("first_payment_date"),
             F.max(payment_day()).alias("last_payment_date"),
         )
-        .join(contract_base.select(contract).distinct(), "contract_number", "left_anti")
+        .transform(spread, contract)
+        .join(numbers.withColumn("registered", F.lit(True)), "contract_number", "left")
+        .where(F.col("registered").isNull())
+        .drop("registered")
     )
 
 

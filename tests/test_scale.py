@@ -181,3 +181,13 @@ def test_a_longer_ledger_gives_a_task_no_more_agent_days(spark, monkeypatch, pay
 
     assert bag(days.select("payments", "amount", "booked_late")) == {(1, 100, 0): payments}
     assert largest_share(days, {}) * payments < 1500
+
+
+def test_payments_are_totalled_before_they_are_looked_up_in_the_register(spark, explain):
+    register = spark.range(1, 100).selectExpr("id AS contract_number")
+    with temporary_settings(spark, NO_BROADCASTS):
+        unmatched = ledger_audits.unmatched_payments(long_ledger(spark, 1000), register)
+        after_join, _, before_join = explain(unmatched, "simple").partition("Join")
+
+    assert "partial_count" in before_join and "Aggregate" not in after_join
+    assert bag(unmatched.select("contract_number", "payments", "amount")) == {(0, 10, 1000): 1}
