@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from duebook import labels
 from duebook.functions.dates import month_number, previous_month_end
+from duebook.functions.joins import join_along
 from duebook.functions.money import known_total
+from duebook.functions.spread import Spread
 from duebook.functions.terms import payment_day
 from duebook.operators import payments, register, snapshots
 from duebook.period import ReportPeriod, end_of_month_before
 from duebook.sources import Book
 
+# The record that a snapshot turns into takes the memory of about this many narrow rows.
+RECORD_WEIGHT = 4
+
 
 def for_month(book: Book, period: ReportPeriod) -> DataFrame:
     """The records of one report month. All joins share one partitioning, by contract.
@@ -53,21 +58,28 @@ def for_month(book: Book, period: ReportPeriod) -> DataFrame:
 
 
 def for_history(book: Book, months: Collection[date] | None = None) -> DataFrame:
-    """The records of many report months, by default all, from a single pass over the ledger."""
+    """The records of many report months, by default all, from a single pass over the ledger.
+
+    Each input is dealt by contract once, over as many tasks as the snapshots call for. The records
+    are put together where their parts lie, and are never shuffled themselves.
+    """
     closing = opening = book.activity_log
     if months is not None:
         closing = snapshots.reported_on(closing, *months)
         opening = snapshots.reported_on(opening, *map(end_of_month_before, months))
-    opening = opening.withColumnRenamed("report_date", "opening_date")
+    spread = Spread.sized_for(closing, RECORD_WEIGHT)
+    closing = spread(closing, "contract_number")
+    opening = spread(opening, "contract_number").withColumnRenamed("report_date", "opening_date")
     openings = _active_openings(opening, "opening_date")
+    standings = snapshots.standings(closing).distinct()
     return (
         snapshots.running_terms(closing)
         .withColumn("opening_date", previous_month_end("report_date"))
-        .join(openings, ["contract_number", "opening_date"])
-        .join(snapshots.standings(closing).distinct(), ["contract_number", "report_date"])
+        .transform(join_along, openings, ["contract_number", "opening_date"])
+        .transform(join_along, standings, ["contract_number", "report_date"])
         .join(register.lease_entries(book.contract_base), "contract_number")
         .where(F.col("listed_from") <= F.col("report_date"))
-        .transform(_with_rollups_as_of, book)
+        .transform(_with_rollups_as_of, book, spread)
         .transform(register.with_forgiveness, book.forgiven_contracts)
         .drop("created_day", "opening_date", "listed_from")
     )
@@ -89,7 +101,7 @@ def _active_openings(activity_log: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def _booking_spans(transactions: DataFrame) -> DataFrame:
+def _booking_spans(transactions: DataFrame, spread: Spread) -> DataFrame:
     """Running payment figures per contract and start date, valid from one booking to the next.
 
     A series has one row per month with bookings, so the calendar bounds its windows.
@@ -109,7 +121,7 @@ def _booking_spans(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("payments"),
         )
         # One shuffle by contract serves both the windows and the joins that follow.
-        .repartition("contract_number")
+        .transform(spread, "contract_number")
         .withColumns(
             {
                 "is_first": F.row_number().over(series) == 1,
@@ -121,10 +133,10 @@ def _booking_spans(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _with_rollups_as_of(records: DataFrame, book: Book) -> DataFrame:
+def _with_rollups_as_of(records: DataFrame, book: Book, spread: Spread) -> DataFrame:
     """Add the columns of `payments.payment_rollup` as they stand at each record's own month."""
     spans = (
-        _booking_spans(book.daily_transactions)
+        _booking_spans(book.daily_transactions, spread)
         .join(register.lease_openings(book.contract_base), "contract_number")
         .withColumnRenamed("contract_number", "paying_contract")
     )

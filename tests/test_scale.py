@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from duebook.functions import spread
 from duebook.jobs.loading import source_tables_load
 from duebook.operators import cash_flow, ledger_audits
+from duebook.operators.base_table import base_history
 from duebook.operators.copies import surplus_copies
 from duebook.plans import monthly, performance
 from duebook.session import temporary_settings
-from duebook.sources import DAILY_TRANSACTIONS, PAYMENT_FILES, payment_lines
+from duebook.sources import DAILY_TRANSACTIONS, PAYMENT_FILES, Book, payment_lines
 from tests.books import FEBRUARY, MARCH, check, entry, snapshot, write_book
-from tests.compare import bag
+from tests.compare import assert_matches_sql, bag
 
 # The JVM leaves a longer method to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -191,3 +192,24 @@ def test_payments_are_totalled_before_they_are_looked_up_in_the_register(spark,
 
     assert "partial_count" in before_join and "Aggregate" not in after_join
     assert bag(unmatched.select("contract_number", "payments", "amount")) == {(0, 10, 1000): 1}
+
+
+def record_shuffles(plan):
+    """How many shuffles carry a snapshot's columns together with the register's."""
+    shuffles = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
+    assert shuffles
+    return sum("system_id" in step and "customer_name" in step for step in shuffles)
+
+
+def test_the_history_is_assessed_in_place_by_tasks_of_bounded_size(
+    spark, odd_dir, explain, monkeypatch
+):
+    book = Book.read(spark, odd_dir)
+    monkeypatch.setattr(spread, "TASK_ROWS", book.activity_log.count() // 5)
+    with temporary_settings(spark, NO_BROADCASTS):
+        history = base_history(book)
+
+        assert record_shuffles(explain(history)) == 0
+        assert history.select(F.spark_partition_id()).distinct().count() > 16
+        trend = performance.agent_incentive_trend(spark, odd_dir)
+        assert_matches_sql(trend, "agent_incentive_trend", odd_dir)
