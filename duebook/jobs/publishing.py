@@ -114,7 +114,9 @@ def incentive_base_backfill(
     """
     book = Book.read(spark, data_dir)
     path = output_folder(spark, output_dir, "base_history")
-    return _store_history(base_history(book, months), path, book, months)
+    # Every task holds all months, so without the hint each would write a small file for every one.
+    history = base_history(book, months).hint("rebalance", "report_date")
+    return _store_history(history, path, book, months)
 
 
 def ageing_backfill(
@@ -139,8 +141,7 @@ def _store_history(
 ) -> DataFrame:
     if months is None:
         months = report_dates(book.activity_log)
-    # Every task holds all months, so without the hint each would write a small file for every one.
-    return store_months(history.hint("rebalance", "report_date"), path, months)
+    return store_months(history, path, months)
 
 
 def ageing_spool_staged(

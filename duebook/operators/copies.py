@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import prod
+from collections.abc import Callable, Sequence
+from math import ceil, prod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.joins import join_along
+from duebook.functions.spread import Spread
+
 # Copies are restored in pieces of about this many rows, so that many tasks share a huge group.
 PIECE_COPIES = 10_000
 # The different rows of one key travel in bundles of at most this many.
 BUNDLE_ROWS = 100
+# A row that is repeated no more often than this can be dealt like any other.
+FEW_COPIES = 10
+
+# Shuffles packed pieces, given the number of rows that each one's product unpacks to.
+Deal = Callable[[DataFrame, Column], DataFrame]
 
 
 def surplus_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
@@ -35,23 +43,46 @@ def surplus_copies(offered: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def join_copies(rows: DataFrame, on: Sequence[str], *sides: tuple[DataFrame, str]) -> DataFrame:
+def deal_evenly(pieces: DataFrame, size: Column) -> DataFrame:
+    """Give all tasks the same number of pieces."""
+    return pieces.repartition(_session_partitions(pieces))
+
+
+def deal_by(column: str, values: int, spread: Spread) -> Deal:
+    """Give each task few of the `values` of `column`, so that it writes few files by that column.
+
+    The pieces of large products still go to any task.
+    """
+
+    def deal(pieces: DataFrame, size: Column) -> DataFrame:
+        tasks = max(spread.tasks or 1, _session_partitions(pieces))
+        # Two lots for each task even out values of different sizes.
+        lots, draw = ceil(2 * tasks / max(values, 1)), F.xxhash64(*pieces.columns)
+        lot = F.when(size > FEW_COPIES, draw).otherwise(F.pmod(draw, F.lit(lots)))
+        return pieces.repartition(tasks, column, lot)
+
+    return deal
+
+
+def join_copies(
+    rows: DataFrame, on: Sequence[str], *sides: tuple[DataFrame, str], deal: Deal = deal_evenly
+) -> DataFrame:
     """Join `rows` with each side, `inner` or `left`, without one task making all of a key's rows.
 
     The sides multiply, so it is their product that counts. They are joined as bundles of counted
     rows, the product is cut into pieces, and only after the pieces have been dealt out are they
     unpacked. Nothing is looked at beforehand. The number of partitions is fixed, because Spark
-    would merge pieces that are small until they are unpacked.
+    would merge pieces that are small until they are unpacked. The keys are those of `join_along`.
     """
     names, packed = [f"_side_{number}" for number in range(len(sides))], rows
     for name, (side, how) in zip(names, sides):
-        packed = packed.join(_bundles(side, on, name), list(on), how)
+        packed = join_along(packed, _bundles(side, on, name), on, how)
     size = prod(F.coalesce(F.col(name).size, F.lit(1)) for name in names)
     pieces, piece = F.col("_pieces"), F.col("_piece")
     dealt = (
         packed.withColumn("_pieces", F.ceil(size / PIECE_COPIES))
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .transform(deal, size)
     )
     for name in names:
         dealt = dealt.withColumn(name, F.explode_outer(F.col(name).rows))
@@ -76,5 +107,9 @@ def _bundles(side: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     )
 
 
+def _session_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _rest(side: DataFrame, on: Sequence[str]) -> list[str]:
     return [column for column in side.columns if column not in on]

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook import labels
+from duebook.functions.spread import Spread
 from duebook.functions.terms import grade_delay
-from duebook.operators.copies import join_copies
+from duebook.operators.contract_months import RECORD_WEIGHT
+from duebook.operators.copies import Deal, deal_by, deal_evenly, join_copies
 from duebook.operators.monthly_rules import payment_delay
 from duebook.operators.snapshots import reported_on
 from duebook.period import MINOR_DELAY_DAYS, ReportPeriod
@@ -48,11 +50,15 @@ def with_checks(base: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def with_checks_and_status(
-    base: DataFrame, checks: DataFrame, snapshots: DataFrame, on: Sequence[str] = _CONTRACT
+    base: DataFrame,
+    checks: DataFrame,
+    snapshots: DataFrame,
+    on: Sequence[str] = _CONTRACT,
+    deal: Deal = deal_evenly,
 ) -> DataFrame:
     """Like `with_checks`, and again for each of the contract's `snapshots`, with its `status`."""
-    checks = checks.withColumnsRenamed(_CHECK_COLUMNS)
-    return join_copies(base, on, (checks, "left"), (snapshots.select(*on, "status"), "inner"))
+    checks, statuses = checks.withColumnsRenamed(_CHECK_COLUMNS), snapshots.select(*on, "status")
+    return join_copies(base, on, (checks, "left"), (statuses, "inner"), deal=deal)
 
 
 def with_carry(checked: DataFrame, rule: Callable[[], Column] = carried_periods) -> DataFrame:
@@ -158,8 +164,14 @@ def ageing_report(
 def ageing_history(
     history: DataFrame, checks: DataFrame, activity_log: DataFrame, grace_days: int
 ) -> DataFrame:
-    """The ageing report of many months, from base rows and checks that carry their report date."""
-    month = ["report_date", "contract_number"]
-    listed = with_checks_and_status(history, checks, activity_log, month)
+    """The ageing report of many months, from base rows and checks that carry their report date.
+
+    Base rows that lie by contract are shuffled just once, which also leaves each task with few
+    months, ready to be stored by month.
+    """
+    month = ["contract_number", "report_date"]
+    spread = Spread.sized_for(activity_log, RECORD_WEIGHT)
+    by_month = deal_by("report_date", activity_log.select("report_date").distinct().count(), spread)
+    listed = with_checks_and_status(history, checks, spread(activity_log, *month), month, by_month)
     graded = with_outcome(with_carry(listed), F.date_add("report_date", grace_days))
     return graded.selectExpr(*history.columns, *_ADDED)

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.functions import spread
+from duebook.jobs import publishing
 from duebook.jobs.loading import source_tables_load
 from duebook.operators import cash_flow, ledger_audits
 from duebook.operators.base_table import base_history
 from duebook.operators.copies import surplus_copies
+from duebook.period import DEFAULT_PERIOD
 from duebook.plans import monthly, performance
+from duebook.plans.history import ageing_by_month
 from duebook.session import temporary_settings
 from duebook.sources import DAILY_TRANSACTIONS, PAYMENT_FILES, Book, payment_lines
 from tests.books import FEBRUARY, MARCH, check, entry, snapshot, write_book
@@ -213,3 +216,28 @@ def test_the_history_is_assessed_in_place_by_tasks_of_bounded_size(
         assert history.select(F.spark_partition_id()).distinct().count() > 16
         trend = performance.agent_incentive_trend(spark, odd_dir)
         assert_matches_sql(trend, "agent_incentive_trend", odd_dir)
+
+
+def test_the_backfill_shuffles_its_rows_once_and_into_few_files(
+    spark, odd_dir, explain, monkeypatch
+):
+    monkeypatch.setattr(publishing, "store_months", lambda rows, path, months: rows)
+    with temporary_settings(spark, NO_BROADCASTS):
+        history = publishing.ageing_backfill(spark, odd_dir)
+
+        assert record_shuffles(explain(history)) == 1
+        assert re.search(r"Exchange hashpartitioning\(report_date", explain(history, "simple"))
+
+
+def test_a_flood_of_repeats_in_a_past_month_is_shared_among_the_tasks(spark, tmp_path):
+    data_dir = write_book(
+        tmp_path,
+        activity_log=[snapshot(1, FEBRUARY), *[snapshot(1, MARCH)] * 1000],
+        contract_base=[entry(1)],
+        defaulters_check=[check(1, 3, "2025-04-02")] * 1000,
+    )
+
+    history = ageing_by_month(spark, data_dir, DEFAULT_PERIOD)
+
+    assert history.count() == 1000 * 1000
+    assert largest_share(history) < 1 / 3
