Total dashboard_star_schema's rows where they are made

Symptom: dashboard_star_schema shuffled 650 MB for 0.12 GB of tables.
Evidence: One shuffle of 269 MB dealt every full report row by month, ready for storing, though the dashboard only totals those rows.
Fix: Only contracts with over 100 snapshots and checks in a month are still dealt out; the rest are totalled in place. The two windows over bookings share one sort, which makes room for the totals in that task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1365 -> 1282 s, shuffle 7.92 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.69 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 726 -> 691 MB; at 6 GB of input CPU 5696 -> 5244 s, shuffle 49.62 -> 29.05 GB, spill 0.00 -> 0.00 GB, read 17.08 -> 17.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 856 -> 738 MB.

@@ -70,7 +70,8 @@ def dashboard_star_schema(
     stored facts, with the values that their keys stand for.
     """
     folder = output_folder(spark, output_dir, "dashboard")
-    totals = materialise(dashboard.keyed_totals(ageing_by_month(spark, data_dir, period, months)))
+    ageing = ageing_by_month(spark, data_dir, period, months, in_place=True)
+    totals = materialise(dashboard.keyed_totals(ageing))
     if months is None:
         months = tables.report_dates(ACTIVITY_LOG.read(spark, data_dir))
     dimensions = [

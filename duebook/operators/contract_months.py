@@ -107,10 +107,9 @@ def _booking_spans(transactions: DataFrame, spread: Spread) -> DataFrame:
     A series has one row per month with bookings, so the calendar bounds its windows.
     """
     same_start = Window.partitionBy("contract_number", "created_date")
-    series = same_start.orderBy("booked")
-    earlier_months = same_start.orderBy(month_number("booked")).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
+    # Both windows are ordered by the month first, so that one sort serves them.
+    series = same_start.orderBy("booked_month", "booked")
+    earlier_months = same_start.orderBy("booked_month").rangeBetween(Window.unboundedPreceding, -1)
     return (
         payments.repayments(transactions)
         .groupBy("contract_number", "created_date", F.col("report_date").alias("booked"))
@@ -122,6 +121,7 @@ def _booking_spans(transactions: DataFrame, spread: Spread) -> DataFrame:
         )
         # One shuffle by contract serves both the windows and the joins that follow.
         .transform(spread, "contract_number")
+        .withColumn("booked_month", month_number("booked"))
         .withColumns(
             {
                 "is_first": F.row_number().over(series) == 1,

@@ -64,6 +64,18 @@ def deal_by(column: str, values: int, spread: Spread) -> Deal:
     return deal
 
 
+def deal_only(chosen: Column, deal: Deal) -> Deal:
+    """Leave all but the `chosen` pieces where they lie; `chosen` must never be null.
+
+    If it tests a key of all inputs, Spark splits them as it reads and joins no row twice.
+    """
+
+    def deal_chosen(pieces: DataFrame, size: Column) -> DataFrame:
+        return pieces.where(~chosen).unionByName(deal(pieces.where(chosen), size))
+
+    return deal_chosen
+
+
 def join_copies(
     rows: DataFrame, on: Sequence[str], *sides: tuple[DataFrame, str], deal: Deal = deal_evenly
 ) -> DataFrame:

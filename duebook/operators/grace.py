@@ -12,12 +12,17 @@ from duebook import labels
 from duebook.functions.spread import Spread
 from duebook.functions.terms import grade_delay
 from duebook.operators.contract_months import RECORD_WEIGHT
-from duebook.operators.copies import Deal, deal_by, deal_evenly, join_copies
+from duebook.operators.copies import Deal, deal_by, deal_evenly, deal_only, join_copies
 from duebook.operators.monthly_rules import payment_delay
 from duebook.operators.snapshots import reported_on
 from duebook.period import MINOR_DELAY_DAYS, ReportPeriod
+from duebook.storage.tables import among_values_of
+
+# Up to this many snapshots and checks in a month, one task can make a contract's report rows.
+CROWDED_ROWS = 100
 
 _CONTRACT = ("contract_number",)
+_CONTRACT_MONTH = ("contract_number", "report_date")
 # What a check's columns are called beside those of the base table.
 _CHECK_COLUMNS = {"paidperiod": "checked_periods", "payment_date": "checked_date"}
 # What the ageing report adds to the base table, in its published order.
@@ -161,17 +166,33 @@ def ageing_report(
     return with_outcome(with_carry(listed), period.grace_end).selectExpr(*base.columns, *_ADDED)
 
 
+def is_crowded(checks: DataFrame, activity_log: DataFrame) -> Column:
+    """A filter that keeps at least the contracts with very many checks and snapshots in a month."""
+    rows = checks.select(*_CONTRACT_MONTH).union(activity_log.select(*_CONTRACT_MONTH)).dropna()
+    crowded = rows.groupBy(*_CONTRACT_MONTH).count().where(F.col("count") > CROWDED_ROWS)
+    return among_values_of(crowded.select(*_CONTRACT).distinct())
+
+
 def ageing_history(
-    history: DataFrame, checks: DataFrame, activity_log: DataFrame, grace_days: int
+    history: DataFrame,
+    checks: DataFrame,
+    activity_log: DataFrame,
+    grace_days: int,
+    crowded: Column | None = None,
 ) -> DataFrame:
     """The ageing report of many months, from base rows and checks that carry their report date.
 
     Base rows that lie by contract are shuffled just once, which also leaves each task with few
-    months, ready to be stored by month.
+    months, ready to be stored by month. Given a filter for the `crowded` contracts, only their rows
+    are shuffled and all others stay with their contract.
     """
-    month = ["contract_number", "report_date"]
     spread = Spread.sized_for(activity_log, RECORD_WEIGHT)
-    by_month = deal_by("report_date", activity_log.select("report_date").distinct().count(), spread)
-    listed = with_checks_and_status(history, checks, spread(activity_log, *month), month, by_month)
+    if crowded is None:
+        deal = deal_by("report_date", activity_log.select("report_date").distinct().count(), spread)
+    else:
+        # The crowded rows may all be of one month.
+        deal = deal_only(crowded, deal_by("report_date", 1, spread))
+    snapshots = spread(activity_log, *_CONTRACT_MONTH)
+    listed = with_checks_and_status(history, checks, snapshots, _CONTRACT_MONTH, deal)
     graded = with_outcome(with_carry(listed), F.date_add("report_date", grace_days))
     return graded.selectExpr(*history.columns, *_ADDED)

@@ -25,11 +25,16 @@ def ageing_by_month(
     latest: ReportPeriod,
     months: Collection[date] | None = None,
     base: DataFrame | None = None,
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """The report rows of `months`, by default all, with their `report_date` and `check_source`.
 
     `defaulters_check` is taken for the `latest` period and the archive, if there is one, for the
     other months that it holds. `base` is the months' base table, if that is at hand.
+
+    The rows come shuffled for storing by month. A caller that only totals them can have them
+    `in_place`, where they were made; then only crowded contracts are shared out among the tasks.
     """
     book, checks = Book.read(spark, data_dir), DEFAULTERS_CHECK.read(spark, data_dir)
     checks, captured = checks.withColumn("report_date", F.lit(latest.month_end)), {latest.month_end}
@@ -37,6 +42,8 @@ def ageing_by_month(
         archive = DEFAULTERS_CHECK_ARCHIVE.read(spark, data_dir)
         checks = checks.unionByName(archive.where(F.col("report_date") != latest.month_end))
         captured.update(report_dates(archive))
+    # The ledger implies at most one check per contract and month, so only these can crowd one.
+    captured_checks = checks
     is_captured = F.col("report_date").isin(*captured)
     if months is None or not captured.issuperset(months):
         implied = cures.ledger_checks(book.activity_log, book.daily_transactions, latest.grace_days)
@@ -45,5 +52,6 @@ def ageing_by_month(
     snapshots = book.activity_log if months is None else reported_on(book.activity_log, *months)
     base = base_history(book, months) if base is None else base
     source = F.when(is_captured, CAPTURED).otherwise(FROM_LEDGER)
-    history = grace.ageing_history(base, checks, snapshots, latest.grace_days)
+    crowded = grace.is_crowded(captured_checks, snapshots) if in_place else None
+    history = grace.ageing_history(base, checks, snapshots, latest.grace_days, crowded)
     return history.withColumn("check_source", source)

@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 
 from duebook.jobs import dashboards, publishing
+from duebook.operators import grace
 from duebook.operators.dashboard import DIMENSIONS, MEASURES
 from duebook.period import DEFAULT_PERIOD
+from duebook.plans.history import ageing_by_month
 from duebook.sources import REPORT_SOURCES
-from duebook.storage import named
+from duebook.storage import named, tables
 from tests.books import FEBRUARY, MARCH
 from tests.compare import assert_matches_sql, bag, stored_files
 
@@ -77,3 +79,13 @@ def test_facts_add_up_to_the_history_and_keep_their_keys(spark, odd_dir, tmp_pat
     assert bag(again) == Counter(map(tuple, facts))
     rewritten = stored_files(tmp_path / "dashboard" / "facts") ^ before
     assert {file.parent.name for file in rewritten} == {f"report_date={FEBRUARY}"}
+
+
+@pytest.mark.parametrize("looked_up", [1, 1000])
+def test_odd_rows_are_reported_alike_whichever_contracts_are_crowded(
+    spark, odd_dir, history, monkeypatch, looked_up
+):
+    monkeypatch.setattr(grace, "CROWDED_ROWS", 2)
+    monkeypatch.setattr(tables, "LOOKED_UP_KEYS", looked_up)
+    rows = ageing_by_month(spark, odd_dir, DEFAULT_PERIOD, in_place=True)
+    assert bag(rows.select(*history[0].asDict())) == Counter(map(tuple, history))

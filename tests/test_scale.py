@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.functions import spread
-from duebook.jobs import publishing
+from duebook.jobs import dashboards, publishing
 from duebook.jobs.loading import source_tables_load
 from duebook.operators import cash_flow, ledger_audits
 from duebook.operators.base_table import base_history
@@ -241,3 +242,35 @@ def test_a_flood_of_repeats_in_a_past_month_is_shared_among_the_tasks(spark, tmp
 
     assert history.count() == 1000 * 1000
     assert largest_share(history) < 1 / 3
+
+
+def test_the_dashboard_totals_its_rows_where_they_are_made(spark, odd_dir, explain, monkeypatch):
+    materialise = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(dashboards, "materialise", materialise)
+    with temporary_settings(spark, NO_BROADCASTS):
+        with pytest.raises(InterruptedError):
+            dashboards.dashboard_star_schema(spark, odd_dir)
+        plan = explain(*materialise.call_args.args)
+
+    assert record_shuffles(plan) == 0
+    assert not re.search(r"Exchange\n.*monthly_collection_status", plan)
+    assert len(re.findall(r"\) Sort\n.*\nArguments: .*created_date", plan)) == 1
+    assert scans(plan)["daily_transactions"] == 2
+
+
+@pytest.mark.parametrize(("checks", "snapshots"), [(300_000, 1), (1000, 1000)])
+def test_a_crowded_contract_is_shared_out_while_the_others_stay_in_place(
+    spark, tmp_path, checks, snapshots
+):
+    log = [snapshot(contract, month) for contract in (1, 2) for month in (FEBRUARY, MARCH)]
+    data_dir = write_book(
+        tmp_path,
+        activity_log=log + [snapshot(1, MARCH)] * (snapshots - 1),
+        contract_base=[entry(1), entry(2)],
+        defaulters_check=[check(1, 3, "2025-04-02")] * checks + [check(None, 3, None)] * 200,
+    )
+
+    history = ageing_by_month(spark, data_dir, DEFAULT_PERIOD, in_place=True)
+
+    assert set(bag(history.groupBy("contract_number").count())) == {(1, checks * snapshots), (2, 1)}
+    assert largest_share(history) < 1 / 3
