@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # A task can sort or aggregate this many narrow rows in some tens of megabytes.
 TASK_ROWS = 500_000
@@ -26,9 +26,13 @@ class Spread:
         """Enough tasks for `rows`, which must be cheap to count; each is `weight` narrow ones."""
         if rows.isStreaming:
             return cls(None)
-        spark = rows.sparkSession
+        return cls.for_count(rows.sparkSession, rows.count() * weight)
+
+    @classmethod
+    def for_count(cls, spark: SparkSession, count: int) -> Spread:
+        """Enough tasks for `count` narrow rows."""
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = ceil(rows.count() * weight / TASK_ROWS)
+        tasks = ceil(count / TASK_ROWS)
         is_small = tasks <= min(partitions, spark.sparkContext.defaultParallelism)
         return cls(None if is_small else max(tasks, partitions))
 

@@ -7,25 +7,62 @@ and within them with the rows that are sorted near its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from duebook.functions.joins import join_null_safe
+from duebook.functions.spread import Spread
+from duebook.session import temporary_settings
 from duebook.storage.batches import AppendTable
 from duebook.storage.scratch import cached
 from duebook.storage.tables import among_values_of
 
+# More copies of one row than this are not sent to a single task.
+FLOOD_COPIES = 100_000
+# Floods are looked for among this many of a batch's commonest rows.
+COMMONEST_ROWS = 1000
+
 
 def append_unseen(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
     """Append the distinct `rows` that no earlier batch has brought."""
-    columns = rows.columns
-    fresh = rows.distinct()
+    columns, layout = rows.columns, (*table.partition_by, *table.sort_by)
+    spread, thinned = _sized_and_thinned(rows)
+    fresh = _first_copies(spread(thinned, *columns), layout)
     if batch_id == 0:
         table.append(fresh, batch_id)
         return
-    with cached(fresh):
+    # Null-safe joins shuffle by keys of their own, so only a setting gives them as many tasks.
+    tasks = {"spark.sql.shuffle.partitions": str(spread.tasks)} if spread.tasks else {}
+    with temporary_settings(rows.sparkSession, tasks), cached(fresh):
         earlier = table.read(before=batch_id)
-        for column in (*table.partition_by, *table.sort_by):
+        for column in layout:
             earlier = earlier.where(among_values_of(fresh.select(column).distinct()))
         # Finding the copies first lets Spark broadcast a small batch and leave the table in place.
         seen = join_null_safe(earlier.select(*columns), fresh, columns, "left_semi")
         table.append(join_null_safe(fresh, seen, columns, "left_anti"), batch_id)
+
+
+def _sized_and_thinned(rows: DataFrame) -> tuple[Spread, DataFrame]:
+    """Enough tasks for `rows`, and the rows with any flood of copies cut to one as it is read.
+
+    Floods are found by a sketch of fixed size. They affect speed, never results.
+    """
+    digest, tracked = F.xxhash64(*rows.columns), F.lit(COMMONEST_ROWS)
+    sketch = F.call_function("approx_top_k", digest, tracked, tracked)
+    count, commonest = rows.agg(F.count("*"), sketch).first()
+    if floods := [item for item, copies in commonest if copies > FLOOD_COPIES]:
+        in_flood = digest.isin(floods)
+        rows = rows.where(~in_flood).union(rows.where(in_flood).distinct())
+    return Spread.for_count(rows.sparkSession, count), rows
+
+
+def _first_copies(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """The distinct `rows`, found in the sort by `layout` that storing them takes anyway.
+
+    Most rows come once, so the hash tables of `distinct` would only hold them all a second time.
+    """
+    order = [*layout, *(column for column in rows.columns if column not in layout)]
+    copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(F.lit(1)))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
