@@ -7,15 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.joins import union_all
-from duebook.functions.money import total
+from duebook.functions.money import or_zero, total
 from duebook.operators import balances, validation
 from duebook.operators.copies import surplus_copies
 from duebook.operators.snapshots import reported_on
 from duebook.period import DEFAULT_PERIOD, ReportPeriod
+from duebook.session import temporary_settings
 from duebook.sources import (
     ACTIVITY_LOG,
     DAILY_TRANSACTIONS,
@@ -30,6 +31,8 @@ from duebook.storage import files, tables
 from duebook.storage.batches import BATCH, AppendTable
 from duebook.storage.scratch import cached, materialise, output_folder
 
+_FIGURES = ("rows_read", "rows_loaded", "rows_quarantined", "contracts")
+
 
 def source_tables_load(
     spark: SparkSession,
@@ -45,23 +48,51 @@ def source_tables_load(
     """
     require_report_schemas(spark, data_dir)
     folder = output_folder(spark, output_dir, "sources")
+    sources = {table: table.read(spark, data_dir) for table in REPORT_SOURCES}
+    tally = tables.collected(union_all(_tally(table, sources[table], months) for table in sources))
 
     @inheritable_thread_target(spark)
     def load(table: SourceTable) -> DataFrame:
-        return _load(table, table.read(spark, data_dir), folder, months)
+        own = tally.where(F.col("table_name") == table.name)
+        return _load(table, sources[table], own, folder, months)
+
+    with temporary_settings(spark, tables.COUNT_FROM_FOOTERS):
+        # The tables are independent, so the small ones need not wait for the large.
+        with ThreadPoolExecutor(len(REPORT_SOURCES)) as pool:
+            counts = union_all(pool.map(load, REPORT_SOURCES))
+        figures = (or_zero(F.sum(name)).alias(name) for name in _FIGURES)
+        return tables.collected(counts.groupBy("table_name", "report_date").agg(*figures))
+
 
-    # The tables are independent, so the small ones need not wait for the large.
-    with ThreadPoolExecutor(len(REPORT_SOURCES)) as pool:
-        return union_all(pool.map(load, REPORT_SOURCES))
+def _account_key(table: SourceTable) -> list[Column]:
+    month = F.col("report_date") if table.is_monthly else F.lit(None).cast("date")
+    return [F.lit(table.name).alias("table_name"), month.alias("report_date")]
+
+
+def _tally(table: SourceTable, rows: DataFrame, months: Collection[date] | None) -> DataFrame:
+    """A source's rows and contracts per month, and whether a row lacks its contract number."""
+    if table.is_monthly and months is not None:
+        rows = reported_on(rows, *months)
+    contract = F.col(table.contract_column)
+    counts = rows.groupBy(["report_date"] if table.is_monthly else []).agg(
+        F.count("*").alias("rows_read"),
+        F.count_distinct(contract).alias("contracts"),
+        F.bool_or(contract.isNull()).alias("has_strays"),
+    )
+    return counts.select(*_account_key(table), "rows_read", "contracts", "has_strays")
 
 
 def _load(
-    table: SourceTable, rows: DataFrame, folder: str, months: Collection[date] | None
+    table: SourceTable,
+    rows: DataFrame,
+    tally: DataFrame,
+    folder: str,
+    months: Collection[date] | None,
 ) -> DataFrame:
-    """Store one source and its quarantine, and count their rows against the input's."""
+    """Store one source and its quarantine, and add the counts of their rows to its `tally`."""
     if table.is_monthly:
-        months = tables.report_dates(rows) if months is None else months
-        rows = reported_on(rows, *months)
+        months = tables.report_dates(tally) if months is None else months
+        rows, tally = reported_on(rows, *months), reported_on(tally, *months)
 
     def stored(part: DataFrame, area: str) -> DataFrame:
         path = table.path(files.join(folder, area))
@@ -70,24 +101,17 @@ def _load(
         return tables.store(part, path)
 
     contract = F.col(table.contract_column)
+    # An empty quarantine needs no scan, but must still replace that of an earlier load.
+    strays = rows.limit(0) if tally.where("has_strays").isEmpty() else rows.where(contract.isNull())
     places = {
-        "rows_read": rows,
         "rows_loaded": stored(rows.where(contract.isNotNull()), "loaded"),
-        "rows_quarantined": stored(rows.where(contract.isNull()), "quarantine"),
+        "rows_quarantined": stored(strays, "quarantine"),
     }
-    place = F.col("place")
-    counts = (
-        union_all(part.withColumn("place", F.lit(name)) for name, part in places.items())
-        .groupBy(["report_date"] if table.is_monthly else [])
-        .agg(
-            *(F.count_if(place == name).alias(name) for name in places),
-            F.count_distinct(F.when(place == "rows_loaded", contract)).alias("contracts"),
-        )
-    )
-    month = F.col("report_date") if table.is_monthly else F.lit(None).cast("date")
-    return counts.select(
-        F.lit(table.name).alias("table_name"), month.alias("report_date"), *places, "contracts"
-    )
+    for name, part in places.items():
+        counts = part.groupBy(["report_date"] if table.is_monthly else []).count()
+        counts = counts.select(*_account_key(table), F.col("count").alias(name))
+        tally = tally.unionByName(counts, allowMissingColumns=True)
+    return tally
 
 
 def source_validation(

@@ -3,9 +3,13 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 from duebook.jobs import loading
 from duebook.plans.monthly import ageing_spool
+from duebook.storage import tables
 from tests.books import APRIL, FEBRUARY, MARCH, entry, export, payment, snapshot, write_book
 from tests.compare import assert_matches_sql, bag, stored_files
 from tests.stops import stopped_at_write
@@ -91,6 +95,46 @@ def test_loading_a_month_again_replaces_it_and_its_quarantine(spark, tmp_path):
     assert stored("quarantine") == {(None, FEBRUARY): 1}
 
 
+def test_a_load_counts_its_stored_rows_without_reading_them(spark, tmp_path, monkeypatch):
+    ledger = [payment(1, "2025-03-07")] * 2 + [payment(None, "2025-02-07")] * 2
+    data_dir = write_book(tmp_path / "in", daily_transactions=ledger, contract_base=[entry(None)])
+    write = tables.write_partitions
+
+    def write_footers_only(rows, path, partition_by):
+        write(rows, path, partition_by)
+        for file in stored_files(Path(path)):
+            content = file.read_bytes()
+            footer = int.from_bytes(content[-8:-4], "little") + 8
+            # Deliberately corrupt: the rows give way to bytes made up for the test.
+            file.write_bytes(content[-footer:].rjust(len(content), b"\0"))
+            file.with_name(f".{file.name}.crc").unlink()
+
+    monkeypatch.setattr(tables, "write_partitions", write_footers_only)
+
+    account = loading.source_tables_load(spark, data_dir, str(tmp_path))
+
+    assert_matches_sql(account, "source_tables_load", data_dir)
+    assert not account.inputFiles()
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_rows_lost_in_storing_show_in_the_account(spark, tmp_path, monkeypatch):
+    data_dir = write_book(tmp_path / "in", daily_transactions=[payment(1, "2025-03-07")] * 3)
+    write = tables.write_partitions
+    monkeypatch.setattr(tables, "write_partitions", lambda rows, *to: write(rows.limit(2), *to))
+
+    account = loading.source_tables_load(spark, data_dir, str(tmp_path), [MARCH, APRIL])
+
+    assert bag(account.dropna()) == {("daily_transactions", MARCH, 3, 2, 0, 1): 1}
+
+
+@pytest.mark.parametrize("months", [None, [APRIL]])
+def test_a_load_without_rows_lists_only_the_small_tables(spark, tmp_path, months):
+    data_dir = write_book(tmp_path / "in")
+    account = loading.source_tables_load(spark, data_dir, str(tmp_path), months)
+    assert_matches_sql(account, "source_tables_load", data_dir)
+
+
 def test_validation_stores_the_rows_behind_its_counts(spark, tmp_path):
     data_dir = write_book(
         tmp_path / "in",
